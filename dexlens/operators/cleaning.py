@@ -33,9 +33,12 @@ def valid_interval(feed: Feed) -> Column:
     return F.coalesce(F.col(first) < F.col(last), F.lit(False))
 
 
-def clean(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed rows of one feed: keys required, lenient casts, valid seen interval."""
-    df = raw.where(has_keys(feed)).select(*typed_columns(feed))
+def clean(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of one feed: keys required, lenient casts, valid seen interval.
+
+    ``keep`` names extra columns (such as a batch id) carried through unchanged.
+    """
+    df = raw.where(has_keys(feed)).select(*typed_columns(feed), *keep)
     if feed.interval:
         df = df.where(valid_interval(feed))
     return df
@@ -97,11 +100,11 @@ def feed_validation_report(raws: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same cleaning in DuckDB SQL over the export tables, used to check results.
 
-def clean_feed_sql(feed: Feed) -> str:
+def clean_feed_sql(feed: Feed, source: str | None = None, keep: tuple[str, ...] = ()) -> str:
     cols = ",\n       ".join(
-        f"{sql_cast(c, feed.types[c])} AS {c}" if c in feed.types else c for c in feed.columns)
+        [f"{sql_cast(c, feed.types[c])} AS {c}" if c in feed.types else c for c in feed.columns] + list(keep))
     keys = " AND ".join(f"{k} IS NOT NULL" for k in feed.keys)
-    sql = f"SELECT {cols}\nFROM {feed.table}\nWHERE {keys}"
+    sql = f"SELECT {cols}\nFROM {source or feed.table}\nWHERE {keys}"
     if feed.interval:
         first, last = feed.interval
         sql = f"SELECT * FROM ({sql}) WHERE {first} IS NOT NULL AND {last} IS NOT NULL AND {first} < {last}"

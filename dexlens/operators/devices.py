@@ -15,9 +15,9 @@ from dexlens.functions.periods import month_start
 from dexlens.operators.cleaning import CLEAN_DEVICES_SQL
 
 
-def device_load_by_model(devices: DataFrame) -> DataFrame:
+def device_load_by_model(devices: DataFrame, *extra_keys: str) -> DataFrame:
     """Per model and day: mean CPU, RAM and disk usage, each over its non-NULL values."""
-    return (devices.groupBy("model", F.col("record_date").alias("date"))
+    return (devices.groupBy(*extra_keys, "model", F.col("record_date").alias("date"))
             .agg(F.avg("cpu_usage").alias("avg_cpu_usage"),
                  F.avg("ram_usage").alias("avg_ram_usage"),
                  F.avg("disk_usage").alias("avg_disk_usage")))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
 from dexlens.operators import (applications, cleaning, cross_feed, devices, graph, quality, risk,
                                surveys, users)
+from dexlens.session import new_run_dir
+from dexlens.sources import messages as message_sources
 from dexlens.sources.tables import read_export
 
 
@@ -248,3 +250,55 @@ def risk_score_distribution(spark: SparkSession, base_dir: str, as_of=None) -> D
 
 def device_risk_streaks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return risk.device_risk_streaks(_d(spark, base_dir), as_of)
+
+
+# -- bus messages ------------------------------------------------------------------
+
+def messages_path(base_dir: str) -> str:
+    return f"{base_dir.rstrip('/')}/feed_messages.parquet"
+
+
+def _decode(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
+    return message_sources.decode_messages(message_sources.read_message_table(spark, messages_path(base_dir)), feed)
+
+
+def decode_user_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _decode(spark, base_dir, USERS)
+
+
+def decode_device_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _decode(spark, base_dir, DEVICES)
+
+
+def decode_app_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _decode(spark, base_dir, APPLICATIONS)
+
+
+def decode_survey_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _decode(spark, base_dir, SENTIMENTS)
+
+
+def feed_export_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the four exports as one JSON message on its feed's topic."""
+    out = None
+    for feed in (USERS, DEVICES, APPLICATIONS, SENTIMENTS):
+        msgs = message_sources.to_messages(raw_feed(spark, base_dir, feed), feed)
+        out = msgs if out is None else out.unionByName(msgs)
+    return out
+
+
+def publish_feed_messages(spark: SparkSession, base_dir: str, kafka_servers: str | None = None,
+                          landing_dir: str | None = None) -> DataFrame:
+    """Publish the four exports as messages and return what was sent.
+
+    With ``kafka_servers`` the messages go to the feeds' topics; otherwise they
+    land as text files per topic in ``landing_dir`` (default: a fresh folder
+    below the checkpoint root) and are read back from there.
+    """
+    msgs = feed_export_messages(spark, base_dir)
+    if kafka_servers:
+        message_sources.publish_messages(msgs, kafka_servers=kafka_servers)
+        return msgs
+    path = landing_dir or new_run_dir(spark, "published_messages")
+    message_sources.publish_messages(msgs, path=path)
+    return message_sources.read_published(spark, path)

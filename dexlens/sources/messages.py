@@ -95,9 +95,10 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _decode_sql(feed: Feed) -> str:
-    cols = ",\n       ".join(
-        f"CASE WHEN ok THEN json_extract_string(value, '$.\"{c}\"') END AS {c}" for c in feed.columns)
-    return (f"SELECT {cols}\nFROM (SELECT value, coalesce(json_valid(value) AND json_type(value) = 'OBJECT', FALSE) AS ok "
+    cols = ",\n       ".join(f"json_extract_string(v, '$.\"{c}\"') AS {c}" for c in feed.columns)
+    valid = ("CASE WHEN json_valid(value) THEN "
+             "CASE WHEN json_type(value) = 'OBJECT' THEN value END END")
+    return (f"SELECT {cols}\nFROM (SELECT {valid} AS v "
             f"FROM feed_messages WHERE topic = '{feed.topic}')")
 
 
