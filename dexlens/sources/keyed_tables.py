@@ -27,6 +27,14 @@ BATCH = "_batch"
 WRITTEN_AT = "_written_at"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 @dataclass
 class KeyedTable:
     path: str
@@ -43,6 +51,10 @@ class KeyedTable:
     def set_aside_path(self) -> str:
         return f"{self.path}/set_aside"
 
+    @property
+    def schema_path(self) -> str:
+        return f"{self.path}/schema"
+
     def _null_key(self) -> Column:
         cond = F.lit(False)
         for k in self.key:
@@ -54,6 +66,8 @@ class KeyedTable:
         batch_col = batch if isinstance(batch, Column) else F.lit(int(batch))
         out = df.withColumn(BATCH, batch_col.cast("long"))
         out = out.withColumn(WRITTEN_AT, written_at if written_at is not None else F.current_timestamp())
+        if not path_exists(df.sparkSession, self.schema_path):
+            out.limit(0).write.mode("overwrite").parquet(self.schema_path)
         if self.reject_null_keys:
             (out.where(self._null_key()).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.set_aside_path))
@@ -61,11 +75,18 @@ class KeyedTable:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.rows_path))
 
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        schema = spark.read.parquet(self.schema_path).schema
+        if path_exists(spark, path):
+            return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], schema)
+
     def batches(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rows_path)
+        """Every stored batch; an empty table if nothing was ever written."""
+        return self._read(spark, self.rows_path)
 
     def set_aside(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.set_aside_path)
+        return self._read(spark, self.set_aside_path)
 
     def current(self, spark: SparkSession, at=None, ttl_seconds: int | None = None) -> DataFrame:
         """The table as seen at time ``at`` (default: everything written)."""
