@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dexlens.functions.periods import month_start
 from dexlens.operators.cleaning import CLEAN_APPLICATIONS_SQL, CLEAN_USERS_SQL
+from dexlens.operators.users import sketch_key
 
 TOP_K = 5  # size of the heaviest-applications lists
 
@@ -88,7 +89,7 @@ def approx_app_reach_by_month(apps: DataFrame, lg_k: int = 14) -> DataFrame:
     return (apps.where(F.col("record_date").isNotNull())
             .groupBy("id", month_start("record_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), lg_k)).alias("approx_users")))
 
 
 def app_adoption_by_department(apps: DataFrame, users: DataFrame) -> DataFrame:
