@@ -18,10 +18,12 @@ aggregate, so a key written in every batch costs one row per partition.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "_batch"
 WRITTEN_AT = "_written_at"
@@ -29,10 +31,34 @@ WRITTEN_AT = "_written_at"
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
+    hpath, fs = _hadoop(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    hpath, fs = _hadoop(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath, fs = _hadoop(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+PART = "_part"
 
 
 @dataclass
@@ -44,16 +70,12 @@ class KeyedTable:
     reject_null_keys: bool = False
 
     @property
-    def rows_path(self) -> str:
-        return f"{self.path}/rows"
-
-    @property
-    def set_aside_path(self) -> str:
-        return f"{self.path}/set_aside"
+    def data_path(self) -> str:
+        return f"{self.path}/data"
 
     @property
     def schema_path(self) -> str:
-        return f"{self.path}/schema"
+        return f"{self.path}/_schema.json"
 
     def _null_key(self) -> Column:
         cond = F.lit(False)
@@ -62,31 +84,37 @@ class KeyedTable:
         return cond
 
     def write(self, df: DataFrame, batch, written_at: Column | None = None) -> None:
-        """Write one batch.  ``batch`` is an int id or a Column computing it per row."""
+        """Write one batch in one job.  ``batch`` is an int id or a Column computing it per row.
+
+        Stored rows and set-aside rows (NULL key columns) land side by side in
+        partitions ``_part=rows`` and ``_part=set_aside`` of the same batch.
+        """
+        spark = df.sparkSession
         batch_col = batch if isinstance(batch, Column) else F.lit(int(batch))
         out = df.withColumn(BATCH, batch_col.cast("long"))
         out = out.withColumn(WRITTEN_AT, written_at if written_at is not None else F.current_timestamp())
-        if not path_exists(df.sparkSession, self.schema_path):
-            out.limit(0).write.mode("overwrite").parquet(self.schema_path)
-        if self.reject_null_keys:
-            (out.where(self._null_key()).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.set_aside_path))
-            out = out.where(~self._null_key())
+        part = F.when(self._null_key(), "set_aside").otherwise("rows") if self.reject_null_keys else F.lit("rows")
+        out = out.withColumn(PART, part)
+        if not path_exists(spark, self.schema_path):
+            _write_text(spark, self.schema_path, out.schema.json())
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.rows_path))
+         .partitionBy(PART, BATCH).parquet(self.data_path))
 
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        schema = spark.read.parquet(self.schema_path).schema
-        if path_exists(spark, path):
-            return spark.read.schema(schema).parquet(path)
-        return spark.createDataFrame([], schema)
+    def _read(self, spark: SparkSession, part: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(_read_text(spark, self.schema_path)))
+        if path_exists(spark, self.data_path):
+            df = spark.read.schema(schema).parquet(self.data_path)
+        else:
+            df = spark.createDataFrame([], schema)
+        return df.where(F.col(PART) == part).drop(PART)
 
     def batches(self, spark: SparkSession) -> DataFrame:
         """Every stored batch; an empty table if nothing was ever written."""
-        return self._read(spark, self.rows_path)
+        return self._read(spark, "rows")
 
     def set_aside(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.set_aside_path)
+        """Rows kept out of the table because a key column was NULL."""
+        return self._read(spark, "set_aside")
 
     def current(self, spark: SparkSession, at=None, ttl_seconds: int | None = None) -> DataFrame:
         """The table as seen at time ``at`` (default: everything written)."""
