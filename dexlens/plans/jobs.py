@@ -12,10 +12,13 @@ Period-based jobs take ``as_of`` (default: today) and the date-range job its
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
-from dexlens.operators import (applications, cleaning, cross_feed, devices, graph, quality, risk,
+from dexlens.operators import (applications, cleaning, cross_feed, devices, graph, models, quality, risk,
                                surveys, users)
 from dexlens.session import new_run_dir
 from dexlens.sources import messages as message_sources
@@ -218,38 +221,87 @@ def user_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- risk lists ------------------------------------------------------------------
+#
+# Risk jobs fix ``as_of`` once on the driver and pre-filter the raw exports with a
+# text range on ``record_date``.  Every valid day inside the window is text of the
+# form yyyy-MM-dd inside that range, so the filter keeps a superset of the rows
+# the typed filter keeps; unlike the typed filter it reaches the parquet scan,
+# which skips row groups (and partitions, for exports laid out by day).
+
+def resolve_as_of(as_of=None) -> dt.date:
+    if as_of is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return dt.date.fromisoformat(str(as_of))
+
+
+def month_window(as_of: dt.date) -> tuple[str, str]:
+    """First day of the previous month and first day of as_of's month, as yyyy-MM-dd text."""
+    end = as_of.replace(day=1)
+    start = (end - dt.timedelta(days=1)).replace(day=1)
+    return start.isoformat(), end.isoformat()
+
+
+def clean_feed_between(spark: SparkSession, base_dir: str, feed: Feed, start: str | None,
+                       end: str | None, end_inclusive: bool = False) -> DataFrame:
+    raw = read_export(spark, base_dir, feed)
+    day = F.col("record_date")
+    if start is not None:
+        raw = raw.where(day >= start)
+    if end is not None:
+        raw = raw.where(day <= end if end_inclusive else day < end)
+    return cleaning.clean(raw, feed)
+
+
+def _month_feeds(spark, base_dir, as_of, *feeds):
+    start, end = month_window(as_of)
+    return [clean_feed_between(spark, base_dir, f, start, end) for f in feeds]
 
 def at_risk_users(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.at_risk_users(_u(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir), as_of)
+    day = resolve_as_of(as_of)
+    u, d, a = _month_feeds(spark, base_dir, day, USERS, DEVICES, APPLICATIONS)
+    return risk.at_risk_users(u, d, a, day.isoformat())
 
 
 def at_risk_apps(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.at_risk_apps(_a(spark, base_dir), as_of)
+    day = resolve_as_of(as_of)
+    (a,) = _month_feeds(spark, base_dir, day, APPLICATIONS)
+    return risk.at_risk_apps(a, day.isoformat())
 
 
 def at_risk_devices(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.at_risk_devices(_d(spark, base_dir), as_of)
+    day = resolve_as_of(as_of)
+    (d,) = _month_feeds(spark, base_dir, day, DEVICES)
+    return risk.at_risk_devices(d, day.isoformat())
 
 
 def at_risk_devices_trailing_days(spark: SparkSession, base_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    return risk.at_risk_devices_trailing_days(_d(spark, base_dir), as_of, days)
+    day = resolve_as_of(as_of)
+    start = (day - dt.timedelta(days=days)).isoformat()
+    d = clean_feed_between(spark, base_dir, DEVICES, start, None)
+    return risk.at_risk_devices_trailing_days(d, day.isoformat(), days)
 
 
 def at_risk_apps_date_range(spark: SparkSession, base_dir: str, start="2025-02-01",
                             end="2025-02-28") -> DataFrame:
-    return risk.at_risk_apps_date_range(_a(spark, base_dir), start, end)
+    """The application risk list over [start, end]; the defaults are an example month."""
+    a = clean_feed_between(spark, base_dir, APPLICATIONS, str(start), str(end), end_inclusive=True)
+    return risk.at_risk_apps_date_range(a, start, end)
 
 
 def risk_users_by_department(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.risk_users_by_department(_u(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir), as_of)
+    day = resolve_as_of(as_of)
+    u, d, a = _month_feeds(spark, base_dir, day, USERS, DEVICES, APPLICATIONS)
+    return risk.risk_users_by_department(u, d, a, day.isoformat())
 
 
 def risk_score_distribution(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.risk_score_distribution(_d(spark, base_dir), as_of)
+    day = resolve_as_of(as_of)
+    (d,) = _month_feeds(spark, base_dir, day, DEVICES)
+    return risk.risk_score_distribution(d, day.isoformat())
 
 
 def device_risk_streaks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return risk.device_risk_streaks(_d(spark, base_dir), as_of)
+    return risk.device_risk_streaks(_d(spark, base_dir), resolve_as_of(as_of).isoformat())
 
 
 # -- bus messages ------------------------------------------------------------------
@@ -302,3 +354,13 @@ def publish_feed_messages(spark: SparkSession, base_dir: str, kafka_servers: str
     path = landing_dir or new_run_dir(spark, "published_messages")
     message_sources.publish_messages(msgs, path=path)
     return message_sources.read_published(spark, path)
+
+
+# -- models ----------------------------------------------------------------------
+
+def forecast_app_crash_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.forecast_app_crash_rate(_a(spark, base_dir))
+
+
+def predict_negative_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.predict_negative_feedback(_s(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir))
