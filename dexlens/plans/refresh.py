@@ -95,29 +95,65 @@ class ResultSpec:
     name: str
     table: str
     key: tuple[str, ...]
+    stored: str
     prefer: tuple[str, ...] = field(default_factory=tuple)
 
+    def stored_columns(self) -> list[tuple[str, str]]:
+        return [tuple(part.strip().rsplit(" ", 1)) for part in self.stored.split(",")]
 
-# The fifteen indicators: result name, stored table name and primary key.
+
+# The fifteen indicators: result name, stored table name, primary key and the
+# column types of the stored table (key columns first).
 RESULTS = (
-    ResultSpec("active_users_by_department", "user_activity_by_department", ("department", "date")),
-    ResultSpec("os_share_by_day", "user_os_usage_stats", ("date",)),
-    ResultSpec("device_load_by_model", "avg_usage_by_model", ("model", "date")),
-    ResultSpec("app_crash_total", "sum_crash_rate", ("id", "date")),
-    ResultSpec("app_usage_days", "app_usage_stats", ("name", "record_date")),
-    ResultSpec("app_crash_mean", "app_crash_stats", ("name", "record_date")),
-    ResultSpec("heaviest_apps", "heavy_apps", ("record_date", "total_consumption", "name")),
-    ResultSpec("negative_feedback_context", "sentiment_tech_correlation", ("user_id", "date")),
-    ResultSpec("satisfaction_by_department", "sentiment_by_department", ("group", "date")),
-    ResultSpec("satisfaction_by_day", "sentiment_by_date", ("date",)),
-    ResultSpec("satisfaction_by_device_model", "sentiment_by_device_model", ("group", "date")),
-    ResultSpec("satisfaction_by_job_title", "sentiment_by_job_title", ("group", "date")),
-    ResultSpec("at_risk_users", "predire_risky_users", ("user_id", "date"), ("score_risk",)),
-    ResultSpec("at_risk_apps", "risky_apps", ("app_id", "date"), ("score_risk",)),
-    ResultSpec("at_risk_devices", "risky_devices", ("device_id", "date"), ("score_risk",)),
+    ResultSpec("active_users_by_department", "user_activity_by_department", ("department", "date"),
+               "department string, date date, total_active_users int, avg_active_days float"),
+    ResultSpec("os_share_by_day", "user_os_usage_stats", ("date",),
+               "date date, windows_count int, mac_count int, windows_usage_rate float, "
+               "mac_usage_rate float, total_users int"),
+    ResultSpec("device_load_by_model", "avg_usage_by_model", ("model", "date"),
+               "model string, date date, avg_cpu_usage float, avg_ram_usage float, avg_disk_usage float"),
+    ResultSpec("app_crash_total", "sum_crash_rate", ("id", "date"),
+               "id string, date date, sum_crash_rate float"),
+    ResultSpec("app_usage_days", "app_usage_stats", ("name", "record_date"),
+               "name string, record_date date, total_days_used int"),
+    ResultSpec("app_crash_mean", "app_crash_stats", ("name", "record_date"),
+               "name string, record_date date, avg_crash_rate double"),
+    ResultSpec("heaviest_apps", "heavy_apps", ("record_date", "total_consumption", "name"),
+               "record_date date, total_consumption double, name string"),
+    ResultSpec("negative_feedback_context", "sentiment_tech_correlation", ("user_id", "date"),
+               "user_id string, date date, model string, os string, total_active_days int, "
+               "cpu_usage float, ram_usage float"),
+    ResultSpec("satisfaction_by_department", "sentiment_by_department", ("group", "date"),
+               "group string, date timestamp, avg_sentiment_score double"),
+    ResultSpec("satisfaction_by_day", "sentiment_by_date", ("date",),
+               "date timestamp, avg_sentiment_score double"),
+    ResultSpec("satisfaction_by_device_model", "sentiment_by_device_model", ("group", "date"),
+               "group string, date timestamp, avg_sentiment_score double"),
+    ResultSpec("satisfaction_by_job_title", "sentiment_by_job_title", ("group", "date"),
+               "group string, date timestamp, avg_sentiment_score double"),
+    ResultSpec("at_risk_users", "predire_risky_users", ("user_id", "date"),
+               "user_id string, date date, department string, full_name string, job_title string, "
+               "score_risk int", ("score_risk",)),
+    ResultSpec("at_risk_apps", "risky_apps", ("app_id", "date"),
+               "app_id string, date date, name string, compagny string, description string, "
+               "platform string, score_risk int", ("score_risk",)),
+    ResultSpec("at_risk_devices", "risky_devices", ("device_id", "date"),
+               "device_id string, date timestamp, hostname string, os string, model string, score_risk int",
+               ("score_risk",)),
 )
 
 
+def conform(df: DataFrame, spec: ResultSpec) -> DataFrame:
+    """A result in its stored table's column order and types.
+
+    Counts are narrowed from bigint to int and measures from double to float
+    where the stored table says so; a value that does not fit becomes NULL
+    rather than failing the run.  Days become midnight timestamps where the
+    table stores a timestamp.
+    """
+    return df.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in spec.stored_columns()])
+
+
 def compute_results(u: DataFrame, d: DataFrame, a: DataFrame, s: DataFrame, as_of) -> dict[str, DataFrame]:
     """All fifteen indicators from the four clean feeds."""
     return {
@@ -156,7 +192,7 @@ def land_clean_feeds(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
 
 
 def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
-                    parallel_writes: int = 4) -> DataFrame:
+                    parallel_writes: int = 8) -> DataFrame:
     """The monthly batch run: clean, compute all fifteen indicators, store each by key.
 
     Returns one row per indicator with the number of distinct non-NULL keys
@@ -174,7 +210,7 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
                                     list(spec.prefer), reject_null_keys=True) for spec in RESULTS}
 
     def write(spec: ResultSpec) -> None:
-        tables[spec.name].write(results[spec.name], batch_id)
+        tables[spec.name].write(conform(results[spec.name], spec), batch_id)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         list(pool.map(write, RESULTS))

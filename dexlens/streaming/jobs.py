@@ -298,5 +298,22 @@ def dropped_late_rows(job: StreamJob) -> list[tuple[str, int, int]]:
     return report
 
 
-__all__ = ["StreamSource", "StreamJob", "start_users_job", "start_devices_job", "start_applications_job",
-           "start_decode_errors_job", "start_cross_feed_job", "dropped_late_rows"]
+
+
+def start_all_jobs(spark: SparkSession, source: StreamSource, out_dir: str, as_of=None) -> StreamJob:
+    """The user, device, application and cross-feed jobs together, as one group of queries."""
+    group = StreamJob()
+    for starter, kwargs in ((start_users_job, {}), (start_devices_job, {"as_of": as_of}),
+                            (start_applications_job, {"as_of": as_of}),
+                            (start_cross_feed_job, {"as_of": as_of}), (start_decode_errors_job, {})):
+        name = starter.__name__[len('start_'):-len('_job')]
+        job = starter(spark, source, f"{out_dir}/{name}", **kwargs)
+        group.queries.update(job.queries)
+        group.tables.update(job.tables)
+    return group
+
+
+def preview(df: DataFrame, rows: int = 2) -> StreamingQuery:
+    """Print a few rows of every micro-batch to the console, for debugging a stream."""
+    return (df.writeStream.outputMode("append").format("console")
+            .option("numRows", rows).option("truncate", "false").start())
