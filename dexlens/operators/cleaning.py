@@ -61,26 +61,33 @@ def clean_sentiments(raw: DataFrame) -> DataFrame:
 
 
 def validation_checks(feed: Feed) -> list[tuple[str, Column]]:
-    """(check name, predicate over the raw row) for every check of one feed."""
-    keyed = has_keys(feed)
+    """(check name, predicate) for every check of one feed, over ``typed_for_checks`` rows."""
+    keyed = F.col("_keyed")
     checks = [("missing_key", ~keyed)]
     if feed.interval:
         first, last = feed.interval
-        cast_first = lenient_cast(first, feed.types[first])
-        cast_last = lenient_cast(last, feed.types[last])
-        ok = F.coalesce(cast_first < cast_last, F.lit(False))
-        checks.append(("bad_seen_interval", keyed & ~ok))
+        checks.append(("bad_seen_interval", keyed & ~F.coalesce(F.col(first) < F.col(last), F.lit(False))))
     for c in feed.cast_columns:
-        checks.append((f"bad_{c}", keyed & F.col(c).isNotNull()
-                       & lenient_cast(c, feed.types[c]).isNull()))
+        checks.append((f"bad_{c}", keyed & F.col(f"_given_{c}") & F.col(c).isNull()))
     return checks
 
 
+def typed_for_checks(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each raw row once: whether it has its keys, which cast columns were given, and their casts.
+
+    Casting once in a projection lets every check reuse the cast value.
+    """
+    return raw.select(has_keys(feed).alias("_keyed"),
+                      *[F.col(c).isNotNull().alias(f"_given_{c}") for c in feed.cast_columns],
+                      *[lenient_cast(c, feed.types[c]).alias(c) for c in feed.cast_columns])
+
+
 def validation_report(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per check of one feed with the rows failing it, in a single scan."""
     checks = validation_checks(feed)
-    counts = raw.agg(F.count(F.lit(1)).alias("total_rows"),
-                     *[F.count_if(pred).alias(f"c{i}") for i, (_, pred) in enumerate(checks)])
+    counts = typed_for_checks(raw, feed).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(pred).alias(f"c{i}") for i, (_, pred) in enumerate(checks)])
     entries = F.array(*[F.struct(F.lit(name).alias("check"), F.col(f"c{i}").alias("failed_rows"))
                         for i, (name, _) in enumerate(checks)])
     return (counts.select(F.col("total_rows"), F.inline(entries))
