@@ -33,12 +33,18 @@ def points(rules: Sequence[Column]) -> Column:
     return total.cast("int")
 
 
+def boot_age_days(last_boot: Column, as_of=None) -> Column:
+    """Calendar days from the (UTC) date of ``last_boot`` to ``as_of``, whatever the session time zone."""
+    boot_day = F.floor(F.unix_seconds(last_boot) / 86400)
+    return F.unix_date(as_of_column(as_of)) - boot_day
+
+
 def device_rules(as_of=None, prefix: str = "") -> list[Column]:
     """Unencrypted, not rebooted for more than 90 days before as_of, CPU over 85, RAM over 85."""
     p = prefix
     return [
         F.col(f"{p}is_encrypted") == F.lit(False),
-        F.datediff(as_of_column(as_of), F.to_date(F.col(f"{p}last_boot"))) > BOOT_AGE_DAYS,
+        boot_age_days(F.col(f"{p}last_boot"), as_of) > BOOT_AGE_DAYS,
         F.col(f"{p}cpu_usage") > CPU_LIMIT_DEVICE,
         F.col(f"{p}ram_usage") > RAM_LIMIT_DEVICE,
     ]
