@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dexlens.feeds import DEVICES, SENTIMENTS, USERS, Feed
+from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
+from dexlens.functions.casts import sql_cast, strict_date
 from dexlens.operators.cleaning import (CLEAN_APPLICATIONS_SQL, CLEAN_DEVICES_SQL, CLEAN_SENTIMENTS_SQL,
                                         CLEAN_USERS_SQL)
 
@@ -118,3 +119,72 @@ WITH t AS (
 )
 SELECT {', '.join(DEVICES.export_columns)} FROM t JOIN k USING (y, m)
 """
+
+
+def export_freshness(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per export (year, month) of one feed: rows, and how many report a day outside that month.
+
+    ``late_rows`` report a day before the export month (late arrivals),
+    ``early_rows`` a day after it, ``undated_rows`` no valid day at all.  The
+    export's year and month are read as integers; other values form a NULL group.
+    """
+    y, m = _export_int("year"), _export_int("month")
+    day = strict_date("record_date")
+    start = F.when(y.between(1, 9998) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    return (raw.select(y.alias("export_year"), m.alias("export_month"), day.alias("day"), start.alias("start"))
+            .groupBy("export_year", "export_month")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.col("day") < F.col("start")).alias("late_rows"),
+                 F.count_if(F.col("day") >= F.add_months("start", 1)).alias("early_rows"),
+                 F.count_if(F.col("day").isNull()).alias("undated_rows"),
+                 F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .select(F.lit(feed.name).alias("feed"), "export_year", "export_month", "rows", "late_rows",
+                    "early_rows", "undated_rows", "first_day", "last_day"))
+
+
+def feed_freshness(raws: dict[str, DataFrame]) -> DataFrame:
+    """export_freshness of every feed given (keyed by feed name), in one table."""
+    out = None
+    for feed in (USERS, DEVICES, APPLICATIONS, SENTIMENTS):
+        if feed.name in raws:
+            part = export_freshness(raws[feed.name], feed)
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def message_arrival_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per topic: how many days after their report day messages arrive on the bus.
+
+    The lag is the arrival day (UTC) minus the message's ``record_date``; messages
+    without a valid day are counted but have no lag.  The 95th and 99th
+    percentiles tell how long a streaming watermark must wait to keep nearly
+    every row, which the default ten-minute delay does not.
+    """
+    day = strict_date(F.get_json_object(F.when(F.json_object_keys("value").isNotNull(), F.col("value")),
+                                        "$.record_date"))
+    lag = F.floor(F.unix_seconds("msg_ts") / 86400) - F.unix_date(day)
+    return (messages.select("topic", lag.alias("lag"))
+            .groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count("lag").alias("dated_messages"),
+                 F.count_if(F.col("lag") >= 1).alias("after_their_day"),
+                 F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("p"),
+                 F.max("lag").alias("max_lag_days"))
+            .select("topic", "messages", "dated_messages", "after_their_day",
+                    F.col("p")[0].alias("p50_lag_days"), F.col("p")[1].alias("p95_lag_days"),
+                    F.col("p")[2].alias("p99_lag_days"), "max_lag_days"))
+
+
+FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{feed.name}' AS feed, y AS export_year, m AS export_month, count(*) AS rows,
+       count(*) FILTER (WHERE day < start) AS late_rows,
+       count(*) FILTER (WHERE day >= CAST(start + INTERVAL 1 MONTH AS DATE)) AS early_rows,
+       count(*) FILTER (WHERE day IS NULL) AS undated_rows, min(day) AS first_day, max(day) AS last_day
+FROM (
+  SELECT y, m, day, CASE WHEN y BETWEEN 1 AND 9998 AND m BETWEEN 1 AND 12 THEN make_date(y, m, 1) END AS start
+  FROM (
+    SELECT CASE WHEN regexp_matches(trim(year), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(year) AS INTEGER) END AS y,
+           CASE WHEN regexp_matches(trim(month), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(month) AS INTEGER) END AS m,
+           {sql_cast('record_date', 'date')} AS day
+    FROM {feed.table}))
+GROUP BY y, m""" for feed in (USERS, DEVICES, APPLICATIONS, SENTIMENTS))

@@ -89,6 +89,15 @@ def latest_month_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.latest_month_rows(raw_feed(spark, base_dir, DEVICES))
 
 
+def feed_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    raws = {f.name: raw_feed(spark, base_dir, f) for f in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)}
+    return quality.feed_freshness(raws)
+
+
+def message_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.message_arrival_lag(message_sources.read_message_table(spark, messages_path(base_dir)))
+
+
 # -- users ----------------------------------------------------------------------
 
 def active_users_by_department(spark: SparkSession, base_dir: str) -> DataFrame:

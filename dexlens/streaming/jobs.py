@@ -200,7 +200,7 @@ def with_event_time(rows: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
 
 
 def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str, as_of=None,
-                         only: list[str] | None = None) -> StreamJob:
+                         only: list[str] | None = None, watermark_delay: str = WATERMARK_DELAY) -> StreamJob:
     """Negative-feedback context, daily satisfaction and at-risk users across the four topics.
 
     * ``sentiment_tech_correlation``: negative answers joined to same-day device
@@ -210,12 +210,15 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
     * ``sentiment_daily``: satisfaction by department, model, job title and day,
       one grouping-sets aggregate emitted once per day when the watermark closes it.
     * ``predire_risky_users``: at-risk user triples for the month before ``as_of``.
+
+    ``watermark_delay`` bounds how late a row may arrive and still join; the
+    ``message_arrival_lag`` report measures what a feed needs.
     """
     day = as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
-    u = with_event_time(clean_stream(spark, source, USERS))
-    d = with_event_time(clean_stream(spark, source, DEVICES))
-    a = with_event_time(clean_stream(spark, source, APPLICATIONS))
-    s = with_event_time(clean_stream(spark, source, SENTIMENTS))
+    u = with_event_time(clean_stream(spark, source, USERS), watermark_delay)
+    d = with_event_time(clean_stream(spark, source, DEVICES), watermark_delay)
+    a = with_event_time(clean_stream(spark, source, APPLICATIONS), watermark_delay)
+    s = with_event_time(clean_stream(spark, source, SENTIMENTS), watermark_delay)
     job = StreamJob()
     users_landed = _table(out_dir, "known_users", [], "append")
 

@@ -236,3 +236,32 @@ def test_current_inventory_labels_from_last_day(spark, sf001):
 def test_checkpoint_root_is_set(spark):
     assert checkpoint_root(spark)
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_message_arrival_lag_exact_parts(spark, sf001):
+    import json
+
+    from dexlens.operators import quality
+    msgs = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    lags = {}
+    totals = {}
+    for r in msgs.collect():
+        totals[r.topic] = totals.get(r.topic, 0) + 1
+        try:
+            obj = json.loads(r.value) if r.value else None
+        except ValueError:
+            obj = None
+        day = obj.get("record_date") if isinstance(obj, dict) else None
+        try:
+            d = dt.date.fromisoformat(day) if isinstance(day, str) and len(day) == 10 else None
+        except ValueError:
+            d = None
+        if d is not None:
+            arrival = r.msg_ts.astimezone(dt.timezone.utc).date() if r.msg_ts.tzinfo else r.msg_ts.date()
+            lags.setdefault(r.topic, []).append((arrival - d).days)
+    out = {r.topic: r for r in quality.message_arrival_lag(msgs).collect()}
+    for topic, n in totals.items():
+        assert out[topic].messages == n
+        assert out[topic].dated_messages == len(lags.get(topic, []))
+        assert out[topic].max_lag_days == max(lags[topic])
+        assert out[topic].after_their_day == sum(1 for x in lags[topic] if x >= 1)
