@@ -182,13 +182,15 @@ def _as_of_date(as_of) -> dt.date:
 
 
 def land_clean_feeds(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Clean the four exports and land them as parquet, returning readers of the landed data."""
-    landed = {}
-    for feed in ALL_FEEDS:
+    """Clean the four exports and land them as parquet (four concurrent jobs), returning readers."""
+    def land(feed) -> str:
         path = f"{out_dir}/clean/{feed.name}"
         cleaning.clean(read_export(spark, base_dir, feed), feed).write.mode("overwrite").parquet(path)
-        landed[feed.name] = spark.read.parquet(path)
-    return landed
+        return path
+
+    with ThreadPoolExecutor(max_workers=len(ALL_FEEDS)) as pool:
+        paths = dict(zip([f.name for f in ALL_FEEDS], pool.map(land, ALL_FEEDS)))
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
