@@ -265,3 +265,50 @@ def test_message_arrival_lag_exact_parts(spark, sf001):
         assert out[topic].dated_messages == len(lags.get(topic, []))
         assert out[topic].max_lag_days == max(lags[topic])
         assert out[topic].after_their_day == sum(1 for x in lags[topic] if x >= 1)
+
+
+def test_stream_daily_satisfaction_rows_equal_batch(spark, sf001):
+    from dexlens.feeds import DEVICES
+    from dexlens.operators import cross_feed
+    got = runs.stream_daily_satisfaction(spark, sf001).select("dimension", "group", "date", "avg_sentiment_score")
+    want = set(rows_key(cross_feed.satisfaction_all_groups(
+        _decoded_clean(spark, sf001, SENTIMENTS), _decoded_clean(spark, sf001, USERS),
+        _decoded_clean(spark, sf001, DEVICES)).collect()))
+    rows = rows_key(got.collect())
+    assert rows, "no day was closed by the watermark"
+    assert set(rows) <= want
+
+
+def test_stream_at_risk_users_equals_batch(spark, scratch):
+    """Made-up user, device and application messages of the same days, streamed and batched."""
+    from dexlens.feeds import APPLICATIONS, DEVICES
+    from dexlens.operators import risk
+    users_rows = [("u1", "x1", "A B", "Sales", "Analyst", "2023-01-01 08:00:00", "2024-03-10 18:00:00", d)
+                  for d in ("2024-03-10", "2024-03-11")] + [
+                 ("u2", "x2", "C D", "Legal", "Clerk", "2023-01-01 08:00:00", "2024-03-10 18:00:00", "2024-03-10")]
+    device_rows = [("d1", "u1", "90", "90", "True", "2024-03-10"), ("d2", "u1", "10", "10", "False", "2024-03-10"),
+                   ("d3", "u1", "95", "20", "True", "2024-03-11"), ("d4", "u2", "50", "50", "True", "2024-03-10")]
+    app_rows = [("A1", "u1", "0.4", "2024-03-10"), ("A2", "u1", "0.1", "2024-03-10"), ("A3", "u1", "0.5", "2024-03-11"),
+                ("A4", "u2", "0.9", "2024-03-10")]
+    u = spark.createDataFrame(users_rows, "id string, user_uid string, full_name string, department string, "
+                                          "job_title string, first_seen string, last_seen string, record_date string")
+    d = spark.createDataFrame(device_rows, "device_id string, user_id string, cpu_usage string, ram_usage string, "
+                                           "is_encrypted string, record_date string")
+    a = spark.createDataFrame(app_rows, "id string, user_id string, crash_rate string, record_date string")
+    a = a.withColumn("first_seen", F.lit("2023-01-01 08:00:00")).withColumn("last_seen", F.lit("2024-03-10 18:00:00"))
+    msgs = (messages.to_messages(u, USERS).unionByName(messages.to_messages(d, DEVICES))
+            .unionByName(messages.to_messages(a, APPLICATIONS))
+            .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.monotonically_increasing_id())
+            .withColumn("msg_ts", F.current_timestamp()))
+    landing = f"{scratch}/landing"
+    msgs.write.parquet(landing)
+    job = stream_jobs.start_cross_feed_job(spark, stream_jobs.StreamSource(path=landing), f"{scratch}/out",
+                                           as_of="2024-04-02", only=["predire_risky_users"])
+    job.await_all()
+    got = job.result(spark, "predire_risky_users").select(
+        "user_id", "full_name", "department", "job_title", "score_risk", "date")
+    decoded = {f.name: cleaning.clean(messages.decode_messages(spark.read.parquet(landing), f), f)
+               for f in (USERS, DEVICES, APPLICATIONS)}
+    want = risk.at_risk_users(decoded["users"], decoded["devices"], decoded["applications"], "2024-04-02")
+    assert want.count() > 0
+    assert rows_key(got.collect()) == rows_key(want.collect())
