@@ -56,18 +56,3 @@ def shared_device_user_groups(devices: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .select("user_id", F.col("label").alias("group_id"), "group_size"))
 
-
-# A DuckDB check by plain reachability; only suitable for small inputs.
-SHARED_DEVICE_USER_GROUPS_SQL = """
-WITH RECURSIVE d AS (
-  SELECT DISTINCT device_id, user_id FROM device_snapshots
-  WHERE device_id IS NOT NULL AND user_id IS NOT NULL
-), e AS (
-  SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM d a JOIN d b USING (device_id)
-), r(u, v) AS (
-  SELECT u, v FROM e
-  UNION
-  SELECT r.u, e.v FROM r JOIN e ON r.v = e.u
-)
-SELECT u AS user_id, min(v) AS group_id, count(DISTINCT v) AS group_size FROM r GROUP BY u
-"""

@@ -17,12 +17,18 @@ from dexlens.operators.cleaning import (CLEAN_APPLICATIONS_SQL, CLEAN_DEVICES_SQ
 
 
 def orphan_rows(feed_rows: DataFrame, users: DataFrame, feed_name: str) -> DataFrame:
-    """Clean rows of one feed, and those whose user_id matches no clean user id on any day."""
+    """Clean rows of one feed, and those whose user_id matches no clean user id on any day.
+
+    Rows are counted per user_id before the join, so a user id holding most of
+    the feed joins as a single row.
+    """
+    per_user = feed_rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     known = users.select(F.col("id").alias("user_id")).distinct().withColumn("known", F.lit(True))
-    return (feed_rows.select("user_id").join(known, "user_id", "left")
-            .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if(F.col("known").isNull()).alias("orphan_rows"))
-            .select(F.lit(feed_name).alias("feed"), "total_rows", "orphan_rows"))
+    return (per_user.join(known, "user_id", "left")
+            .agg(F.sum("n").alias("total_rows"),
+                 F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("orphan_rows"))
+            .select(F.lit(feed_name).alias("feed"), F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+                    F.coalesce("orphan_rows", F.lit(0)).alias("orphan_rows")))
 
 
 def orphan_rows_by_feed(users: DataFrame, devices: DataFrame, apps: DataFrame,

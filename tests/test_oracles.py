@@ -4,7 +4,7 @@ import functools
 
 import pytest
 
-from dexlens.operators import applications, cleaning, cross_feed, devices, graph, quality, risk, surveys, users
+from dexlens.operators import applications, cleaning, cross_feed, devices, quality, risk, surveys, users
 from dexlens.plans import jobs, refresh
 from dexlens.sources import messages
 from tests.conftest import sf_dir
@@ -22,6 +22,7 @@ CASES = {
     "repeated_daily_keys": (jobs.repeated_daily_keys, quality.REPEATED_DAILY_KEYS_SQL),
     "dedupe_replayed_rows": (jobs.dedupe_replayed_rows, quality.DEDUPE_REPLAYED_ROWS_SQL),
     "latest_month_rows": (jobs.latest_month_rows, quality.LATEST_MONTH_ROWS_SQL),
+    "feed_freshness": (jobs.feed_freshness, quality.FEED_FRESHNESS_SQL),
     "active_users_by_department": (jobs.active_users_by_department, users.ACTIVE_USERS_BY_DEPARTMENT_SQL),
     "os_share_by_day": (jobs.os_share_by_day, users.OS_SHARE_BY_DAY_SQL),
     "os_share_by_department": (jobs.os_share_by_department, users.OS_SHARE_BY_DEPARTMENT_SQL),
@@ -31,7 +32,6 @@ CASES = {
     "unencrypted_share_by_model": (jobs.unencrypted_share_by_model, devices.UNENCRYPTED_SHARE_BY_MODEL_SQL),
     "cpu_percentiles_by_model": (jobs.cpu_percentiles_by_model, devices.CPU_PERCENTILES_BY_MODEL_SQL),
     "device_owner_changes": (jobs.device_owner_changes, devices.DEVICE_OWNER_CHANGES_SQL),
-    "shared_device_user_groups": (jobs.shared_device_user_groups, graph.SHARED_DEVICE_USER_GROUPS_SQL),
     "app_crash_total": (jobs.app_crash_total, applications.APP_CRASH_TOTAL_SQL),
     "app_usage_days": (jobs.app_usage_days, applications.APP_USAGE_DAYS_SQL),
     "app_crash_mean": (jobs.app_crash_mean, applications.APP_CRASH_MEAN_SQL),

@@ -312,3 +312,11 @@ def test_stream_at_risk_users_equals_batch(spark, scratch):
     want = risk.at_risk_users(decoded["users"], decoded["devices"], decoded["applications"], "2024-04-02")
     assert want.count() > 0
     assert rows_key(got.collect()) == rows_key(want.collect())
+
+
+def test_shared_device_groups_odd_against_union_find(spark):
+    from tests.conftest import sf_dir
+    d = jobs.clean_devices(spark, sf_dir("odd"))
+    pairs = [(r.device_id, r.user_id) for r in d.select("device_id", "user_id").collect()]
+    got = {r.user_id: (r.group_id, r.group_size) for r in graph.shared_device_user_groups(d).collect()}
+    assert got == _components_brute_force(pairs)
