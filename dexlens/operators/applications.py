@@ -35,13 +35,6 @@ def app_crash_mean(apps: DataFrame) -> DataFrame:
             .agg(F.avg("crash_rate").alias("avg_crash_rate")))
 
 
-def app_usage_and_crash(apps: DataFrame) -> DataFrame:
-    """app_usage_days and app_crash_mean from one aggregation (they share the key)."""
-    return (apps.groupBy("name", "record_date")
-            .agg(F.sum("total_active_days").alias("total_days_used"),
-                 F.avg("crash_rate").alias("avg_crash_rate")))
-
-
 def app_consumption(apps: DataFrame) -> DataFrame:
     """Per name and day: mean of CPU + RAM over rows where both are present."""
     return (apps.groupBy("name", "record_date")

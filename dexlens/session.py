@@ -25,14 +25,19 @@ DEFAULT_CONF = {
 }
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "dexlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
     Timestamps are read and shown in UTC, adaptive execution re-plans joins and
     coalesces small shuffle partitions at run time, and skewed join partitions
-    are split.
+    are split.  ``rocksdb_state`` keeps streaming state in RocksDB, off the JVM
+    heap, which long-running jobs with many keys need; it must be chosen before
+    a query's first checkpoint.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +45,8 @@ def build_session(app_name: str = "dexlens", master: str | None = None,
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
