@@ -50,6 +50,7 @@ class StreamSource:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     available_now: bool = True
+    state_partitions: int | None = None  # shuffle/state partitions fixed at a query's first start
 
     def trigger(self) -> dict:
         return {"availableNow": True} if self.available_now else {"processingTime": TRIGGER_INTERVAL}
@@ -113,13 +114,31 @@ def start_query(job: StreamJob, name: str, df: DataFrame, mode: str, table: Keye
     def sink(batch: DataFrame, epoch_id: int) -> None:
         table.write(batch, epoch_id)
 
-    query = (df.writeStream.outputMode(mode).foreachBatch(sink)
-             .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
-             .trigger(**source.trigger()).start())
-    job.queries[name] = query
+    writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
+              .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
+              .trigger(**source.trigger()))
+    job.queries[name] = start_with_partitions(df.sparkSession, writer, source.state_partitions)
     job.tables[name] = table
 
 
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query with its own shuffle (and state) partition count.
+
+    A streaming query copies the session settings when it starts and keeps the
+    partition count in its checkpoint, so the setting is changed only around
+    ``start`` and restored afterwards.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _table(out_dir: str, name: str, key: list[str], mode: str = "upsert") -> KeyedTable:
     return KeyedTable(f"{out_dir}/tables/{name}", key, mode)
 
@@ -245,10 +264,10 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
                 known = batch.sparkSession.createDataFrame([], "user_id string")
             table.write(batch.join(known, "user_id", "left_semi"), epoch_id)
 
-        q = (context.writeStream.outputMode("append").foreachBatch(sink)
-             .option("checkpointLocation", f"{out_dir}/checkpoints/sentiment_tech_correlation")
-             .trigger(**source.trigger()).start())
-        job.queries["sentiment_tech_correlation"] = q
+        writer = (context.writeStream.outputMode("append").foreachBatch(sink)
+                  .option("checkpointLocation", f"{out_dir}/checkpoints/sentiment_tech_correlation")
+                  .trigger(**source.trigger()))
+        job.queries["sentiment_tech_correlation"] = start_with_partitions(spark, writer, source.state_partitions)
         job.tables["sentiment_tech_correlation"] = table
 
     if not only or "sentiment_daily" in only:

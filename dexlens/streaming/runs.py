@@ -19,13 +19,20 @@ from dexlens.streaming import jobs
 MESSAGE_FILES = "feed_messages.parquet"
 
 
-def offline_source(base_dir: str, **options) -> jobs.StreamSource:
+def offline_source(base_dir: str, spark: SparkSession | None = None, **options) -> jobs.StreamSource:
+    """The message table of ``base_dir`` as a catch-up stream.
+
+    A catch-up run over a bounded table needs no more state partitions than
+    the cluster has cores; a long-running job keeps the session's setting.
+    """
+    if spark is not None and "state_partitions" not in options:
+        options["state_partitions"] = spark.sparkContext.defaultParallelism
     return jobs.StreamSource(path=base_dir, file_pattern=MESSAGE_FILES, **options)
 
 
 def _run(spark: SparkSession, starter, base_dir: str, name: str, only=None, **kwargs) -> DataFrame:
     out = new_run_dir(spark, f"stream_{name}")
-    job = starter(spark, offline_source(base_dir), out, only=only, **kwargs)
+    job = starter(spark, offline_source(base_dir, spark), out, only=only, **kwargs)
     job.await_all()
     return job.result(spark, name)
 
@@ -80,14 +87,14 @@ def stream_risky_apps(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 def stream_decode_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_decode_errors")
-    job = jobs.start_decode_errors_job(spark, offline_source(base_dir), out)
+    job = jobs.start_decode_errors_job(spark, offline_source(base_dir, spark), out)
     job.await_all()
     return job.result(spark, "decode_errors").select("topic", "messages", "undecodable")
 
 
 def _cross_feed(spark: SparkSession, base_dir: str, only, as_of) -> tuple[jobs.StreamJob, str]:
     out = new_run_dir(spark, "stream_cross_feed")
-    job = jobs.start_cross_feed_job(spark, offline_source(base_dir), out, as_of=as_of, only=only)
+    job = jobs.start_cross_feed_job(spark, offline_source(base_dir, spark), out, as_of=as_of, only=only)
     job.await_all()
     return job, out
 
