@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
+from dexlens.feeds import APPLICATIONS, DEVICES, MESSAGE_SCHEMA, SENTIMENTS, USERS, Feed
 from dexlens.functions import rules
 from dexlens.functions.periods import previous_month
 from dexlens.operators import applications, cleaning, devices, risk, users
 from dexlens.operators.cross_feed import NEGATIVE_SCORE
-from dexlens.sources.keyed_tables import KeyedTable
-from dexlens.sources.messages import decode_messages, is_json_object
+from dexlens.sources.keyed_tables import KeyedTable, path_exists
+from dexlens.sources.messages import decode_messages, is_json_object, read_topic_stream
 
 TRIGGER_INTERVAL = "30 seconds"  # micro-batch interval of long-running jobs
 WATERMARK_DELAY = "10 minutes"   # how long a day stays open after a later day is seen
@@ -58,10 +58,8 @@ class StreamSource:
 
 def message_stream(spark: SparkSession, source: StreamSource, topics: list[str] | None = None) -> DataFrame:
     if source.kafka_servers:
-        from dexlens.sources.messages import read_topic_stream
         return read_topic_stream(spark, topics=topics, kafka_servers=source.kafka_servers,
                                  max_offsets_per_trigger=source.max_offsets_per_trigger)
-    from dexlens.feeds import MESSAGE_SCHEMA
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if source.file_pattern:
         reader = reader.option("pathGlobFilter", source.file_pattern)
@@ -258,10 +256,11 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
         table = _table(out_dir, "sentiment_tech_correlation", [], "append")
 
         def sink(batch: DataFrame, epoch_id: int) -> None:
-            try:
-                known = users_landed.batches(batch.sparkSession).select("user_id")
-            except Exception:
-                known = batch.sparkSession.createDataFrame([], "user_id string")
+            session = batch.sparkSession
+            if path_exists(session, users_landed.schema_path):
+                known = users_landed.batches(session).select("user_id")
+            else:
+                known = session.createDataFrame([], "user_id string")
             table.write(batch.join(known, "user_id", "left_semi"), epoch_id)
 
         writer = (context.writeStream.outputMode("append").foreachBatch(sink)
