@@ -118,7 +118,11 @@ def test_decode_edge_messages(spark):
 
 
 def test_published_messages_decode_back(spark, sf0001):
+    import json
     published = jobs.feed_export_messages(spark, sf0001)
+    topics = {f.topic: f for f in ALL_FEEDS}
+    for r in published.collect():
+        assert set(json.loads(r.value)) == set(topics[r.topic].export_columns)
     for feed in ALL_FEEDS:
         back = messages.decode_messages(published, feed)
         raw = jobs.raw_feed(spark, sf0001, feed).select(*feed.columns)
