@@ -227,16 +227,25 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
 
 
 def set_aside_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per result table of a refresh run, the rows set aside for a NULL key."""
+    """Per result table of a refresh run and combination of NULL key columns, the rows set aside."""
     summary = None
     for spec in RESULTS:
         table = KeyedTable(f"{out_dir}/results/{spec.table}", list(spec.key), reject_null_keys=True)
-        counted = table.set_aside(spark).agg(F.count(F.lit(1)).alias("set_aside_rows"))
-        counted = counted.select(F.lit(spec.name).alias("result_table"), "set_aside_rows")
+        nulls = F.concat_ws(",", *[F.when(F.col(f"`{k}`").isNull(), F.lit(k)) for k in spec.key])
+        counted = (table.set_aside(spark).groupBy(nulls.alias("null_key_columns"))
+                   .agg(F.count(F.lit(1)).alias("set_aside_rows"))
+                   .select(F.lit(spec.name).alias("result_table"), "null_key_columns", "set_aside_rows"))
         summary = counted if summary is None else summary.unionByName(counted)
     return summary
 
 
+def set_aside_report(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Run the monthly refresh and report, per result table, the rows it set aside and why."""
+    out = out_dir or new_run_dir(spark, "monthly_refresh")
+    monthly_refresh(spark, base_dir, as_of=as_of, out_dir=out)
+    return set_aside_counts(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Checks in DuckDB SQL over the device export.
 

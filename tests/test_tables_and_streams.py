@@ -324,3 +324,13 @@ def test_shared_device_groups_odd_against_union_find(spark):
     pairs = [(r.device_id, r.user_id) for r in d.select("device_id", "user_id").collect()]
     got = {r.user_id: (r.group_id, r.group_size) for r in graph.shared_device_user_groups(d).collect()}
     assert got == _components_brute_force(pairs)
+
+
+def test_set_aside_report_counts_null_keys(spark, sf0001, scratch):
+    report = {(r.result_table, r.null_key_columns): r.set_aside_rows
+              for r in refresh.set_aside_report(spark, sf0001, as_of="2025-04-10", out_dir=scratch).collect()}
+    res = users.active_users_by_department(jobs.clean_users(spark, sf0001))
+    want_dept = res.where(F.col("department").isNull() & F.col("date").isNotNull()).count()
+    want_date = res.where(F.col("department").isNotNull() & F.col("date").isNull()).count()
+    assert report.get(("active_users_by_department", "department"), 0) == want_dept
+    assert report.get(("active_users_by_department", "date"), 0) == want_date
