@@ -334,3 +334,48 @@ def test_set_aside_report_counts_null_keys(spark, sf0001, scratch):
     want_date = res.where(F.col("department").isNotNull() & F.col("date").isNull()).count()
     assert report.get(("active_users_by_department", "department"), 0) == want_dept
     assert report.get(("active_users_by_department", "date"), 0) == want_date
+
+
+def test_monthly_refresh_counts_distinct_non_null_keys(spark, sf0001, scratch):
+    from dexlens.feeds import APPLICATIONS, DEVICES
+    counts = dict(refresh.monthly_refresh(spark, sf0001, as_of="2025-04-10", out_dir=scratch).collect())
+    feeds = [cleaning.clean(jobs.raw_feed(spark, sf0001, f), f) for f in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)]
+    results = refresh.compute_results(*feeds, "2025-04-10")
+    for spec in refresh.RESULTS:
+        present = F.lit(True)
+        for k in spec.key:
+            present = present & F.col(f"`{k}`").isNotNull()  # NaN is a value, not a missing key
+        keys = results[spec.name].where(present).select(*[F.col(f"`{k}`") for k in spec.key]).distinct().count()
+        assert counts[spec.name] == keys, spec.name
+
+
+def test_stream_negative_context_on_made_up_messages(spark, scratch):
+    """Made-up messages: one negative answer with two devices and two applications that day."""
+    from dexlens.feeds import APPLICATIONS, DEVICES
+    from dexlens.operators import cross_feed
+    u = spark.createDataFrame([("u1", "x1", "2023-01-01 08:00:00", "2024-03-10 18:00:00", "2024-03-10")],
+                              "id string, user_uid string, first_seen string, last_seen string, record_date string")
+    d = spark.createDataFrame([("d1", "u1", "M1", "2024-03-10"), ("d2", "u1", "M2", "2024-03-10")],
+                              "device_id string, user_id string, model string, record_date string")
+    a = spark.createDataFrame([("A1", "u1", "3", "2024-03-10"), ("A2", "u1", "4", "2024-03-10")],
+                              "id string, user_id string, total_active_days string, record_date string")
+    a = a.withColumn("first_seen", F.lit("2023-01-01 08:00:00")).withColumn("last_seen", F.lit("2024-03-10 18:00:00"))
+    s = spark.createDataFrame([("s1", "u1", "1", "2024-03-10"), ("s2", "u1", "4", "2024-03-10"),
+                               ("s3", "ghost", "1", "2024-03-10")],
+                              "sentiment_id string, user_id string, score_sentiment string, record_date string")
+    msgs = (messages.to_messages(u, USERS).unionByName(messages.to_messages(d, DEVICES))
+            .unionByName(messages.to_messages(a, APPLICATIONS)).unionByName(messages.to_messages(s, SENTIMENTS))
+            .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.monotonically_increasing_id())
+            .withColumn("msg_ts", F.current_timestamp()))
+    landing = f"{scratch}/landing"
+    msgs.write.parquet(landing)
+    job = stream_jobs.start_cross_feed_job(spark, stream_jobs.StreamSource(path=landing), f"{scratch}/out",
+                                           only=["sentiment_tech_correlation"])
+    job.await_all()
+    got = job.result(spark, "sentiment_tech_correlation")
+    decoded = {f.name: cleaning.clean(messages.decode_messages(spark.read.parquet(landing), f), f)
+               for f in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)}
+    want = cross_feed.negative_feedback_context(decoded["sentiments"], decoded["users"], decoded["devices"],
+                                                decoded["applications"])
+    assert want.count() == 4
+    assert rows_key(got.collect()) == rows_key(want.collect())
