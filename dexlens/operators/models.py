@@ -101,7 +101,7 @@ def negative_feedback_model(features: DataFrame, seed: int = 7, test_fraction: f
     """Train a logistic regression on a random split; returns (model, train, test).
 
     Missing measures are imputed with the training mean and every feature is
-    standardised inside the pipeline, so the fitted model applies to new rows.
+    standardised inside the fitted model, so it applies to new rows as they are.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -112,13 +112,13 @@ def negative_feedback_model(features: DataFrame, seed: int = 7, test_fraction: f
     checkpoint_root(features.sparkSession)
     train, test = features.checkpoint().randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     imputed = [f"{c}_filled" for c in FEATURES]
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    return pipeline.fit(train), train, test
+    return stages.fit(train), train, test
 
 
 def predict_negative_feedback(answers: DataFrame, devices: DataFrame, apps: DataFrame,
