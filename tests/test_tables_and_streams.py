@@ -379,3 +379,60 @@ def test_stream_negative_context_on_made_up_messages(spark, scratch):
                                                 decoded["applications"])
     assert want.count() == 4
     assert rows_key(got.collect()) == rows_key(want.collect())
+
+
+class _FailingOnce(KeyedTable):
+    """A keyed table whose first write fails, as a lost connection to the store would."""
+    failed = False
+
+    def write(self, df, batch, written_at=None):
+        if not _FailingOnce.failed:
+            _FailingOnce.failed = True
+            raise RuntimeError("store unavailable (made up for the test)")
+        super().write(df, batch, written_at)
+
+
+def test_failed_sink_write_is_retried_after_restart(spark, sf0001, scratch):
+    source = runs.offline_source(sf0001, spark)
+    rows = stream_jobs.clean_stream(spark, source, USERS)
+    agg = users.active_users_by_department(rows)
+    failing = _FailingOnce(f"{scratch}/table", ["department", "date"])
+    job = stream_jobs.StreamJob()
+    stream_jobs.start_query(job, "activity", agg, "update", failing, scratch, source)
+    with pytest.raises(Exception):
+        job.await_all()
+    again = stream_jobs.StreamJob()
+    stream_jobs.start_query(again, "activity", agg, "update", KeyedTable(f"{scratch}/table", ["department", "date"]),
+                            scratch, source)
+    again.await_all()
+    got = again.result(spark, "activity").select("department", "date", "total_active_users", "avg_active_days")
+    want = users.active_users_by_department(_decoded_clean(spark, sf0001, USERS))
+    assert rows_key(got.collect()) == rows_key(want.collect())
+
+
+def test_join_state_is_freed_as_days_close(spark, scratch):
+    """Made-up messages for four days, one file per day: closed days leave the join state."""
+    from dexlens.feeds import DEVICES
+    landing = f"{scratch}/landing"
+    for i, day in enumerate(["2024-03-10", "2024-03-11", "2024-03-12", "2024-03-13"]):
+        u = spark.createDataFrame([(f"u{k}", f"x{k}", "Sales", "Analyst", "2023-01-01 08:00:00",
+                                    f"{day} 18:00:00", day) for k in range(3)],
+                                  "id string, user_uid string, department string, job_title string, "
+                                  "first_seen string, last_seen string, record_date string")
+        d = spark.createDataFrame([(f"d{k}", f"u{k}", "M1", day) for k in range(3)],
+                                  "device_id string, user_id string, model string, record_date string")
+        s = spark.createDataFrame([(f"s{i}{k}", f"u{k}", str(1 + k), day) for k in range(3)],
+                                  "sentiment_id string, user_id string, score_sentiment string, record_date string")
+        msgs = (messages.to_messages(u, USERS).unionByName(messages.to_messages(d, DEVICES))
+                .unionByName(messages.to_messages(s, SENTIMENTS))
+                .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.lit(i).cast("long"))
+                .withColumn("msg_ts", F.current_timestamp()))
+        msgs.coalesce(1).write.mode("append").parquet(landing)
+    source = stream_jobs.StreamSource(path=landing, max_files_per_trigger=1, state_partitions=2)
+    job = stream_jobs.start_cross_feed_job(spark, source, f"{scratch}/out", only=["sentiment_daily"])
+    job.await_all()
+    removed = sum(int(op.get("numRowsRemoved", 0) or 0)
+                  for p in job.queries["sentiment_daily"].recentProgress for op in p.get("stateOperators", []))
+    assert removed > 0
+    days = {r.date for r in job.result(spark, "sentiment_daily").collect()}
+    assert dt.date(2024, 3, 10) in days and dt.date(2024, 3, 13) not in days
