@@ -17,6 +17,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from dexlens.plans import jobs, refresh
 from dexlens.session import build_session
 from dexlens.streaming import jobs as streams
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     p_stream.add_argument("--catch-up", action="store_true")
 
     args = parser.parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session("dexlens")
 
     if args.command == "refresh":
@@ -68,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
             job.await_all()
         else:
             job.await_any()
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

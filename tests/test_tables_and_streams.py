@@ -436,3 +436,14 @@ def test_join_state_is_freed_as_days_close(spark, scratch):
     assert removed > 0
     days = {r.date for r in job.result(spark, "sentiment_daily").collect()}
     assert dt.date(2024, 3, 10) in days and dt.date(2024, 3, 13) not in days
+
+
+def test_command_line_job_and_refresh(spark, sf0001, scratch):
+    from dexlens.__main__ import main
+    assert main(["job", "at_risk_devices", "--base", sf0001, "--out", f"{scratch}/job", "--as-of", "2025-04-10"]) == 0
+    written = spark.read.parquet(f"{scratch}/job")
+    assert rows_key(written.collect()) == rows_key(jobs.at_risk_devices(spark, sf0001, as_of="2025-04-10").collect())
+    assert main(["refresh", "--base", sf0001, "--out", f"{scratch}/refresh", "--as-of", "2025-04-10"]) == 0
+    assert main(["stream", "users", "--path", sf0001, "--pattern", "feed_messages.parquet",
+                 "--out", f"{scratch}/streams", "--catch-up"]) == 0
+    assert spark.range(1).count() == 1  # the caller's session is still alive
