@@ -44,13 +44,13 @@ def read_message_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, topics: list[str] | None = None,
                       kafka_servers: str | None = None, max_files_per_trigger: int | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """A stream of messages from the earliest offset.
 
     With ``kafka_servers`` the topics are subscribed on Kafka (lost offsets are
-    tolerated, as the bus may expire old segments).  Otherwise ``path`` names
-    parquet message records, read as a file stream; new files are picked up
-    as they land.
+    tolerated, as the bus may expire old segments).  Otherwise ``path`` is a
+    folder of parquet message records (``file_pattern`` selects files by name),
+    read as a file stream; new files are picked up as they land.
     """
     if kafka_servers:
         reader = (spark.readStream.format("kafka")
@@ -64,6 +64,8 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, topics: list
             "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
             F.col("timestamp").alias("msg_ts"), F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(path)

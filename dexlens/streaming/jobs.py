@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dexlens.feeds import APPLICATIONS, DEVICES, MESSAGE_SCHEMA, SENTIMENTS, USERS, Feed
+from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
 from dexlens.functions import rules
 from dexlens.functions.periods import previous_month
 from dexlens.operators import applications, cleaning, devices, risk, users
@@ -57,18 +57,10 @@ class StreamSource:
 
 
 def message_stream(spark: SparkSession, source: StreamSource, topics: list[str] | None = None) -> DataFrame:
-    if source.kafka_servers:
-        return read_topic_stream(spark, topics=topics, kafka_servers=source.kafka_servers,
-                                 max_offsets_per_trigger=source.max_offsets_per_trigger)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if source.file_pattern:
-        reader = reader.option("pathGlobFilter", source.file_pattern)
-    if source.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    stream = reader.parquet(source.path)
-    if topics:
-        stream = stream.where(F.col("topic").isin(*topics))
-    return stream
+    return read_topic_stream(spark, path=source.path, topics=topics, kafka_servers=source.kafka_servers,
+                             max_files_per_trigger=source.max_files_per_trigger,
+                             max_offsets_per_trigger=source.max_offsets_per_trigger,
+                             file_pattern=source.file_pattern)
 
 
 def clean_stream(spark: SparkSession, source: StreamSource, feed: Feed) -> DataFrame:
