@@ -181,6 +181,31 @@ def _as_of_date(as_of) -> dt.date:
     return dt.date.fromisoformat(str(as_of))
 
 
+SATISFACTION_DIMENSIONS = {
+    "satisfaction_by_department": "department",
+    "satisfaction_by_device_model": "device_model",
+    "satisfaction_by_job_title": "job_title",
+}
+
+
+def shared_satisfaction(spark: SparkSession, feeds: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """The four satisfaction tables from one shared join, computed once per run.
+
+    The joined set and a single grouping-sets aggregate are landed as parquet;
+    each table is then a filter of the landed rows, instead of four joins.
+    """
+    all_groups = cross_feed.satisfaction_all_groups(feeds[SENTIMENTS.name], feeds[USERS.name],
+                                                    feeds[DEVICES.name])
+    all_groups.write.mode("overwrite").parquet(path)
+    landed = spark.read.parquet(path)
+    tables = {name: landed.where(F.col("dimension") == dim)
+              .select("group", "date", "avg_sentiment_score")
+              for name, dim in SATISFACTION_DIMENSIONS.items()}
+    tables["satisfaction_by_day"] = (landed.where(F.col("dimension") == "date")
+                                     .select("date", "avg_sentiment_score"))
+    return tables
+
+
 def land_clean_feeds(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean the four exports and land them as parquet (four concurrent jobs), returning readers."""
     def land(feed) -> str:
@@ -207,6 +232,7 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
     feeds = land_clean_feeds(spark, base_dir, out)
     results = compute_results(feeds[USERS.name], feeds[DEVICES.name], feeds[APPLICATIONS.name],
                               feeds[SENTIMENTS.name], day.isoformat())
+    results.update(shared_satisfaction(spark, feeds, f"{out}/shared/satisfaction_all_groups"))
     batch_id = day.year * 100 + day.month
     tables = {spec.name: KeyedTable(f"{out}/results/{spec.table}", list(spec.key), "upsert",
                                     list(spec.prefer), reject_null_keys=True) for spec in RESULTS}
