@@ -1,17 +1,14 @@
-"""Users linked through shared devices: connected components on Spark.
-
-Users and devices form a bipartite graph (an edge per distinct (device, user)
-pair seen in the device feed).  Components are found by min-label
-propagation: every user starts with its own id as label; each round, a device
-takes the smallest label of its users, each user the smallest label of its
-devices, and then each user jumps to the label of its label (pointer
-jumping), which shortens long chains quickly.  Labels only decrease, so the
-loop ends when a round changes nothing; the label is then the smallest user id
-of the component.
-
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute from the last round.  The
-driver only reads one count per round.
+"""Connected components on Spark, and users linked through shared devices.
+
+Components are found by alternating two steps on the edge list (the large-star and small-star steps
+of Kiveris and others, "Connected Components in MapReduce and Beyond", 2014).  The first links every
+larger neighbour of a node to the smallest node around it, the second links a node and its smaller
+neighbours to the smallest of them.  The edge list never grows, and the rounds needed rise with the
+logarithm of the graph's size, also for long chains.  At the end each node points at the smallest node
+of its component.
+
+Each round is checkpointed to the shared checkpoint folder, which cuts the lineage and lets a lost
+executor recompute from the last round.  The driver only reads one row of totals per round.
 """
 
 from __future__ import annotations
@@ -22,37 +19,49 @@ from pyspark.sql import functions as F
 from dexlens.session import checkpoint_root
 
 
-def user_device_edges(devices: DataFrame) -> DataFrame:
-    return devices.select("device_id", "user_id").distinct()
-
-
-def connected_user_labels(edges: DataFrame) -> DataFrame:
-    """One row per user: (user_id, label) with label the smallest user id of its component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    while True:
-        device_label = (edges.join(labels, "user_id")
-                        .groupBy("device_id").agg(F.min("label").alias("dlabel")))
-        spread = (edges.join(device_label, "device_id")
-                  .groupBy("user_id").agg(F.min("dlabel").alias("label")))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.user_id"), "left")
-                  .select(F.col("a.user_id").alias("user_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "user_id")
-                   .where(F.col("n.label") != F.col("o.label")).count())
-        labels = new_labels
-        if changed == 0:
-            return labels
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("low", "high")).toDF("node", "other")
+    smallest = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("root"))
+    return both.join(smallest, "node").where("other > node").select(F.col("other").alias("high"), F.col("root").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("high").agg(F.min("low").alias("root"))
+    lower = edges.join(smallest, "high").where("low != root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+    return lower.union(smallest.toDF("high", "low"))
+
+
+def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """For every linked node but the smallest of its component: (node, root), root being the smallest.
+
+    ``edges`` has two columns of one orderable type; direction, repeats and loops don't matter, and
+    edges with a NULL end are left out.
+    """
+    checkpoint_root(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"),
+                         (a.isNotNull() & b.isNotNull() & (a != b)).alias("link")).where("link").select(
+        "high", "low").distinct().checkpoint()
+
+    def totals(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+    before = totals(edges)
+    for _ in range(max_rounds):
+        edges = _small_star(_large_star(edges).distinct()).distinct().checkpoint()
+        after = totals(edges)
+        if after == before:
+            return edges.toDF("node", "root")
+        before = after
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def shared_device_user_groups(devices: DataFrame) -> DataFrame:
     """Per user: the smallest user id of its shared-device component and the component size."""
-    labels = connected_user_labels(user_device_edges(devices))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("user_id", F.col("label").alias("group_id"), "group_size"))
-
+    pairs = devices.select("device_id", "user_id").distinct()
+    first = pairs.groupBy("device_id").agg(F.min("user_id").alias("first_user"))
+    roots = components(pairs.join(first, "device_id").select("user_id", "first_user"))
+    labels = (pairs.select("user_id").distinct().join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
+              .select("user_id", F.coalesce("root", "user_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("user_id", "group_id", "group_size")
