@@ -105,7 +105,7 @@ def longest_matches(words: Words, suffixes: BenchmarkSuffixes) -> tuple[np.ndarr
     new[1:] = ((item[1:] != item[:-1]) | (places[1:] != places[:-1] + 1) | (offset[1:] != offset[:-1] + 1)
                | (words.documents[places[1:]] != words.documents[places[:-1]]))
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(order)) - 1
+    last = np.append(first, len(order))[1:] - 1
     return item[first], offset[first], places[first], places[last] + size[last] - places[first]
 
 
