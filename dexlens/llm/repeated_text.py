@@ -20,6 +20,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,13 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 class SuffixIndex:
-    """Sparse suffix arrays in levels that double in size; kept as tables (gram, text) in ``folder``."""
+    """Sparse suffix arrays in levels that double in size; kept as tables (gram, text, n) in ``folder``.
 
-    schema = "gram long, text long"
+    Equal entries are one row with their number ``n``, and a common beginning is spread over tasks by
+    its texts, so copies and common passages weigh on no single task.
+    """
+
+    schema = "gram long, text long, n long"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -104,7 +109,8 @@ class SuffixIndex:
     def _write(self, entries: DataFrame) -> str:
         self._written += 1
         path = f"{self.folder}/level-{self._written}"
-        entries.repartitionByRange("gram").sortWithinPartitions("gram").write.parquet(path)
+        order = ["gram", "text"]
+        entries.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
         return path
 
     def _read(self, *paths: str) -> DataFrame:
@@ -112,11 +118,11 @@ class SuffixIndex:
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Take in a batch; returns the texts, old and new, that share a suffix's beginning through it."""
-        new = self._write(suffixes)
+        new = self._write(suffixes.groupBy("gram", "text").agg(F.sum("n").alias("n")))
         every = self._read(new).withColumn("new", F.lit(1))
         if self.levels:
             every = every.union(self._read(*(path for _, path in self.levels)).withColumn("new", F.lit(0)))
-        shared = every.groupBy("gram").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("n > 1 and new = 1")
+        shared = every.groupBy("gram").agg(F.sum("n").alias("n"), F.max("new").alias("new")).where("n > 1 and new = 1")
         matches = f"{self.folder}/matches-{self._written}"
         every.join(shared.select("gram"), "gram", "left_semi").select("text").distinct().write.parquet(matches)
         self.levels.append((1, new))
@@ -135,8 +141,8 @@ def text_suffixes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts, keys = batch.column("text").to_pylist(), batch.column("key").to_numpy()
             for part in batches(texts, BATCH_CHARS):
                 text, _, _, gram, _ = segments([t.encode() for t in texts[part]], length, INDEX_GRAM)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(keys[part][text])],
-                                                 ["gram", "text"])
+                entries = pd.DataFrame({"gram": gram.astype(np.int64), "text": keys[part][text]})
+                yield pa.RecordBatch.from_pandas(entries.value_counts().rename("n").reset_index(), preserve_index=False)
 
     long = docs.where(F.octet_length("text") >= length)
     return long.select("text", _key().alias("key")).mapInArrow(find, SuffixIndex.schema)
@@ -209,11 +215,12 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                 kept.append(data[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("check"), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                 pa.array(kept, pa.binary()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
+                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()),
+                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
                 ["key", "check", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     return texts.select("key", "check", "text", "ranges").mapInArrow(
-        cut, "key long, check int, n_removed long, n_spans long, kept binary, kept_sha256 string")
+        cut, "key long, check int, n_removed long, n_spans long, kept string, kept_sha256 string")
 
 
 def cut_texts(docs: DataFrame, length: int = LENGTH, n_batches: int = BATCHES) -> DataFrame:
@@ -244,6 +251,18 @@ def cut_texts(docs: DataFrame, length: int = LENGTH, n_batches: int = BATCHES) -
     return _cut(texts.join(ranges, "id"), length)
 
 
+def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """All documents with repeated strings cut out of ``text``; those that lose their whole text go.
+
+    Cuts fall between bytes; what is left of a character that is cut in two goes as well. Other columns,
+    and texts without repeated strings, stay as they are.
+    """
+    cuts = cut_texts(docs, length).select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("kept").alias("_kept"))
+    keyed = docs.withColumns({"_key": _key(), "_check": F.hash("text")}).join(cuts, ["_key", "_check"], "left")
+    left = keyed.where("_kept is null or _kept != ''").withColumn("text", F.coalesce("_kept", "text"))
+    return left.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
