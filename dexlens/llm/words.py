@@ -15,6 +15,9 @@ VISIBLE[[0x20, *range(0x09, 0x0E)]] = False
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 ALPHANUMERIC = np.ones(256, bool)
 ALPHANUMERIC[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = False
+#: Words as above, and runs of other visible characters as words of their own.
+WORDS_AND_MARKS = np.where(ALPHANUMERIC, 1, np.where(VISIBLE, 2, 0)).astype(np.uint8)
+WORDS_AND_MARKS[65:91] = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -35,6 +38,8 @@ def batches(texts: list[str | None], chars: int = BATCH_CHARS) -> Iterator[slice
 class Words:
     """Words of some texts (None: no text), in order.
 
+    A word is a run of bytes of one kind, by the table ``kinds``; bytes of kind 0 are in no word.
+
     ``data`` holds the texts as UTF-8, each followed by a line break; ``ends_at`` are those breaks.
     Words ``first[i]`` to ``first[i + 1]`` belong to text i.
     """
@@ -45,11 +50,12 @@ class Words:
         if lower:
             self.data = LOWER[self.data]
         self.ends_at = np.cumsum([len(t) + 1 for t in encoded], dtype=np.int64) - 1
-        inside = np.zeros(len(self.data) + 1, bool)
-        inside[1:] = kinds[self.data]
-        inside[self.ends_at + 1] = False
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
+        kind = np.zeros(len(self.data) + 1, np.uint8)
+        kind[1:] = kinds[self.data]
+        kind[self.ends_at + 1] = 0
+        edges = np.flatnonzero(kind[1:] != kind[:-1])
+        self.starts = edges[kind[edges + 1] > 0]
+        self.ends = edges[kind[edges] > 0]
         self.bytes = SliceHasher(self.data)
         self.hashes = self.bytes.of(self.starts, self.ends)
         self.documents = np.searchsorted(self.ends_at, self.starts)
