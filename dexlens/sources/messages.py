@@ -2,8 +2,8 @@
 
 Each feed has its own topic; a message value is one flat JSON object with the
 feed's fields.  Decoding binds fields by exact name into the feed's schema of
-text columns: strings give their text, numbers and booleans their JSON text,
-null or missing fields NULL, unknown fields are ignored.  A value that is not
+text columns: strings give their text, numbers their text as written, booleans
+their JSON text, null or missing fields NULL, unknown fields are ignored.  A value that is not
 one complete JSON object gives a row of NULLs, which the cleaners then drop.
 
 The same decoder serves batch DataFrames and streaming DataFrames.  Kafka is
@@ -20,15 +20,32 @@ from pyspark.sql import functions as F
 from dexlens.feeds import ALL_FEEDS, MESSAGE_SCHEMA, Feed
 
 
+#: A JSON number and all that stands between it and the number before, whole strings included.
+_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])')
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(value: Column, columns: tuple[str, ...] | list[str] = ()) -> Column:
+    """The fields of one complete JSON object as text, or NULL.
+
+    Numbers are quoted first, so that they keep their digits. An end mark after the value shows that the
+    parser read all of it, and nothing but one object.
+    """
+    fields = ", ".join([*(f"`{c}` string" for c in columns), "_end string"])
+    text = F.concat(F.lit("["), F.regexp_replace(value, _NUMBER, '$1"$2"'), F.lit(',{"_end":"1"}]'))
+    items = F.from_json(text, f"array<struct<{fields}>>", _STRICT)
+    return F.when((F.size(items) == 2) & (F.get(items, F.lit(1))["_end"] == "1"), F.get(items, F.lit(0)))
+
+
 def is_json_object(value: Column) -> Column:
-    """True when the text is one valid JSON object (json_object_keys is NULL otherwise)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text is one complete JSON object and nothing else."""
+    return _parsed(value).isNotNull()
 
 
 def decode_values(messages: DataFrame, feed: Feed) -> DataFrame:
     """Decode the ``value`` column of messages into the feed's text columns."""
-    value = F.col("value").cast("string")
-    data = F.when(is_json_object(value), F.from_json(value, feed.raw_schema()))
+    data = _parsed(F.col("value").cast("string"), feed.columns)
     return messages.select(data.alias("data")).select(*[F.col(f"data.{c}").alias(c) for c in feed.columns])
 
 
