@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dexlens.functions.repeats import repeated_rows
 from dexlens.operators.cleaning import CLEAN_FEEDS_CTE
 
 KEYS = ["user_id", "record_date"]
@@ -25,7 +26,7 @@ def negative_answers(answers: DataFrame) -> DataFrame:
 
 
 def _known_user_ids(users: DataFrame) -> DataFrame:
-    return users.select(F.col("id").alias("user_id"))
+    return users.select(F.col("id").alias("user_id")).distinct()
 
 
 def _context_rows(answers: DataFrame, devices: DataFrame, apps: DataFrame) -> DataFrame:
@@ -61,8 +62,7 @@ def negative_feedback_context_inner(answers: DataFrame, users: DataFrame, device
     snapshots = users.groupBy(F.col("id").alias("user_id")).agg(F.count(F.lit(1)).alias("snapshots"))
     neg = negative_answers(answers).select("user_id", "record_date").join(snapshots, "user_id")
     rows = _context_rows(neg, devices, apps)
-    return (rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("snapshots").cast("int"))))
-            .select(*_context_columns()))
+    return repeated_rows(rows, "snapshots").select(*_context_columns())
 
 
 def _answer_totals(answers: DataFrame) -> DataFrame:

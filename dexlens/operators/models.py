@@ -1,9 +1,9 @@
 """Learning from the feeds: crash-rate forecasts and negative-feedback prediction.
 
 Both are distributed Spark jobs.  The forecast fits one least-squares trend
-line per application with Spark's regression aggregates (``regr_slope`` and
-``regr_intercept``), which run as partial aggregates, so every application is
-fitted in the same pass with no per-group Python.  The feedback model
+line per application over its whole history, recent days counting more, from
+weighted sums that run as partial aggregates, so every application is fitted
+in the same pass with no per-group Python.  The feedback model
 assembles same-day telemetry per answer with the pre-aggregated joins of the
 satisfaction indicators, and trains a logistic regression with Spark ML, whose
 optimiser aggregates gradients across the cluster.
@@ -19,7 +19,7 @@ from dexlens.operators.cross_feed import NEGATIVE_SCORE
 from dexlens.session import checkpoint_root
 
 FORECAST_DAYS = 7      # horizon of the crash-rate forecast
-HISTORY_DAYS = 28      # trailing days of each application's history the trend is fitted on
+HALF_LIFE_DAYS = 28    # a day this much older counts half in the trend
 
 
 def daily_crash_means(apps: DataFrame) -> DataFrame:
@@ -30,34 +30,36 @@ def daily_crash_means(apps: DataFrame) -> DataFrame:
 
 
 def forecast_app_crash_rate(apps: DataFrame, horizon: int = FORECAST_DAYS,
-                            history: int = HISTORY_DAYS) -> DataFrame:
+                            half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Per application id, the daily mean crash rate forecast for each of the next ``horizon`` days.
 
-    A least-squares line through the id's daily means over its last ``history``
-    days (days counted from its last reported day) is extended forward; with a
-    single day of history the line is flat.  Forecasts are clipped to [0, 1],
-    the range of a rate.
+    A weighted least-squares line through all of the id's daily means is extended forward from its last
+    reported day. A day ``half_life`` days older has half the weight, and the slope is drawn towards 0 as
+    far as it may be chance; with a single day of history the line is flat. Forecasts are clipped to
+    [0, 1], the range of a rate.
     """
     daily = daily_crash_means(apps)
     last = daily.groupBy("id").agg(F.max("record_date").alias("last_date"))
-    recent = (daily.join(last, "id")
-              .withColumn("x", F.datediff("record_date", "last_date").cast("double"))
-              .where(F.col("x") > -history))
-    fit = (recent.groupBy("id", "last_date")
-           .agg(F.count(F.lit(1)).alias("history_days"),
-                F.avg("crash_rate").alias("mean_rate"),
-                F.regr_slope("crash_rate", "x").alias("slope"),
-                F.regr_intercept("crash_rate", "x").alias("intercept")))
-    slope = F.coalesce("slope", F.lit(0.0))
-    intercept = F.coalesce("intercept", F.col("mean_rate"))
+    x, y = F.datediff("record_date", "last_date").cast("double"), F.col("crash_rate")
+    w = F.pow(F.lit(0.5), -x / half_life)
+    sums = (daily.join(last, "id").groupBy("id", "last_date")
+            .agg(F.count(F.lit(1)).alias("history_days"), F.sum(w).alias("w"), F.sum(w * x).alias("wx"),
+                 F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"), F.sum(w * x * y).alias("wxy"),
+                 F.sum(w * y * y).alias("wyy")))
+    spread, joint, total = (F.expr(e) for e in ("wxx - wx * wx / w", "wxy - wx * wy / w", "wyy - wy * wy / w"))
+    raw = F.when(spread > 1e-9, joint / spread).otherwise(F.lit(0.0))
+    noise = F.greatest(total - raw * joint, F.lit(0.0)) / F.greatest(F.col("history_days") - 2, F.lit(1))
+    trust = F.when(raw != 0, raw * joint / (raw * joint + noise)).otherwise(F.lit(0.0))
+    fit = sums.withColumn("slope", F.coalesce(raw * trust, F.lit(0.0))).withColumn(
+        "intercept", F.expr("(wy - slope * wx) / w"))
     steps = fit.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    value = intercept + slope * F.col("horizon_days")
+    value = F.col("intercept") + F.col("slope") * F.col("horizon_days")
     return steps.select(
         "id", F.date_add("last_date", F.col("horizon_days")).alias("forecast_date"),
         F.col("horizon_days").cast("int").alias("horizon_days"),
         F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)).alias("forecast_crash_rate"),
         "history_days", F.col("last_date").alias("last_observed_date"),
-        F.coalesce("slope", F.lit(0.0)).alias("daily_trend"))
+        F.col("slope").alias("daily_trend"))
 
 
 KEYS = ["user_id", "record_date"]
@@ -98,7 +100,9 @@ def answer_features(answers: DataFrame, devices: DataFrame, apps: DataFrame) ->
 
 
 def negative_feedback_model(features: DataFrame, seed: int = 7, test_fraction: float = 0.2):
-    """Train a logistic regression on a random split; returns (model, train, test).
+    """Train a logistic regression on part of the answers; returns (model, train, test).
+
+    The split goes by a hash of the answer id, so replayed copies of an answer are on the same side.
 
     Missing measures are imputed with the training mean and every feature is
     standardised inside the fitted model, so it applies to new rows as they are.
@@ -107,10 +111,10 @@ def negative_feedback_model(features: DataFrame, seed: int = 7, test_fraction: f
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    # The split must see the same rows in the same order when training and when
-    # scoring; a reliable checkpoint fixes the features once.
     checkpoint_root(features.sparkSession)
-    train, test = features.checkpoint().randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    features = features.checkpoint()  # the joins run once for all passes of the optimiser
+    held_out = F.pmod(F.xxhash64("sentiment_id", F.lit(seed)), F.lit(10_000)) < round(10_000 * test_fraction)
+    train, test = features.where(~held_out), features.where(held_out)
     imputed = [f"{c}_filled" for c in FEATURES]
     stages = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),

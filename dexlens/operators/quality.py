@@ -42,12 +42,16 @@ def orphan_rows_by_feed(users: DataFrame, devices: DataFrame, apps: DataFrame,
 def repeated_keys(clean_rows: DataFrame, feed: Feed) -> DataFrame:
     """Keys of one feed reported more than once on a day, with row and distinct-row counts.
 
-    Rows are first collapsed to distinct rows with a multiplicity (NULLs
-    compare equal in grouping), then counted per (key, day); both steps are
-    partial aggregates, so a key repeated millions of times stays cheap.
+    Keys are counted first, on two columns; whole rows are compared only for keys seen more than once.
+    They are collapsed to distinct rows with a multiplicity (NULLs compare equal in grouping) by partial
+    aggregates, so a key repeated millions of times stays cheap.
     """
     key = feed.entity_key
-    distinct_rows = clean_rows.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
+    day = [F.col(key).alias("_key"), F.col("record_date").alias("_day")]
+    repeated = clean_rows.groupBy(*day).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    several = clean_rows.join(repeated, F.col(key).eqNullSafe(F.col("_key")) & F.col("record_date").eqNullSafe(F.col("_day")),
+                              "left_semi")
+    distinct_rows = several.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
     return (distinct_rows.groupBy(F.col(key).alias("key_value"), F.col("record_date").alias("date"))
             .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") > 1)
@@ -66,7 +70,8 @@ def dedupe_replayed_rows(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
-def _export_int(c: str):
+def export_integer(c: str):
+    """The year or month of an export as an integer, or NULL."""
     text = F.trim(F.col(c))
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
@@ -77,7 +82,7 @@ def latest_month_rows(raw: DataFrame) -> DataFrame:
     The newest export is one global maximum - a single row - which is then
     broadcast to an equi-join, so the feed is read twice but never shuffled.
     """
-    tagged = raw.withColumn("_y", _export_int("year")).withColumn("_m", _export_int("month"))
+    tagged = raw.withColumn("_y", export_integer("year")).withColumn("_m", export_integer("month"))
     newest = (tagged.where(F.col("_y").isNotNull() & F.col("_m").isNotNull())
               .agg(F.max(F.struct("_y", "_m")).alias("k"))
               .select(F.col("k._y").alias("_ny"), F.col("k._m").alias("_nm")))
@@ -134,7 +139,7 @@ def export_freshness(raw: DataFrame, feed: Feed) -> DataFrame:
     ``early_rows`` a day after it, ``undated_rows`` no valid day at all.  The
     export's year and month are read as integers; other values form a NULL group.
     """
-    y, m = _export_int("year"), _export_int("month")
+    y, m = export_integer("year"), export_integer("month")
     day = strict_date("record_date")
     start = F.when(y.between(1, 9998) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
     return (raw.select(y.alias("export_year"), m.alias("export_month"), day.alias("day"), start.alias("start"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dexlens.functions import rules
 from dexlens.functions.periods import date_range, previous_month, trailing_days
+from dexlens.functions.repeats import repeated_rows
 from dexlens.operators.cleaning import CLEAN_APPLICATIONS_SQL, CLEAN_DEVICES_SQL, CLEAN_FEEDS_CTE
 
 KEYS = ["user_id", "record_date"]
@@ -63,6 +64,10 @@ def at_risk_devices_trailing_days(devices: DataFrame, as_of=None, days: int = 30
     return _device_list(score_devices(devices.where(trailing_days("record_date", days, as_of)), as_of))
 
 
+def _listed_users(rows: DataFrame) -> DataFrame:
+    return rows.select("user_id", "full_name", "department", "job_title", "score_risk", F.col("record_date").alias("date"))
+
+
 def at_risk_user_counts(users: DataFrame, devices: DataFrame, apps: DataFrame,
                         as_of: str | dt.date | None = None) -> DataFrame:
     """At-risk user rows in compact form: one row per (user row, score) with ``triples``,
@@ -88,10 +93,13 @@ def at_risk_users(users: DataFrame, devices: DataFrame, apps: DataFrame,
                   as_of: str | dt.date | None = None) -> DataFrame:
     """Last month's (user row, device row, application row) triples of the same user and day
     scoring at least two of: CPU > 85, RAM > 85, crash rate > 0.3, unencrypted."""
-    compact = at_risk_user_counts(users, devices, apps, as_of)
-    return (compact.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("triples").cast("int"))))
-            .select("user_id", "full_name", "department", "job_title", "score_risk",
-                    F.col("record_date").alias("date")))
+    return _listed_users(repeated_rows(at_risk_user_counts(users, devices, apps, as_of), "triples"))
+
+
+def at_risk_user_scores(users: DataFrame, devices: DataFrame, apps: DataFrame,
+                        as_of: str | dt.date | None = None) -> DataFrame:
+    """The rows of ``at_risk_users`` once per (user row, score), without their repeats."""
+    return _listed_users(at_risk_user_counts(users, devices, apps, as_of))
 
 
 def risk_users_by_department(users: DataFrame, devices: DataFrame, apps: DataFrame,
