@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.feeds import ALL_FEEDS, APPLICATIONS, DEVICES, SENTIMENTS, USERS
-from dexlens.operators import applications, cleaning, cross_feed, devices, risk, users
+from dexlens.operators import applications, cleaning, cross_feed, devices, quality, risk, users
 from dexlens.session import new_run_dir
 from dexlens.sources.keyed_tables import KeyedTable
 from dexlens.sources.tables import read_export
@@ -28,27 +28,21 @@ LOAD_KEY = ["model", "date"]
 LOAD_COLUMNS = ["model", "date", "avg_cpu_usage", "avg_ram_usage", "avg_disk_usage"]
 
 
-def _export_int(c: str) -> Column:
-    text = F.trim(F.col(c))
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
-
-
 def export_batches(raw: DataFrame) -> DataFrame:
-    """Tag raw export rows with their batch: ``_batch`` = year * 100 + month, and the write time.
+    """Tag raw export rows with their batch and its write time.
 
-    Rows whose year or month is not an integer, or whose month is not 1..12,
-    belong to no batch and are dropped.  Batch (Y, M) is written at 02:00 UTC
-    on the first day of the month after (Y, M).
+    Rows whose year or month is not an integer belong to no batch and are dropped.  Batches are
+    ordered by year, then month.  Batch (Y, M) is written at 02:00 UTC on the first day of the next
+    month; one whose month is not in the calendar has no such time, so it never shows under expiry.
     """
-    y, m = _export_int("year"), _export_int("month")
-    tagged = (raw.withColumn("_y", y).withColumn("_m", m)
-              .where(F.col("_y").between(1, 9998) & F.col("_m").between(1, 12)))
+    year, month = (quality.export_integer(c) for c in ("year", "month"))
+    tagged = raw.withColumn("_y", year).withColumn("_m", month).where("_y is not null and _m is not null")
+    in_calendar = F.col("_m").between(1, 12) & F.col("_y").between(1, 9998)
     next_month = F.add_months(F.make_date("_y", "_m", F.lit(1)), 1)
     written = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(1), F.lit(2), F.lit(0),
                                F.lit(0), F.lit("UTC"))
-    return (tagged.withColumn("_batch", (F.col("_y") * 100 + F.col("_m")).cast("long"))
-            .withColumn("_batch_written_at", written)
-            .drop("_y", "_m"))
+    return (tagged.withColumn("_batch", F.col("_y").cast("long") * F.lit(2**32) + F.col("_m"))
+            .withColumn("_batch_written_at", F.when(in_calendar, written)).drop("_y", "_m"))
 
 
 def device_load_table(path: str) -> KeyedTable:
@@ -68,8 +62,8 @@ def write_monthly_device_load(spark: SparkSession, base_dir: str, path: str) ->
     loads = (devices.device_load_by_model(clean, "_batch", "_batch_written_at")
              .select(*LOAD_COLUMNS, "_batch", "_batch_written_at"))
     table = device_load_table(path)
-    table.write(loads.withColumnRenamed("_batch_written_at", "_written_at"), F.col("_batch"),
-                written_at=F.col("_written_at"))
+    table.write_all(loads.withColumnRenamed("_batch_written_at", "_written_at"), F.col("_batch"),
+                    written_at=F.col("_written_at"))
     return table
 
 
@@ -92,70 +86,45 @@ def expire_result_rows(spark: SparkSession, base_dir: str, at=None, table_dir: s
 
 @dataclass(frozen=True)
 class ResultSpec:
+    """A stored indicator: its key, and the columns whose larger value wins within a batch."""
     name: str
-    table: str
     key: tuple[str, ...]
-    stored: str
-    prefer: tuple[str, ...] = field(default_factory=tuple)
+    prefer: tuple[str, ...] = ()
+    repeats_keys: bool = False  # a listing with many rows per key, of which one is stored
 
-    def stored_columns(self) -> list[tuple[str, str]]:
-        return [tuple(part.strip().rsplit(" ", 1)) for part in self.stored.split(",")]
+    def table(self, out_dir: str) -> KeyedTable:
+        return KeyedTable(f"{out_dir}/results/{self.name}", list(self.key), "upsert", list(self.prefer),
+                          reject_null_keys=True)
 
 
-# The fifteen indicators: result name, stored table name, primary key and the
-# column types of the stored table (key columns first).
 RESULTS = (
-    ResultSpec("active_users_by_department", "user_activity_by_department", ("department", "date"),
-               "department string, date date, total_active_users int, avg_active_days float"),
-    ResultSpec("os_share_by_day", "user_os_usage_stats", ("date",),
-               "date date, windows_count int, mac_count int, windows_usage_rate float, "
-               "mac_usage_rate float, total_users int"),
-    ResultSpec("device_load_by_model", "avg_usage_by_model", ("model", "date"),
-               "model string, date date, avg_cpu_usage float, avg_ram_usage float, avg_disk_usage float"),
-    ResultSpec("app_crash_total", "sum_crash_rate", ("id", "date"),
-               "id string, date date, sum_crash_rate float"),
-    ResultSpec("app_usage_days", "app_usage_stats", ("name", "record_date"),
-               "name string, record_date date, total_days_used int"),
-    ResultSpec("app_crash_mean", "app_crash_stats", ("name", "record_date"),
-               "name string, record_date date, avg_crash_rate double"),
-    ResultSpec("heaviest_apps", "heavy_apps", ("record_date", "total_consumption", "name"),
-               "record_date date, total_consumption double, name string"),
-    ResultSpec("negative_feedback_context", "sentiment_tech_correlation", ("user_id", "date"),
-               "user_id string, date date, model string, os string, total_active_days int, "
-               "cpu_usage float, ram_usage float"),
-    ResultSpec("satisfaction_by_department", "sentiment_by_department", ("group", "date"),
-               "group string, date timestamp, avg_sentiment_score double"),
-    ResultSpec("satisfaction_by_day", "sentiment_by_date", ("date",),
-               "date timestamp, avg_sentiment_score double"),
-    ResultSpec("satisfaction_by_device_model", "sentiment_by_device_model", ("group", "date"),
-               "group string, date timestamp, avg_sentiment_score double"),
-    ResultSpec("satisfaction_by_job_title", "sentiment_by_job_title", ("group", "date"),
-               "group string, date timestamp, avg_sentiment_score double"),
-    ResultSpec("at_risk_users", "predire_risky_users", ("user_id", "date"),
-               "user_id string, date date, department string, full_name string, job_title string, "
-               "score_risk int", ("score_risk",)),
-    ResultSpec("at_risk_apps", "risky_apps", ("app_id", "date"),
-               "app_id string, date date, name string, compagny string, description string, "
-               "platform string, score_risk int", ("score_risk",)),
-    ResultSpec("at_risk_devices", "risky_devices", ("device_id", "date"),
-               "device_id string, date timestamp, hostname string, os string, model string, score_risk int",
-               ("score_risk",)),
+    ResultSpec("active_users_by_department", ("department", "date")),
+    ResultSpec("os_share_by_day", ("date",)),
+    ResultSpec("device_load_by_model", ("model", "date")),
+    ResultSpec("app_crash_total", ("id", "date")),
+    ResultSpec("app_usage_days", ("name", "record_date")),
+    ResultSpec("app_crash_mean", ("name", "record_date")),
+    ResultSpec("heaviest_apps", ("record_date", "total_consumption", "name")),
+    ResultSpec("negative_feedback_context", ("user_id", "date"), repeats_keys=True),
+    ResultSpec("satisfaction_by_department", ("group", "date")),
+    ResultSpec("satisfaction_by_day", ("date",)),
+    ResultSpec("satisfaction_by_device_model", ("group", "date")),
+    ResultSpec("satisfaction_by_job_title", ("group", "date")),
+    ResultSpec("at_risk_users", ("user_id", "date"), ("score_risk",), repeats_keys=True),
+    ResultSpec("at_risk_apps", ("app_id", "date"), ("score_risk",)),
+    ResultSpec("at_risk_devices", ("device_id", "date"), ("score_risk",)),
 )
 
 
-def conform(df: DataFrame, spec: ResultSpec) -> DataFrame:
-    """A result in its stored table's column order and types.
-
-    Counts are narrowed from bigint to int and measures from double to float
-    where the stored table says so; a value that does not fit becomes NULL
-    rather than failing the run.  Days become midnight timestamps where the
-    table stores a timestamp.
-    """
-    return df.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in spec.stored_columns()])
+def one_row_per_key(df: DataFrame, spec: ResultSpec) -> DataFrame:
+    """The row of each key that the stored table would show, chosen before anything is written."""
+    order = [*spec.prefer, *(c for c in df.columns if c not in spec.key and c not in spec.prefer)]
+    best = df.groupBy(*spec.key).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(*[F.col(c) if c in spec.key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def compute_results(u: DataFrame, d: DataFrame, a: DataFrame, s: DataFrame, as_of) -> dict[str, DataFrame]:
-    """All fifteen indicators from the four clean feeds."""
+    """All fifteen indicators from the four clean feeds; at-risk users without their repeats."""
     return {
         "active_users_by_department": users.active_users_by_department(u),
         "os_share_by_day": users.os_share_by_day(u),
@@ -169,7 +138,7 @@ def compute_results(u: DataFrame, d: DataFrame, a: DataFrame, s: DataFrame, as_o
         "satisfaction_by_day": cross_feed.satisfaction_by_day(s, u, d),
         "satisfaction_by_device_model": cross_feed.satisfaction_by_device_model(s, u, d),
         "satisfaction_by_job_title": cross_feed.satisfaction_by_job_title(s, u, d),
-        "at_risk_users": risk.at_risk_users(u, d, a, as_of),
+        "at_risk_users": risk.at_risk_user_scores(u, d, a, as_of),
         "at_risk_apps": risk.at_risk_apps(a, as_of),
         "at_risk_devices": risk.at_risk_devices(d, as_of),
     }
@@ -222,10 +191,9 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
                     parallel_writes: int = 8) -> DataFrame:
     """The monthly batch run: clean, compute all fifteen indicators, store each by key.
 
-    Returns one row per indicator with the number of distinct non-NULL keys
-    stored.  Rows with a NULL key are set aside under each table's
-    ``set_aside`` folder.  The run ends by itself; with the same ``out_dir``
-    and ``as_of`` a rerun overwrites its own batch and changes nothing.
+    Returns one row per indicator with the number of distinct non-NULL keys in this run's result.
+    The same counts, with the rows set aside for a NULL key, are stored under ``runs``.  The run ends
+    by itself; with the same ``out_dir`` and ``as_of`` a rerun overwrites its own batch and changes nothing.
     """
     day = _as_of_date(as_of)
     out = out_dir or new_run_dir(spark, "monthly_refresh")
@@ -234,29 +202,33 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
                               feeds[SENTIMENTS.name], day.isoformat())
     results.update(shared_satisfaction(spark, feeds, f"{out}/shared/satisfaction_all_groups"))
     batch_id = day.year * 100 + day.month
-    tables = {spec.name: KeyedTable(f"{out}/results/{spec.table}", list(spec.key), "upsert",
-                                    list(spec.prefer), reject_null_keys=True) for spec in RESULTS}
 
     def write(spec: ResultSpec) -> None:
-        tables[spec.name].write(conform(results[spec.name], spec), batch_id)
+        df = results[spec.name]
+        spec.table(out).write(one_row_per_key(df, spec) if spec.repeats_keys else df, batch_id)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         list(pool.map(write, RESULTS))
 
-    summary = None
+    counts = None
     for spec in RESULTS:
-        counted = (tables[spec.name].current(spark)
-                   .agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(spec.name).alias("result_table"), "row_count"))
-        summary = counted if summary is None else summary.unionByName(counted)
-    return summary
+        table = spec.table(out)
+        keys = table.batches(spark).where(F.col("_batch") == batch_id).select(*spec.key).distinct()
+        aside = table.set_aside(spark).where(F.col("_batch") == batch_id)
+        counted = keys.agg(F.count(F.lit(1)).alias("row_count")).join(
+            F.broadcast(aside.agg(F.count(F.lit(1)).alias("set_aside_rows")))).select(
+            F.lit(spec.name).alias("result_table"), "row_count", "set_aside_rows")
+        counts = counted if counts is None else counts.unionByName(counted)
+    path = f"{out}/runs/{batch_id}"
+    counts.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("result_table", "row_count")
 
 
 def set_aside_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per result table of a refresh run and combination of NULL key columns, the rows set aside."""
     summary = None
     for spec in RESULTS:
-        table = KeyedTable(f"{out_dir}/results/{spec.table}", list(spec.key), reject_null_keys=True)
+        table = spec.table(out_dir)
         nulls = F.concat_ws(",", *[F.when(F.col(f"`{k}`").isNull(), F.lit(k)) for k in spec.key])
         counted = (table.set_aside(spark).groupBy(nulls.alias("null_key_columns"))
                    .agg(F.count(F.lit(1)).alias("set_aside_rows"))
@@ -276,13 +248,14 @@ def set_aside_report(spark: SparkSession, base_dir: str, as_of=None, out_dir: st
 # Checks in DuckDB SQL over the device export.
 
 _BATCHED_DEVICES_SQL = """
-SELECT *, y * 100 + m AS batch,
-       CAST(make_timestamp(y, m, 1, 2, 0, 0) + INTERVAL 1 MONTH AS TIMESTAMP) AS written_at
+SELECT *, CAST(y AS BIGINT) * 4294967296 + m AS batch,
+       CASE WHEN y BETWEEN 1 AND 9998 AND m BETWEEN 1 AND 12
+            THEN CAST(make_timestamp(y, m, 1, 2, 0, 0) + INTERVAL 1 MONTH AS TIMESTAMP) END AS written_at
 FROM (
   SELECT *, CASE WHEN regexp_matches(trim(year), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(year) AS INTEGER) END AS y,
             CASE WHEN regexp_matches(trim(month), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(month) AS INTEGER) END AS m
   FROM device_snapshots)
-WHERE y BETWEEN 1 AND 9998 AND m BETWEEN 1 AND 12
+WHERE y IS NOT NULL AND m IS NOT NULL
 """
 
 _BATCH_LOADS_SQL = f"""

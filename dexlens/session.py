@@ -7,7 +7,6 @@ checkpoints, iterative graph jobs) write below the folder the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,7 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and sc.master.startswith("local"):
         configured = tempfile.mkdtemp(prefix="dexlens-ckpt-")
     if not configured:
@@ -77,12 +76,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/dexlens/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,24 +1,26 @@
 """Keyed result tables on plain parquet: upsert by key, replace, append, expiry.
 
-Each write is a batch with an id that orders it.  Rows of a batch land in
-their own partition folder (``_batch=<id>``) with dynamic partition overwrite,
-so writing a batch again replaces exactly that batch: reruns and replayed
-micro-batches change nothing.  Reading resolves the table:
+Each write is a batch with an id that orders it.  A batch has a folder of its
+own, and writing it again overwrites that folder whole: reruns and replayed
+micro-batches change nothing, and rows that a corrected batch no longer gives
+are gone.  Reading resolves the table:
 
 * ``upsert``  - per key, the row of the latest batch wins (a later write replaces
   the stored row with the same key);
-* ``replace`` - only the latest batch is the table (a top-k list recomputed whole);
+* ``replace`` - the last write is the table (a top-k list recomputed whole);
 * ``append``  - all batches together (an alert log).
 
 Rows can carry the time they were written; with a time-to-live a stored row
 is visible only from its last write until the time-to-live has passed.
 Upserted rows are resolved with a grouped ``max`` over a struct, a partial
 aggregate, so a key written in every batch costs one row per partition.
+``compacted`` copies what is still visible into a new table with few files.
 """
 
 from __future__ import annotations
 
 import json
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +63,15 @@ def _read_text(spark: SparkSession, path: str) -> str:
 PART = "_part"
 
 
+def utc_timestamp(at) -> Column:
+    """A time given as text or ``datetime`` without a zone is UTC, whatever zone the session has."""
+    if not isinstance(at, dt.datetime):
+        at = dt.datetime.fromisoformat(str(at))
+    if at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(round(at.timestamp() * 1_000_000)))
+
+
 @dataclass
 class KeyedTable:
     path: str
@@ -83,22 +94,29 @@ class KeyedTable:
             cond = cond | F.col(k).isNull()
         return cond
 
-    def write(self, df: DataFrame, batch, written_at: Column | None = None) -> None:
-        """Write one batch in one job.  ``batch`` is an int id or a Column computing it per row.
-
-        Stored rows and set-aside rows (NULL key columns) land side by side in
-        partitions ``_part=rows`` and ``_part=set_aside`` of the same batch.
-        """
-        spark = df.sparkSession
-        batch_col = batch if isinstance(batch, Column) else F.lit(int(batch))
-        out = df.withColumn(BATCH, batch_col.cast("long"))
+    def _prepared(self, df: DataFrame, batch: Column, written_at: Column | None) -> DataFrame:
+        out = df.withColumn(BATCH, batch.cast("long"))
         out = out.withColumn(WRITTEN_AT, written_at if written_at is not None else F.current_timestamp())
         part = F.when(self._null_key(), "set_aside").otherwise("rows") if self.reject_null_keys else F.lit("rows")
         out = out.withColumn(PART, part)
-        if not path_exists(spark, self.schema_path):
-            _write_text(spark, self.schema_path, out.schema.json())
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART, BATCH).parquet(self.data_path))
+        if not path_exists(df.sparkSession, self.schema_path):
+            _write_text(df.sparkSession, self.schema_path, out.schema.json())
+        return out
+
+    def write(self, df: DataFrame, batch: int, written_at: Column | None = None) -> None:
+        """Write one batch, replacing what an earlier write of it left.
+
+        Stored rows and set-aside rows (NULL key columns) land side by side in
+        partitions ``_part=rows`` and ``_part=set_aside`` of the batch.
+        """
+        number = 0 if self.mode == "replace" else int(batch)
+        out = self._prepared(df, F.lit(number), written_at).drop(BATCH)
+        out.write.mode("overwrite").partitionBy(PART).parquet(f"{self.data_path}/{BATCH}={number}")
+
+    def write_all(self, df: DataFrame, batch: Column, written_at: Column | None = None) -> None:
+        """Write all batches of the table in one job; ``batch`` gives the batch of each row."""
+        out = self._prepared(df, batch, written_at)
+        out.write.mode("overwrite").partitionBy(BATCH, PART).parquet(self.data_path)
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(_read_text(spark, self.schema_path)))
@@ -116,24 +134,41 @@ class KeyedTable:
         """Rows kept out of the table because a key column was NULL."""
         return self._read(spark, "set_aside")
 
-    def current(self, spark: SparkSession, at=None, ttl_seconds: int | None = None) -> DataFrame:
-        """The table as seen at time ``at`` (default: everything written)."""
+    def _resolved(self, spark: SparkSession, at, ttl_seconds: int | None) -> DataFrame:
         rows = self.batches(spark)
-        payload = [c for c in rows.columns if c not in (BATCH, WRITTEN_AT)]
-        if at is not None:
-            rows = rows.where(F.col(WRITTEN_AT) <= F.lit(at).cast("timestamp"))
-        if self.mode == "append":
-            resolved = rows
-        elif self.mode == "replace":
-            latest = rows.agg(F.max(BATCH).alias("_latest"))
-            resolved = rows.join(F.broadcast(latest), F.col(BATCH) == F.col("_latest")).drop("_latest")
-        else:
-            others = [c for c in payload if c not in self.key and c not in self.prefer]
-            order = [BATCH] + list(self.prefer) + others + [WRITTEN_AT]
+        if at is not None or ttl_seconds is not None:
+            now = utc_timestamp(dt.datetime.now(dt.timezone.utc) if at is None else at)
+            rows = rows.where(F.col(WRITTEN_AT) <= now)
+        if self.mode == "upsert":
+            first = [BATCH, *self.prefer]
+            order = first + [c for c in rows.columns if c not in self.key and c not in first]
             best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-            resolved = (rows.groupBy(*[F.col(k) for k in self.key]).agg(best)
-                        .select(*self.key, *[F.col(f"_best.{c}").alias(c) for c in order]))
+            rows = (rows.groupBy(*[F.col(k) for k in self.key]).agg(best)
+                    .select(*[F.col(c) if c in self.key else F.col(f"_best.{c}").alias(c) for c in rows.columns]))
         if ttl_seconds is not None:
-            now = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-            resolved = resolved.where(now < F.col(WRITTEN_AT) + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
-        return resolved.select(*payload, WRITTEN_AT)
+            rows = rows.where(now < F.col(WRITTEN_AT) + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
+        return rows
+
+    def current(self, spark: SparkSession, at=None, ttl_seconds: int | None = None) -> DataFrame:
+        """The table as seen at time ``at``.
+
+        Without ``at`` it holds everything written; with a time-to-live, ``at`` is now by default.
+        """
+        return self._resolved(spark, at, ttl_seconds).drop(BATCH)
+
+    def compacted(self, spark: SparkSession, path: str, at=None, ttl_seconds: int | None = None) -> KeyedTable:
+        """A copy in the new folder ``path`` without replaced and expired rows, to be used from then on.
+
+        The newest batch keeps a folder of its own, because a restarted stream may write it once more;
+        all earlier ones share one.  Set-aside rows come along.  Nothing may write meanwhile, and the old
+        folder stays until its owner deletes it.
+        """
+        table = KeyedTable(path, self.key, self.mode, self.prefer, self.reject_null_keys)
+        newest = self.batches(spark).agg(F.max(BATCH)).first()[0] or 0
+        kept = self._resolved(spark, at, ttl_seconds).withColumn(PART, F.lit("rows")).unionByName(
+            self.set_aside(spark).withColumn(PART, F.lit("set_aside")))
+        _write_text(spark, table.schema_path, _read_text(spark, self.schema_path))
+        merged = F.when(F.col(BATCH) < newest, F.lit(newest - 1)).otherwise(F.col(BATCH))
+        kept.withColumn(BATCH, merged).repartition(BATCH, PART, F.pmod(F.hash(*self.key, WRITTEN_AT), F.lit(16))).write.partitionBy(
+            BATCH, PART).parquet(table.data_path)
+        return table
