@@ -23,11 +23,12 @@ them); with ``kafka_servers`` the same jobs read Kafka.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
 from dexlens.functions import rules
@@ -38,7 +39,9 @@ from dexlens.sources.keyed_tables import KeyedTable, path_exists
 from dexlens.sources.messages import decode_messages, is_json_object, read_topic_stream
 
 TRIGGER_INTERVAL = "30 seconds"  # micro-batch interval of long-running jobs
-WATERMARK_DELAY = "10 minutes"   # how long a day stays open after a later day is seen
+#: How long a day stays open after a later day is seen: 99 of 100 messages arrive within six weeks
+#: of their day (see the ``message_arrival_lag`` report).
+WATERMARK_DELAY = "45 days"
 
 
 @dataclass
@@ -68,11 +71,44 @@ def clean_stream(spark: SparkSession, source: StreamSource, feed: Feed) -> DataF
     return cleaning.clean(decode_messages(message_stream(spark, source, [feed.topic]), feed), feed)
 
 
+class LateRows(StreamingQueryListener):
+    """Sums rows read and rows dropped as late over every progress report of a session's queries."""
+
+    def __init__(self) -> None:
+        self.totals: dict[str, tuple[int, int, int]] = {}  # by run: last batch, rows, dropped rows
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        _, rows, dropped = self.totals.get(str(progress.runId), (-1, 0, 0))
+        late = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        self.totals[str(progress.runId)] = (progress.batchId, rows + progress.numInputRows, dropped + late)
+
+    def of(self, query: StreamingQuery, patience_seconds: float = 10) -> tuple[int, int]:
+        """Rows and dropped rows of a query, once its last report has come in."""
+        end = time.monotonic() + patience_seconds
+        last = query.lastProgress
+        while last and time.monotonic() < end:
+            if self.totals.get(str(query.runId), (-1,))[0] >= last["batchId"]:
+                break
+            time.sleep(0.05)
+        return self.totals.get(str(query.runId), (-1, 0, 0))[1:]
+
+
 @dataclass
 class StreamJob:
     """The running queries of one job and the tables they maintain."""
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
     tables: dict[str, KeyedTable] = field(default_factory=dict)
+    late_rows: LateRows | None = None
 
     def await_all(self) -> None:
         """Wait until every query ends (available-now runs), raising the first failure."""
@@ -83,9 +119,8 @@ class StreamJob:
 
     def await_any(self) -> None:
         """Block a long-running job until any query stops, then stop the others."""
-        spark = next(iter(self.queries.values())).sparkSession
         try:
-            spark.streams.awaitAnyTermination()
+            SparkSession.active().streams.awaitAnyTermination()
         finally:
             self.stop()
 
@@ -138,8 +173,8 @@ def start_users_job(spark: SparkSession, source: StreamSource, out_dir: str,
     """Running activity by department and OS share by day over the user stream."""
     rows = clean_stream(spark, source, USERS)
     plans = {
-        "user_activity_by_department": (users.active_users_by_department(rows), "update", ["department", "date"]),
-        "user_os_usage_stats": (users.os_share_by_day(rows), "update", ["date"]),
+        "active_users_by_department": (users.active_users_by_department(rows), "update", ["department", "date"]),
+        "os_share_by_day": (users.os_share_by_day(rows), "update", ["date"]),
     }
     return _start_all(plans, only, out_dir, source)
 
@@ -150,8 +185,8 @@ def start_devices_job(spark: SparkSession, source: StreamSource, out_dir: str, a
     rows = clean_stream(spark, source, DEVICES)
     day = as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
     plans = {
-        "avg_usage_by_model": (devices.device_load_by_model(rows), "update", ["model", "date"]),
-        "risky_devices": (risk.at_risk_devices(rows, day), "append", None),
+        "device_load_by_model": (devices.device_load_by_model(rows), "update", ["model", "date"]),
+        "at_risk_devices": (risk.at_risk_devices(rows, day), "append", None),
     }
     return _start_all(plans, only, out_dir, source)
 
@@ -162,11 +197,11 @@ def start_applications_job(spark: SparkSession, source: StreamSource, out_dir: s
     rows = clean_stream(spark, source, APPLICATIONS)
     day = as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
     plans = {
-        "sum_crash_rate": (applications.app_crash_total(rows), "update", ["id", "date"]),
-        "app_usage_stats": (applications.app_usage_days(rows), "update", ["name", "record_date"]),
-        "app_crash_stats": (applications.app_crash_mean(rows), "update", ["name", "record_date"]),
-        "heavy_apps": (applications.heaviest_apps(rows), "complete", "replace"),
-        "risky_apps": (risk.at_risk_apps(rows, day), "append", None),
+        "app_crash_total": (applications.app_crash_total(rows), "update", ["id", "date"]),
+        "app_usage_days": (applications.app_usage_days(rows), "update", ["name", "record_date"]),
+        "app_crash_mean": (applications.app_crash_mean(rows), "update", ["name", "record_date"]),
+        "heaviest_apps": (applications.heaviest_apps(rows), "complete", "replace"),
+        "at_risk_apps": (risk.at_risk_apps(rows, day), "append", None),
     }
     return _start_all(plans, only, out_dir, source)
 
@@ -212,13 +247,13 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
                          only: list[str] | None = None, watermark_delay: str = WATERMARK_DELAY) -> StreamJob:
     """Negative-feedback context, daily satisfaction and at-risk users across the four topics.
 
-    * ``sentiment_tech_correlation``: negative answers joined to same-day device
+    * ``negative_feedback_context``: negative answers joined to same-day device
       and application rows as they meet; the known-user check runs in the sink
       against the user rows landed so far (an answer whose user lands later is
       caught by the next batch refresh).
-    * ``sentiment_daily``: satisfaction by department, model, job title and day,
+    * ``daily_satisfaction``: satisfaction by department, model, job title and day,
       one grouping-sets aggregate emitted once per day when the watermark closes it.
-    * ``predire_risky_users``: at-risk user triples for the month before ``as_of``.
+    * ``at_risk_users``: at-risk user triples for the month before ``as_of``.
 
     ``watermark_delay`` bounds how late a row may arrive and still join; the
     ``message_arrival_lag`` report measures what a feed needs.
@@ -228,40 +263,43 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
     d = with_event_time(clean_stream(spark, source, DEVICES), watermark_delay)
     a = with_event_time(clean_stream(spark, source, APPLICATIONS), watermark_delay)
     s = with_event_time(clean_stream(spark, source, SENTIMENTS), watermark_delay)
-    job = StreamJob()
-    users_landed = _table(out_dir, "known_users", [], "append")
-
-    if not only or "known_users" in only or "sentiment_tech_correlation" in only:
-        start_query(job, "known_users", u.select(F.col("id").alias("user_id")), "append",
-                    users_landed, out_dir, source)
+    job = StreamJob(late_rows=LateRows())
+    spark.streams.addListener(job.late_rows)
+    users_landed = _table(out_dir, "known_users", ["user_id"])
+
+    if not only or "known_users" in only or "negative_feedback_context" in only:
+        # A user counts as known whatever its day, so this stream has no event time.
+        known_ids = clean_stream(spark, source, USERS).groupBy(F.col("id").alias("user_id")).agg(
+            F.min("record_date").alias("first_date"))
+        start_query(job, "known_users", known_ids, "update", users_landed, out_dir, source)
         if source.available_now:
             # A catch-up run lands the users it can see before matching answers to them.
             job.queries["known_users"].awaitTermination()
 
-    if not only or "sentiment_tech_correlation" in only:
+    if not only or "negative_feedback_context" in only:
         neg = s.where(F.col("score_sentiment") <= NEGATIVE_SCORE).select("user_id", "event_time")
         dd = d.select("user_id", "event_time", "model", "os", "cpu_usage", "ram_usage")
         aa = a.select("user_id", "event_time", "total_active_days")
         context = (neg.join(dd, ["user_id", "event_time"]).join(aa, ["user_id", "event_time"])
                    .select("user_id", F.to_date("event_time").alias("date"), "model", "os",
                            "total_active_days", "cpu_usage", "ram_usage"))
-        table = _table(out_dir, "sentiment_tech_correlation", [], "append")
+        table = _table(out_dir, "negative_feedback_context", [], "append")
 
         def sink(batch: DataFrame, epoch_id: int) -> None:
             session = batch.sparkSession
             if path_exists(session, users_landed.schema_path):
-                known = users_landed.batches(session).select("user_id")
+                known = users_landed.batches(session).select("user_id").distinct()
             else:
                 known = session.createDataFrame([], "user_id string")
             table.write(batch.join(known, "user_id", "left_semi"), epoch_id)
 
         writer = (context.writeStream.outputMode("append").foreachBatch(sink)
-                  .option("checkpointLocation", f"{out_dir}/checkpoints/sentiment_tech_correlation")
+                  .option("checkpointLocation", f"{out_dir}/checkpoints/negative_feedback_context")
                   .trigger(**source.trigger()))
-        job.queries["sentiment_tech_correlation"] = start_with_partitions(spark, writer, source.state_partitions)
-        job.tables["sentiment_tech_correlation"] = table
+        job.queries["negative_feedback_context"] = start_with_partitions(spark, writer, source.state_partitions)
+        job.tables["negative_feedback_context"] = table
 
-    if not only or "sentiment_daily" in only:
+    if not only or "daily_satisfaction" in only:
         uu = u.select(F.col("id").alias("user_id"), "event_time", "department", "job_title")
         joined = (s.select("user_id", "event_time", "score_sentiment")
                   .join(uu, ["user_id", "event_time"])
@@ -277,10 +315,10 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
                  .when(F.col("gid") == 12, F.col("job_title")))
         out = daily.select(dimension.alias("dimension"), group.alias("group"),
                            F.to_date("event_time").alias("date"), "avg_sentiment_score")
-        start_query(job, "sentiment_daily", out, "append",
-                    _table(out_dir, "sentiment_daily", ["dimension", "group", "date"]), out_dir, source)
+        start_query(job, "daily_satisfaction", out, "append",
+                    _table(out_dir, "daily_satisfaction", ["dimension", "group", "date"]), out_dir, source)
 
-    if not only or "predire_risky_users" in only:
+    if not only or "at_risk_users" in only:
         in_month = previous_month("record_date", day)
         triples = (u.where(in_month).select(F.col("id").alias("user_id"), "event_time", "full_name",
                                             "department", "job_title")
@@ -292,30 +330,20 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
         out = (scored.where(F.col("score_risk") >= rules.MIN_RISK_SCORE)
                .select("user_id", "full_name", "department", "job_title", "score_risk",
                        F.to_date("event_time").alias("date")))
-        start_query(job, "predire_risky_users", out, "append",
-                    _table(out_dir, "predire_risky_users", [], "append"), out_dir, source)
+        start_query(job, "at_risk_users", out, "append",
+                    _table(out_dir, "at_risk_users", [], "append"), out_dir, source)
     return job
 
 
 def dropped_late_rows(job: StreamJob) -> list[tuple[str, int, int]]:
-    """(query, input rows, rows dropped by the watermark) over all progress reports kept."""
-    report = []
-    for name, q in job.queries.items():
-        dropped = 0
-        rows = 0
-        for p in q.recentProgress:
-            rows += int(p.get("numInputRows", 0) or 0)
-            for op in p.get("stateOperators", []) or []:
-                dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        report.append((name, rows, dropped))
-    return report
-
-
+    """(query, input rows, rows dropped by the watermark) over the whole run of a cross-feed job."""
+    return [(name, *job.late_rows.of(query)) for name, query in job.queries.items()]
 
 
 def start_all_jobs(spark: SparkSession, source: StreamSource, out_dir: str, as_of=None) -> StreamJob:
     """The user, device, application and cross-feed jobs together, as one group of queries."""
     group = StreamJob()
+    spark.streams.resetTerminated()  # queries that ended earlier don't count for await_any
     for starter, kwargs in ((start_users_job, {}), (start_devices_job, {"as_of": as_of}),
                             (start_applications_job, {"as_of": as_of}),
                             (start_cross_feed_job, {"as_of": as_of}), (start_decode_errors_job, {})):
@@ -326,7 +354,16 @@ def start_all_jobs(spark: SparkSession, source: StreamSource, out_dir: str, as_o
     return group
 
 
-def preview(df: DataFrame, rows: int = 2) -> StreamingQuery:
-    """Print a few rows of every micro-batch to the console, for debugging a stream."""
-    return (df.writeStream.outputMode("append").format("console")
-            .option("numRows", rows).option("truncate", "false").start())
+def preview(df: DataFrame, out_dir: str, source: StreamSource, rows: int = 2) -> StreamJob:
+    """Keep any ``rows`` rows of every micro-batch, to see what is arriving."""
+    job = StreamJob()
+    table = _table(out_dir, "preview", [], "append")
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        table.write(batch.limit(rows), epoch_id)
+
+    writer = (df.writeStream.outputMode("append").foreachBatch(sink)
+              .option("checkpointLocation", f"{out_dir}/checkpoints/preview").trigger(**source.trigger()))
+    job.queries["preview"] = writer.start()
+    job.tables["preview"] = table
+    return job

@@ -39,49 +39,49 @@ def _run(spark: SparkSession, starter, base_dir: str, name: str, only=None, **kw
 
 def users_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs both user queries; returns the running activity table."""
-    return _run(spark, jobs.start_users_job, base_dir, "user_activity_by_department").select(
+    return _run(spark, jobs.start_users_job, base_dir, "active_users_by_department").select(
         "department", "date", "total_active_users", "avg_active_days")
 
 
 def stream_os_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, jobs.start_users_job, base_dir, "user_os_usage_stats", only=["user_os_usage_stats"]).select(
+    return _run(spark, jobs.start_users_job, base_dir, "os_share_by_day", only=["os_share_by_day"]).select(
         "date", "windows_count", "mac_count", "total_users", "windows_usage_rate", "mac_usage_rate")
 
 
 def devices_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Runs the load and alert queries; returns the running load table."""
-    return _run(spark, jobs.start_devices_job, base_dir, "avg_usage_by_model", as_of=as_of).select(
+    return _run(spark, jobs.start_devices_job, base_dir, "device_load_by_model", as_of=as_of).select(
         "model", "date", "avg_cpu_usage", "avg_ram_usage", "avg_disk_usage")
 
 
 def stream_risky_devices(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return _run(spark, jobs.start_devices_job, base_dir, "risky_devices", only=["risky_devices"],
+    return _run(spark, jobs.start_devices_job, base_dir, "at_risk_devices", only=["at_risk_devices"],
                 as_of=as_of).select("device_id", "hostname", "os", "model", "score_risk", "date")
 
 
 def applications_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Runs all five application queries; returns the crash-total table."""
-    return _run(spark, jobs.start_applications_job, base_dir, "sum_crash_rate", as_of=as_of).select(
+    return _run(spark, jobs.start_applications_job, base_dir, "app_crash_total", as_of=as_of).select(
         "id", "date", "sum_crash_rate")
 
 
 def stream_app_usage_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, jobs.start_applications_job, base_dir, "app_usage_stats", only=["app_usage_stats"]).select(
+    return _run(spark, jobs.start_applications_job, base_dir, "app_usage_days", only=["app_usage_days"]).select(
         "name", "record_date", "total_days_used")
 
 
 def stream_app_crash_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, jobs.start_applications_job, base_dir, "app_crash_stats", only=["app_crash_stats"]).select(
+    return _run(spark, jobs.start_applications_job, base_dir, "app_crash_mean", only=["app_crash_mean"]).select(
         "name", "record_date", "avg_crash_rate")
 
 
 def stream_heaviest_apps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, jobs.start_applications_job, base_dir, "heavy_apps", only=["heavy_apps"]).select(
+    return _run(spark, jobs.start_applications_job, base_dir, "heaviest_apps", only=["heaviest_apps"]).select(
         "name", "record_date", "total_consumption")
 
 
 def stream_risky_apps(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return _run(spark, jobs.start_applications_job, base_dir, "risky_apps", only=["risky_apps"],
+    return _run(spark, jobs.start_applications_job, base_dir, "at_risk_apps", only=["at_risk_apps"],
                 as_of=as_of).select("app_id", "name", "compagny", "description", "platform", "score_risk", "date")
 
 
@@ -100,38 +100,31 @@ def _cross_feed(spark: SparkSession, base_dir: str, only, as_of) -> tuple[jobs.S
 
 
 def stream_negative_feedback_context(spark: SparkSession, base_dir: str) -> DataFrame:
-    job, _ = _cross_feed(spark, base_dir, ["sentiment_tech_correlation"], None)
-    return job.result(spark, "sentiment_tech_correlation")
+    job, _ = _cross_feed(spark, base_dir, ["negative_feedback_context"], None)
+    return job.result(spark, "negative_feedback_context")
 
 
 def stream_at_risk_users(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    job, _ = _cross_feed(spark, base_dir, ["predire_risky_users"], as_of)
-    return job.result(spark, "predire_risky_users")
+    job, _ = _cross_feed(spark, base_dir, ["at_risk_users"], as_of)
+    return job.result(spark, "at_risk_users")
 
 
 def stream_daily_satisfaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    job, _ = _cross_feed(spark, base_dir, ["sentiment_daily"], None)
-    return job.result(spark, "sentiment_daily")
+    job, _ = _cross_feed(spark, base_dir, ["daily_satisfaction"], None)
+    return job.result(spark, "daily_satisfaction")
 
 
 def cross_feed_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Runs all cross-feed queries; returns the rows each result table holds."""
     job, _ = _cross_feed(spark, base_dir, None, as_of)
     out = None
-    for name in ("sentiment_tech_correlation", "sentiment_daily", "predire_risky_users"):
+    for name in ("negative_feedback_context", "daily_satisfaction", "at_risk_users"):
         counted = (job.result(spark, name).agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("result_table"), "row_count"))
         out = counted if out is None else out.unionByName(counted)
     return out
 
 
-def stream_late_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cross-feed query: rows read and rows dropped by the watermark as too late."""
-    job, _ = _cross_feed(spark, base_dir, None, None)
-    report = jobs.dropped_late_rows(job)
-    return spark.createDataFrame(report, "query string, input_rows long, dropped_rows long")
-
-
 # ---------------------------------------------------------------------------
 # Checks in DuckDB SQL: the batch indicators over the decoded messages, which is
 # what each streaming job must hold once every message has been processed.
