@@ -301,16 +301,16 @@ def test_keys_compare_exactly(spark):
     assert out.where(F.col("id") == "APP-01000").count() == 1
 
 
-def test_conform_narrows_to_stored_types(spark):
+def test_large_totals_are_stored_unchanged(spark):
     from dexlens.plans import refresh
-    spec = {s.name: s for s in refresh.RESULTS}["at_risk_devices"]
-    df = spark.createDataFrame([("d1", "h", "Windows", "M", 3, dt.date(2024, 1, 5))],
-                               "device_id string, hostname string, os string, model string, score_risk long, date date")
-    out = refresh.conform(df, spec)
-    assert out.columns == ["device_id", "date", "hostname", "os", "model", "score_risk"]
-    assert dict(out.dtypes)["date"] == "timestamp" and dict(out.dtypes)["score_risk"] == "int"
-    assert out.first().date == dt.datetime(2024, 1, 5)
-    big = spark.createDataFrame([(None, dt.date(2024, 1, 5), 5_000_000_000, 1.5)],
-                                "department string, date date, total_active_users long, avg_active_days double")
-    row = refresh.conform(big, {s.name: s for s in refresh.RESULTS}["active_users_by_department"]).first()
-    assert row.total_active_users is None and row.avg_active_days == 1.5
+    from dexlens.session import new_run_dir
+    table = {s.name: s for s in refresh.RESULTS}["app_usage_days"].table(new_run_dir(spark, "tests"))
+    table.write(spark.createDataFrame([("Mail", dt.date(2024, 1, 5), 5_000_000_000)],
+                                      "name string, record_date date, total_days_used long"), 1)
+    assert table.current(spark).first().total_days_used == 5_000_000_000
+
+
+def test_rows_are_repeated_by_large_counts(spark):
+    from dexlens.functions.repeats import repeated_rows
+    df = spark.createDataFrame([("a", 25_001), ("b", 0), ("c", 1), ("d", 10_000)], "k string, n long")
+    assert dict(repeated_rows(df, "n").groupBy("k").count().collect()) == {"a": 25_001, "c": 1, "d": 10_000}

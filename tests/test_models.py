@@ -1,4 +1,7 @@
-"""The crash-rate forecast against a brute-force fit, and the feedback model on held-out answers."""
+"""The crash-rate forecast and the feedback model, on made-up series and answers with a known pattern."""
+
+import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -7,41 +10,59 @@ from pyspark.sql import functions as F
 from dexlens.operators import models
 from dexlens.plans import jobs
 
+DAY = dt.date(2025, 1, 1)
+
+
+def _apps(spark, series):
+    rows = [(k, DAY + dt.timedelta(days=i), float(v)) for k, values in series.items() for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "id string, record_date date, crash_rate double")
+
+
+def test_forecast_follows_trends_better_than_the_mean(spark):
+    rnd = random.Random(1)
+    full = {"rising": [0.1 + 0.005 * i + rnd.gauss(0, 0.01) for i in range(97)],
+            "falling": [0.7 - 0.006 * i + rnd.gauss(0, 0.01) for i in range(97)],
+            "level": [0.3 + rnd.gauss(0, 0.05) for i in range(97)]}
+    got = {(r.id, r.horizon_days): r for r in models.forecast_app_crash_rate(
+        _apps(spark, {k: v[:90] for k, v in full.items()})).collect()}
+    assert len(got) == 21 and {r.history_days for r in got.values()} == {90}
+    for name, factor in (("rising", 0.2), ("falling", 0.2), ("level", 1.3)):
+        error = sum(abs(got[name, h].forecast_crash_rate - full[name][89 + h]) for h in range(1, 8))
+        assert error < factor * sum(abs(np.mean(full[name][:90]) - full[name][89 + h]) for h in range(1, 8)), name
+
+
+def test_forecast_of_short_and_exact_histories(spark):
+    got = {(r.id, r.horizon_days): r.forecast_crash_rate for r in models.forecast_app_crash_rate(
+        _apps(spark, {"one day": [0.4], "line": [0.1, 0.2, 0.3, 0.4], "same": [0.2] * 5})).collect()}
+    assert got["one day", 7] == pytest.approx(0.4)
+    assert got["line", 1] == pytest.approx(0.5) and got["line", 7] == 1.0
+    assert got["same", 3] == pytest.approx(0.2)
+
+
+def _pattern(spark, n=1500):
+    """Made-up answers that are negative where the user's device is busy and its applications crash."""
+    rnd = random.Random(2)
+    answers, devices, apps = [], [], []
+    for i in range(n):
+        cpu, crash = rnd.uniform(5, 100), rnd.uniform(0, 0.6)
+        negative = cpu + 100 * crash > 95
+        answers += [(f"s{i}", f"u{i}", DAY, 1 if negative else 4)] * (1 + i % 2)
+        devices.append((f"u{i}", DAY, cpu, 50.0, 50.0, True))
+        apps.append((f"u{i}", DAY, crash, 10.0, 10.0))
+    return (spark.createDataFrame(answers, "sentiment_id string, user_id string, record_date date, score_sentiment int"),
+            spark.createDataFrame(devices, "user_id string, record_date date, cpu_usage double, ram_usage double, "
+                                           "disk_usage double, is_encrypted boolean"),
+            spark.createDataFrame(apps, "user_id string, record_date date, crash_rate double, cpu_consumption double, "
+                                        "ram_consumption double"))
+
 
-def test_forecast_matches_least_squares(spark, sf001):
-    apps = jobs.clean_applications(spark, sf001)
-    daily = {}
-    for r in models.daily_crash_means(apps).collect():
-        daily.setdefault(r.id, []).append((r.record_date, r.crash_rate))
-    got = {(r.id, r.horizon_days): r.forecast_crash_rate
-           for r in models.forecast_app_crash_rate(apps).collect()}
-    assert len(got) == 7 * len(daily)
-    for app_id, series in daily.items():
-        last = max(d for d, _ in series)
-        pts = [((d - last).days, v) for d, v in series if (d - last).days > -models.HISTORY_DAYS]
-        xs = np.array([p[0] for p in pts], dtype=float)
-        ys = np.array([p[1] for p in pts])
-        if len(set(xs)) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, ys.mean()
-        for h in range(1, 8):
-            want = min(max(intercept + slope * h, 0.0), 1.0)
-            assert got[(app_id, h)] == pytest.approx(want, abs=1e-9)
-
-
-def test_forecast_holds_out_last_week(spark, sf001):
-    """Fitted on all but the last week, the forecast beats predicting zero crashes on that week."""
-    apps = jobs.clean_applications(spark, sf001)
-    cutoff = apps.agg(F.max("record_date")).first()[0]
-    history = apps.where(F.datediff(F.lit(cutoff), "record_date") >= 7)
-    actual = (models.daily_crash_means(apps).where(F.datediff(F.lit(cutoff), "record_date") < 7)
-              .withColumnRenamed("record_date", "forecast_date"))
-    pairs = (models.forecast_app_crash_rate(history).join(actual, ["id", "forecast_date"])
-             .select((F.abs(F.col("forecast_crash_rate") - F.col("crash_rate"))).alias("err"),
-                     F.abs(F.col("crash_rate")).alias("zero_err")).collect())
-    assert pairs
-    assert sum(p.err for p in pairs) < sum(p.zero_err for p in pairs)
+def test_feedback_model_finds_a_planted_pattern(spark):
+    out = models.predict_negative_feedback(*_pattern(spark)).toPandas()
+    assert out.groupby("sentiment_id").split.nunique().max() == 1  # copies of an answer stay on one side
+    held_out = out[out.split == "test"]
+    for label in (0, 1):
+        own = held_out[held_out.negative == label]
+        assert len(own) > 50 and (own.predicted_negative == label).mean() > 0.85
 
 
 def test_feedback_model_scores_every_answer(spark, sf001):
@@ -51,8 +72,3 @@ def test_feedback_model_scores_every_answer(spark, sf001):
     assert out.count() == answers.count()
     assert out.select("sentiment_id").distinct().count() == answers.select("sentiment_id").distinct().count()
     assert out.where((F.col("negative_probability") < 0) | (F.col("negative_probability") > 1)).count() == 0
-    test = out.where(F.col("split") == "test")
-    n = test.count()
-    correct = test.where(F.col("negative") == F.col("predicted_negative")).count()
-    majority = max(test.where(F.col("negative") == 1).count(), test.where(F.col("negative") == 0).count())
-    assert n > 0 and correct / n >= majority / n - 0.02

@@ -95,7 +95,7 @@ def test_stream_restart_counts_each_message_once(spark, sf0001, scratch):
     msgs.where(F.col("kafka_offset") >= 100).repartition(2).write.mode("append").parquet(landing)
     job = stream_jobs.start_users_job(spark, source, out)
     job.await_all()
-    got = job.result(spark, "user_activity_by_department").select(
+    got = job.result(spark, "active_users_by_department").select(
         "department", "date", "total_active_users", "avg_active_days")
     want = users.active_users_by_department(_decoded_clean(spark, sf0001, USERS))
     assert rows_key(got.collect()) == rows_key(want.collect())
@@ -307,9 +307,9 @@ def test_stream_at_risk_users_equals_batch(spark, scratch):
     landing = f"{scratch}/landing"
     msgs.write.parquet(landing)
     job = stream_jobs.start_cross_feed_job(spark, stream_jobs.StreamSource(path=landing), f"{scratch}/out",
-                                           as_of="2024-04-02", only=["predire_risky_users"])
+                                           as_of="2024-04-02", only=["at_risk_users"])
     job.await_all()
-    got = job.result(spark, "predire_risky_users").select(
+    got = job.result(spark, "at_risk_users").select(
         "user_id", "full_name", "department", "job_title", "score_risk", "date")
     decoded = {f.name: cleaning.clean(messages.decode_messages(spark.read.parquet(landing), f), f)
                for f in (USERS, DEVICES, APPLICATIONS)}
@@ -370,9 +370,9 @@ def test_stream_negative_context_on_made_up_messages(spark, scratch):
     landing = f"{scratch}/landing"
     msgs.write.parquet(landing)
     job = stream_jobs.start_cross_feed_job(spark, stream_jobs.StreamSource(path=landing), f"{scratch}/out",
-                                           only=["sentiment_tech_correlation"])
+                                           only=["negative_feedback_context"])
     job.await_all()
-    got = job.result(spark, "sentiment_tech_correlation")
+    got = job.result(spark, "negative_feedback_context")
     decoded = {f.name: cleaning.clean(messages.decode_messages(spark.read.parquet(landing), f), f)
                for f in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)}
     want = cross_feed.negative_feedback_context(decoded["sentiments"], decoded["users"], decoded["devices"],
@@ -429,12 +429,13 @@ def test_join_state_is_freed_as_days_close(spark, scratch):
                 .withColumn("msg_ts", F.current_timestamp()))
         msgs.coalesce(1).write.mode("append").parquet(landing)
     source = stream_jobs.StreamSource(path=landing, max_files_per_trigger=1, state_partitions=2)
-    job = stream_jobs.start_cross_feed_job(spark, source, f"{scratch}/out", only=["sentiment_daily"])
+    job = stream_jobs.start_cross_feed_job(spark, source, f"{scratch}/out", only=["daily_satisfaction"],
+                                           watermark_delay="10 minutes")
     job.await_all()
     removed = sum(int(op.get("numRowsRemoved", 0) or 0)
-                  for p in job.queries["sentiment_daily"].recentProgress for op in p.get("stateOperators", []))
+                  for p in job.queries["daily_satisfaction"].recentProgress for op in p.get("stateOperators", []))
     assert removed > 0
-    days = {r.date for r in job.result(spark, "sentiment_daily").collect()}
+    days = {r.date for r in job.result(spark, "daily_satisfaction").collect()}
     assert dt.date(2024, 3, 10) in days and dt.date(2024, 3, 13) not in days
 
 
@@ -447,3 +448,156 @@ def test_command_line_job_and_refresh(spark, sf0001, scratch):
     assert main(["stream", "users", "--path", sf0001, "--pattern", "feed_messages.parquet",
                  "--out", f"{scratch}/streams", "--catch-up"]) == 0
     assert spark.range(1).count() == 1  # the caller's session is still alive
+
+
+def test_rewritten_batch_leaves_nothing_stale(spark, scratch):
+    table = KeyedTable(scratch, ["k"], reject_null_keys=True)
+    table.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 9)], "k string, v int"), 1)
+    table.write(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    assert rows_key(table.current(spark).select("k", "v").collect()) == rows_key([("a", 3)])
+    assert table.set_aside(spark).count() == 0
+    table.write(spark.createDataFrame([], "k string, v int"), 1)
+    assert table.current(spark).count() == 0
+    last = KeyedTable(f"{scratch}-last", [], "replace")
+    last.write(spark.createDataFrame([("a", 1)], "k string, v int"), 1)
+    last.write(spark.createDataFrame([], "k string, v int"), 2)
+    assert last.current(spark).count() == 0
+
+
+def test_compacted_table_shows_the_same_rows(spark, scratch):
+    table = KeyedTable(f"{scratch}/old", ["k"], reject_null_keys=True)
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(12):
+        rows = spark.createDataFrame([(f"k{i % 5}", i), (f"only{i}", i), (None, i)], "k string, v int")
+        table.write(rows, i, written_at=F.lit(start + dt.timedelta(days=i)))
+    new = table.compacted(spark, f"{scratch}/new")
+    before = rows_key(table.current(spark).collect())
+    assert rows_key(new.current(spark).collect()) == before and new.set_aside(spark).count() == 12
+    assert new.batches(spark).count() == 17 < table.batches(spark).count()
+    assert len(new.batches(spark).inputFiles()) < len(table.batches(spark).inputFiles())
+    new.write(rows, 11, written_at=F.lit(start + dt.timedelta(days=11)))  # the last batch is replayed
+    assert rows_key(new.current(spark).collect()) == before
+    at = "2025-01-12 00:00:00"
+    fresh = table.compacted(spark, f"{scratch}/fresh", at=at, ttl_seconds=3 * 86_400)
+    assert {r.v for r in fresh.current(spark).collect()} == {9, 10, 11}
+
+
+def test_expiry_is_in_utc_and_hides_later_batches(spark, scratch):
+    table = KeyedTable(scratch, ["k"])
+    table.write(spark.createDataFrame([("a", 1)], "k string, v int"), 1,
+                written_at=F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)))
+    table.write(spark.createDataFrame([("b", 1)], "k string, v int"), 2,
+                written_at=F.lit(dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert table.current(spark, at="2024-12-31 23:59:59", ttl_seconds=60).count() == 0
+        assert table.current(spark, at="2025-01-01 00:00:00", ttl_seconds=60).count() == 1
+        assert table.current(spark, ttl_seconds=10**9).select("k").collect() == [("a",)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_two_months_in_one_folder_count_like_fresh_runs(spark, sf0001, scratch):
+    apart = [rows_key(refresh.monthly_refresh(spark, sf0001, as_of=day, out_dir=f"{scratch}/{day}").collect())
+             for day in ("2025-03-10", "2025-04-10")]
+    together = [rows_key(refresh.monthly_refresh(spark, sf0001, as_of=day, out_dir=f"{scratch}/both").collect())
+                for day in ("2025-03-10", "2025-04-10")]
+    assert together == apart
+    runs_kept = spark.read.parquet(f"{scratch}/both/runs/202504")
+    assert runs_kept.where("set_aside_rows > 0").count() > 0
+
+
+def test_exports_with_odd_months_are_batches_too(spark):
+    # Made-up exports: only a year or month that is no integer belongs to no batch.
+    raw = spark.createDataFrame([("2025", m) for m in ("1", " 12 ", "13", "0", "x", None)], "year string, month string")
+    got = refresh.export_batches(raw).orderBy("_batch").collect()
+    assert [r.month for r in got] == ["0", "1", " 12 ", "13"]
+    assert [r._batch_written_at is None for r in got] == [True, False, False, True]
+
+
+def test_numbers_keep_their_digits_and_only_whole_objects_count(spark):
+    # Made-up messages.
+    good = {'{"user_id": 55.50}': "55.50", '{"user_id":1e2,"comment":"1, 2"}': "1e2", '{"user_id":0.00001}': "0.00001",
+            '{"user_id":12345678.9}': "12345678.9", '{"user_id":true}': "true", '{"user_id":"7"}': "7",
+            '{"user_id":"' + "1," * 20_000 + '"}': "1," * 20_000}
+    bad = ['{"user_id":"a"} junk', '{"user_id":"a"}{"user_id":"b"}', "{'user_id':'a'}", '{"user_id":1-2}', '{"user_id":01}',
+           '{"user_id":"a"},"b":2', '[{"user_id":"a"}]', "null", "5", ""]
+    df = spark.createDataFrame([(v,) for v in [*good, *bad]], "value string")
+    got = df.select("value", messages.is_json_object(F.col("value")).alias("whole")).collect()
+    assert {r.value for r in got if r.whole} == set(good)
+    decoded = messages.decode_values(df.where(F.col("value").isin(list(good))), SENTIMENTS)
+    assert sorted(r.user_id for r in decoded.collect()) == sorted(good.values())
+
+
+def test_csv_with_crlf_lines_keeps_breaks_in_text(spark, tmp_path):
+    # A made-up export with CRLF line ends and a CRLF inside a comment.
+    cols = SENTIMENTS.export_columns
+    row = ["S1", "u1", *[""] * (len(cols) - 3), "1"]
+    row[cols.index("comment")] = '"a\r\nb, ""c"""'
+    (tmp_path / "a.csv").write_bytes("\r\n".join([",".join(cols), ",".join(row), ""]).encode())
+    got = read_feed_csv(spark, str(tmp_path), SENTIMENTS).collect()
+    assert len(got) == 1 and got[0].comment == 'a\r\nb, "c"' and got[0][cols[-1]] == "1" and got[0].question is None
+
+
+def test_long_chain_of_users_is_one_group(spark):
+    n = 3000
+    names = [f"u{n - i:05d}" for i in range(n)]
+    links = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
+    got = graph.components(links, max_rounds=20).collect()
+    assert len(got) == n - 1 and {r.root for r in got} == {"u00001"}
+
+
+def test_published_messages_are_read_back(spark, sf0001, scratch):
+    sent = jobs.feed_export_messages(spark, sf0001)
+    messages.publish_messages(sent, path=f"{scratch}/bus")
+    assert rows_key(messages.read_published(spark, f"{scratch}/bus").collect()) == rows_key(sent.collect())
+
+
+def _by_arrival(spark, base, path, files):
+    days = spark.read.parquet(f"{base}/feed_messages.parquet").withColumn("_day", F.to_date("msg_ts"))
+    order = [r[0] for r in days.select("_day").distinct().orderBy("_day").collect()]
+    for i in range(files):
+        own = order[i * len(order) // files: (i + 1) * len(order) // files]
+        days.where(F.col("_day").isin(own)).drop("_day").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_preview_keeps_two_rows_of_each_batch(spark, sf0001, scratch):
+    _by_arrival(spark, sf0001, f"{scratch}/landing", 3)
+    source = stream_jobs.StreamSource(path=f"{scratch}/landing", max_files_per_trigger=1)
+    rows = stream_jobs.clean_stream(spark, source, USERS)
+    job = stream_jobs.preview(rows, scratch, source)
+    job.await_all()
+    shown = job.tables["preview"].batches(spark)
+    assert {r["count"] for r in shown.groupBy("_batch").count().collect()} == {2}
+    assert shown.select("_batch").distinct().count() == 3
+
+
+def test_every_late_row_is_counted(spark, scratch):
+    """Made-up users, devices and answers, one file per day; then messages that are far too late."""
+    from dexlens.feeds import DEVICES
+    landing = f"{scratch}/landing"
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(4)] + [dt.date(2023, 1, 1)]
+    for i, day in enumerate(days):
+        u = spark.createDataFrame([(f"u{i}", f"x{i}", "2022-01-01 08:00:00", f"{day} 18:00:00", str(day))],
+                                  "id string, user_uid string, first_seen string, last_seen string, record_date string")
+        d = spark.createDataFrame([(f"d{i}", f"u{i}", "M1", str(day))],
+                                  "device_id string, user_id string, model string, record_date string")
+        s = spark.createDataFrame([(f"s{i}", f"u{i}", "4", str(day))],
+                                  "sentiment_id string, user_id string, score_sentiment string, record_date string")
+        (messages.to_messages(u, USERS).union(messages.to_messages(d, DEVICES)).union(messages.to_messages(s, SENTIMENTS))
+         .withColumn("kafka_partition", F.lit(0))
+         .withColumn("kafka_offset", F.lit(i).cast("long")).withColumn("msg_ts", F.current_timestamp()).coalesce(1).write.mode("append").parquet(landing))
+    source = stream_jobs.StreamSource(path=landing, max_files_per_trigger=1, state_partitions=1)
+    job = stream_jobs.start_cross_feed_job(spark, source, scratch, only=["daily_satisfaction"], watermark_delay="1 day")
+    job.await_all()
+    (name, rows, dropped), = stream_jobs.dropped_late_rows(job)
+    assert name == "daily_satisfaction" and rows >= 15 and dropped == 3
+
+
+def test_all_jobs_run_as_one_group_until_one_stops(spark, sf0001, scratch):
+    source = runs.offline_source(sf0001, spark)
+    group = stream_jobs.start_all_jobs(spark, source, scratch, as_of="2025-04-10")
+    assert len(group.queries) == 14
+    group.await_any()
+    assert not any(q.isActive for q in group.queries.values())
