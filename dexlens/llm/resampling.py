@@ -24,6 +24,9 @@ BUCKETS = 1 << 18
 #: Expected occurrences that a bucket's evidence is weighed against; rare words then say little.
 PRIOR = 5.0
 SEED = 1
+#: The target model is fitted on a sample of about so many good documents where more are labelled. Their
+#: ids go to all executors, so texts needn't be shuffled. The corpus model counts all documents.
+TARGET_DOCUMENTS = 500_000
 
 
 def hashed_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +138,10 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
         "target", (F.col("quality") == 1) & F.col("calm"))
     if share is None:
         share = good.agg(F.avg("quality")).first()[0]
-    marked = docs.select("doc_id", "text").join(good.where("target").select("doc_id", "target"), "doc_id", "left").withColumn(
+    sampled = TARGET_DOCUMENTS / max(1, good.where("target").count())
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < min(1.0, sampled) * 1_000_000
+    target = F.broadcast(good.where("target").where(drawn).select("doc_id", "target"))
+    marked = docs.select("doc_id", "text").join(target, "doc_id", "left").withColumn(
         "target", F.coalesce("target", F.lit(False)))
     weighted = with_weights(docs, np.stack([log_ratios(half) for half in _count(marked)]))
     return gumbel_top(weighted, round(docs.count() * (1.0 if share is None else share)), folder, seed)
