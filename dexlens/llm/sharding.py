@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from dexlens import session
 
 SHARDS = 8
-ROUNDS = 8
+ROUNDS = 12
+#: A shard with less room than this share of its capacity takes no more movers.
+FULL = 0.02
+#: Where nearly all documents are linked, shards may be so much too full until the end, so that any can move.
+SLACK = 0.1
 BUCKETS = 4096
 NUMBERED_ROWS = 100_000
 
@@ -52,22 +56,28 @@ def propagate(links: DataFrame, n_documents: int, folder: str, shards: int = SHA
     """A shard for each linked document; ``links`` has (id, hub), each pair once.
 
     A shard takes about ``n_documents / shards`` linked documents at most. Where a hub is larger, it
-    fills several shards.
+    fills several shards. Rounds in which documents may move to a higher shard alternate with rounds for
+    the other direction, so neighbours never just change places.
     """
-    capacity = n_documents // shards
+    still = 0
     places = _written(links.select("id").distinct().withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")),
                       f"{folder}/round-0")
+    unlinked = 1 - places.count() / max(1, n_documents)
+    capacity = int(n_documents / shards * (1 + max(0.0, SLACK - unlinked)))
     for number in range(1, rounds + 1):
         filled = {r["shard"]: r["count"] for r in places.groupBy("shard").count().collect()}  # a row for each shard
         room = {s: max(0, capacity - filled.get(s, 0)) for s in range(shards)}
-        is_open = F.col("to").isin([s for s in range(shards) if room[s]])
+        upwards = F.lit(number % 2 == 1) == (F.col("to") > F.col("shard"))
+        is_open = F.col("to").isin([s for s in range(shards) if room[s] > FULL * capacity]) & upwards
+        stays = F.col("to") == F.col("shard")
 
         members = links.join(places, "id")
         hubs = members.groupBy("hub", F.col("shard").alias("to")).agg(F.count("*").alias("n"))
-        votes = members.join(hubs, "hub").where(is_open | (F.col("to") == F.col("shard"))).groupBy("id", "shard", "to").agg(
-            F.sum("n").alias("n"), F.min("hub").alias("hub"))
-        # Where shards tie, all documents of a hub prefer the same one.
-        best = votes.groupBy("id", "shard").agg(F.max(F.struct("n", F.xxhash64("hub", "to").alias("tie"), "to", "hub")).alias("best"))
+        votes = members.join(hubs, "hub").where(is_open | stays).groupBy("id", "shard", "to").agg(
+            F.sum(F.col("n") - stays.cast("int")).alias("n"), F.min("hub").alias("hub"))  # a document is no neighbour of itself
+        # Where other shards tie, all documents of a hub prefer the same one.
+        best = votes.groupBy("id", "shard").agg(F.max(F.struct(
+            "n", stays.alias("stays"), F.xxhash64("hub", "to").alias("tie"), "to", "hub")).alias("best"))
         wishes = _written(best.select("id", "shard", "best.to", F.pmod("best.hub", F.lit(BUCKETS)).alias("bucket")),
                           f"{folder}/wishes-{number}")
         moving = wishes.where("to != shard")
@@ -83,7 +93,8 @@ def propagate(links: DataFrame, n_documents: int, folder: str, shards: int = SHA
             "id", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"),
             F.coalesce(moves, F.lit(False)).alias("moved")), f"{folder}/round-{number}")
         places = placed.select("id", "shard")
-        if placed.where("moved").isEmpty():
+        still = still + 1 if placed.where("moved").isEmpty() else 0
+        if still == 2:
             break
     return places
 
