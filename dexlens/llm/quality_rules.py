@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-Each rule rejects a document whose share of something (symbols, capitals, repeated lines, ...) is too
-high. How high is decided from labels, for each language: an exact binomial test shows for which
-cutoffs the rule rejects at most a small share of good documents, and among those the cutoff that
-separates best is taken. Where labels can't prove any cutoff, the rule rejects nothing.
+Each rule rejects a document whose share of something (symbols, capitals, repeated lines, words that
+mark toxic texts, ...) is too high. How high is decided from labels, for each language: an exact
+binomial test shows for which cutoffs the rule rejects at most a small share of good documents, and
+among those the cutoff that separates best is taken. Where labels can't prove any cutoff, the rule
+rejects nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens import session
-from dexlens.llm.words import Words, batches, covered
+from dexlens.llm.words import ALPHANUMERIC, Words, batches, covered
 
 WINDOW = 5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks",
+          "n_toxic_words"]
 FACTS = "_facts"
 #: What each rule measures; a document is the worse the higher the share.
 RULES = {
@@ -31,17 +33,69 @@ RULES = {
     "marks": ("n_marks", "n_words"),
     "repeated lines": ("n_dup_lines", "n_lines"),
     "repeated words": ("n_repeat_words", "n_words"),
+    "toxic words": ("n_toxic_words", "n_words"),
 }
 STEPS = 200
 FALSE_REJECTIONS = 0.05
 ERROR = 0.05
+#: Toxic words are learned from a sample of about so many labelled documents where more are labelled.
+WORD_DOCUMENTS = 200_000
+#: Of 64 groups that unlike toxic documents are dealt into, a toxic word must occur in so many.
+SPREAD = 8
 
 
 def _per_text(marks: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(marks, dtype=np.int64))[ends_at + 1], prepend=0)
 
 
-def count_facts(texts: list[str | None]) -> dict[str, np.ndarray]:
+def _half(doc_id: Column) -> Column:
+    """Deals labelled documents into those that teach toxic words (0) and those that test them (1)."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("half")), F.lit(2))
+
+
+def _count_words(texts: list[str | None], toxic: np.ndarray) -> pd.DataFrame:
+    """For each word: the groups of toxic texts it is in, and the numbers of toxic and other texts."""
+    words = Words(texts, ALPHANUMERIC, lower=True)
+    at, runs = words.windows(WINDOW)
+    smallest = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(smallest, words.documents[at], runs)  # near copies mostly share it, and so their group
+    group = np.uint64(1) << (smallest % np.uint64(64))
+    found = pd.DataFrame({"word": words.hashes.astype(np.int64), "text": words.documents}).drop_duplicates()
+    own, bad = found["text"].to_numpy(), toxic[found["text"]]
+    return pd.DataFrame({"word": found["word"], "groups": np.where(bad, group[own], np.uint64(0)).astype(np.int64),
+                         "toxic": bad.astype(np.int64), "other": (~bad).astype(np.int64)})
+
+
+def learn_toxic_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Sorted hashes of words that labelled documents hold almost only if they are toxic.
+
+    Copies of one toxic text don't make its other words toxic: a word must occur in unlike texts.
+    """
+    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sampled = min(1.0, WORD_DOCUMENTS / max(1, marks.count())) * 1_000_000
+    chosen = marks.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < sampled) & (_half(F.col("doc_id")) == 0))
+
+    def count(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_in:
+            texts, toxic = batch.column("text").to_pylist(), batch.column("toxic").to_numpy() == 1
+            for part in batches(texts):
+                words = _count_words(texts[part], toxic[part]).sort_values("word", ignore_index=True)
+                first = np.flatnonzero(words["word"].diff().ne(0))
+                if len(first):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(words["word"].to_numpy()[first]), pa.array(np.bitwise_or.reduceat(words["groups"].to_numpy(), first)),
+                         *(pa.array(np.add.reduceat(words[c].to_numpy(), first)) for c in ("toxic", "other"))],
+                        ["word", "groups", "toxic", "other"])
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(
+        count, "word long, groups long, toxic long, other long")
+    found = rows.groupBy("word").agg(F.bit_or("groups").alias("groups"), F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # The sample bounds the words that come back.
+    words = found.where((F.bit_count("groups") >= SPREAD) & (F.col("other") * 20 <= F.col("toxic"))).select("word").toArrow()
+    return np.sort(words.column("word").to_numpy().astype(np.uint64))
+
+
+def count_facts(texts: list[str | None], toxic_words: np.ndarray) -> dict[str, np.ndarray]:
     """The counts in ``COUNTS`` for each text."""
     words = Words(texts)
     n = len(texts)
@@ -59,6 +113,7 @@ def count_facts(texts: list[str | None]) -> dict[str, np.ndarray]:
     line_starts, breaks = line_starts[filled], breaks[filled]
     of_text = np.searchsorted(ends_at, line_starts)
     lines = pd.DataFrame({"text": of_text, "line": words.bytes.of(line_starts, breaks)})
+    plain = Words(texts, ALPHANUMERIC, lower=True)
     return {
         "n_words": np.diff(words.first),
         "word_chars": _per_text(inside & ((data & 0xC0) != 0x80), ends_at),
@@ -68,15 +123,17 @@ def count_facts(texts: list[str | None]) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(of_text, minlength=n),
         "n_capitals": _per_text((data >= 65) & (data <= 90), ends_at),
         "n_marks": _per_text((data == 0x21) | (data == 0x3F), ends_at),
+        "n_toxic_words": np.bincount(plain.documents, np.isin(plain.hashes, toxic_words), n),
     }
 
 
-def with_facts(docs: DataFrame) -> DataFrame:
+def with_facts(docs: DataFrame, toxic_words: np.ndarray | None = None) -> DataFrame:
     """All rows and columns, with the counts of each text in the struct column ``_facts``.
 
     A column of that name is replaced. Nothing is shuffled, and whole texts are read.
     """
     docs = docs.drop(FACTS)
+    listed = np.empty(0, np.uint64) if toxic_words is None else toxic_words
     kind = "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">"
     schema = docs.withColumn(FACTS, F.lit(None).cast(kind)).schema
 
@@ -84,7 +141,7 @@ def with_facts(docs: DataFrame) -> DataFrame:
         for batch in batches_in:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             for part in batches(texts):
-                facts = count_facts(texts[part])
+                facts = count_facts(texts[part], listed)
                 column = pa.StructArray.from_arrays([pa.array(facts[c].astype(np.int64)) for c in COUNTS], COUNTS)
                 own = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([*own.columns, column], [*own.schema.names, FACTS])
@@ -133,16 +190,17 @@ def learn_cutoffs(facts: DataFrame, labels: DataFrame, false_rejections: float =
     """Cutoffs by (rule, language), from all labelled documents.
 
     With probability 1 - ``error``, the rules together reject at most ``false_rejections`` of the good
-    documents of every language. Documents that the base rule rejects don't take part. Several labels
-    of one document count as the worst of them; NULL ids and labels are left out.
+    documents of every language; good ones are neither of low quality nor toxic. Documents that the base
+    rule rejects don't take part, nor those that taught toxic words where these are tested. Several
+    labels of one document count as the worst of them; NULL ids and labels are left out.
     """
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
+        F.when(F.coalesce(F.max("toxic"), F.lit(0)) == 0, F.min("quality")).otherwise(0).alias("quality"))
     rows = facts.where(~base_failed()).select("doc_id", "lang", *(_step(r).alias(r) for r in RULES)).join(marks, "doc_id")
-    steps = rows.select("lang", "quality", F.explode(F.array(*(
+    steps = rows.select(_half(F.col("doc_id")).alias("half"), "lang", "quality", F.explode(F.array(*(
         F.struct(F.lit(r).alias("rule"), F.col(f"`{r}`").alias("step")) for r in RULES))).alias("of"))
     # At most languages x rules x steps x 2 rows come back.
-    counted = steps.groupBy("lang", "quality", "of.rule", "of.step").count().toPandas()
+    counted = steps.where("half = 1 or of.rule != 'toxic words'").groupBy("lang", "quality", "of.rule", "of.step").count().toPandas()
     languages = {None if pd.isna(x) else x for x in counted["lang"]}
     cutoffs = {}
     for language in languages:
@@ -169,16 +227,18 @@ def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     NULL and empty texts have no words and go. Repeated rows are judged alike.
     """
-    cutoffs = learn_cutoffs(with_facts(docs.select("doc_id", "lang", "text")).drop("text"), labels)
-    return with_facts(docs).where(passes(cutoffs)).drop(FACTS)
+    toxic_words = learn_toxic_words(docs, labels)
+    cutoffs = learn_cutoffs(with_facts(docs.select("doc_id", "lang", "text"), toxic_words).drop("text"), labels)
+    return with_facts(docs, toxic_words).where(passes(cutoffs)).drop(FACTS)
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The facts and the verdict for every document."""
     folder = session.new_run_dir(spark, "quality-rules")
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "lang", "text")
-    with_facts(docs).drop("text").write.parquet(folder)
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    with_facts(docs, learn_toxic_words(docs, labels)).drop("text").write.parquet(folder)
     facts = spark.read.parquet(folder)
-    cutoffs = learn_cutoffs(facts, spark.read.parquet(f"{base_dir}/labels.parquet"))
+    cutoffs = learn_cutoffs(facts, labels)
     return facts.select("doc_id", *(f"{FACTS}.{c}" for c in COUNTS[:5]), base_failed().alias("base_failed"),
                         passes(cutoffs).alias("kept"), "lang")
