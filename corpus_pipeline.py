@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from dexlens import session
 from dexlens.llm import decontamination, packing, quality_rules, repeated_text, similar_texts, token_ids
 
+#: Passages of fifty words are mostly longer than this.
+REPEATED_BYTES = 240
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -25,7 +28,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the long strings that occur more than once."""
-    left = repeated_text.without_repeated_text(docs)
+    left = repeated_text.without_repeated_text(docs, REPEATED_BYTES)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 

@@ -30,9 +30,6 @@ from dexlens.llm.hashing import SliceHasher
 from dexlens.llm.words import batches, covered
 
 LENGTH = 400
-INDEX_GRAM = 100
-#: Bytes that choose the places in each round; in the last one, every string stands for itself.
-ROUNDS = (200, 380, 400)
 BATCHES = 4
 BATCH_CHARS = 2_000_000
 BROADCAST_ROWS = 2_000_000
@@ -83,6 +80,11 @@ def segments(texts: list[bytes], length: int, gram: int, wanted: list[tuple[np.n
     return text, first - text_starts[text], last - first, grams[chosen[first]], hasher.of(first, last - 1 + length)
 
 
+def _grams(length: int) -> tuple[int, int, int, int]:
+    """Bytes that choose the places: in the index, and in each round. In the last, strings stand for themselves."""
+    return length // 4, length // 2, length - length // 20, length
+
+
 def _key() -> Column:
     return F.xxhash64("text")
 
@@ -140,7 +142,7 @@ def text_suffixes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches_in:
             texts, keys = batch.column("text").to_pylist(), batch.column("key").to_numpy()
             for part in batches(texts, BATCH_CHARS):
-                text, _, _, gram, _ = segments([t.encode() for t in texts[part]], length, INDEX_GRAM)
+                text, _, _, gram, _ = segments([t.encode() for t in texts[part]], length, _grams(length)[0])
                 entries = pd.DataFrame({"gram": gram.astype(np.int64), "text": keys[part][text]})
                 yield pa.RecordBatch.from_pandas(entries.value_counts().rename("n").reset_index(), preserve_index=False)
 
@@ -184,7 +186,7 @@ def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH) -> Data
     """
     spark = texts.sparkSession
     pool, found = texts, []
-    for number, gram in enumerate(ROUNDS):
+    for number, gram in enumerate(_grams(length)[1:]):
         path = f"{folder}/round-{number}"
         _round(pool, length, gram).write.parquet(f"{path}-segments")
         rows = spark.read.schema(SEGMENTS_SCHEMA).parquet(f"{path}-segments")
