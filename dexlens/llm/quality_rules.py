@@ -42,6 +42,8 @@ ERROR = 0.05
 WORD_DOCUMENTS = 200_000
 #: Of 64 groups that unlike toxic documents are dealt into, a toxic word must occur in so many.
 SPREAD = 8
+#: Texts are counted in runs of about so many characters, which bounds a worker's memory.
+BATCH_CHARS = 1_000_000
 
 
 def _per_text(marks: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
@@ -78,7 +80,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     def count(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             texts, toxic = batch.column("text").to_pylist(), batch.column("toxic").to_numpy() == 1
-            for part in batches(texts):
+            for part in batches(texts, BATCH_CHARS):
                 words = _count_words(texts[part], toxic[part]).sort_values("word", ignore_index=True)
                 first = np.flatnonzero(words["word"].diff().ne(0))
                 if len(first):
@@ -140,7 +142,7 @@ def with_facts(docs: DataFrame, toxic_words: np.ndarray | None = None) -> DataFr
     def count(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            for part in batches(texts):
+            for part in batches(texts, BATCH_CHARS):
                 facts = count_facts(texts[part], listed)
                 column = pa.StructArray.from_arrays([pa.array(facts[c].astype(np.int64)) for c in COUNTS], COUNTS)
                 own = batch.slice(part.start, part.stop - part.start)
