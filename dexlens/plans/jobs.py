@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
-from dexlens.operators import (applications, cleaning, cross_feed, devices, graph, models, quality, risk,
-                               surveys, users)
+from dexlens.operators import (applications, cleaning, cross_feed, devices, experience, graph, models, quality,
+                               risk, surveys, users)
 from dexlens.session import new_run_dir
 from dexlens.sources import messages as message_sources
 from dexlens.sources.tables import read_export
@@ -229,6 +229,26 @@ def user_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                                        _a(spark, base_dir))
 
 
+def experience_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experience.experience_scorecard(_u(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir), _s(spark, base_dir))
+
+
+def negative_comment_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experience.negative_comment_terms(_s(spark, base_dir))
+
+
+def negative_feedback_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experience.negative_feedback_drivers(_s(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir))
+
+
+def risk_score_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experience.risk_score_backtest(_u(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir), _s(spark, base_dir))
+
+
+def usage_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experience.usage_anomalies(_d(spark, base_dir), _a(spark, base_dir))
+
+
 # -- risk lists ------------------------------------------------------------------
 #
 # Risk jobs fix ``as_of`` once on the driver and pre-filter the raw exports with a

@@ -4,7 +4,7 @@ import functools
 
 import pytest
 
-from dexlens.operators import applications, cleaning, cross_feed, devices, quality, risk, surveys, users
+from dexlens.operators import applications, cleaning, cross_feed, devices, experience, quality, risk, surveys, users
 from dexlens.plans import jobs, refresh
 from dexlens.sources import messages
 from tests.conftest import sf_dir
@@ -51,6 +51,11 @@ CASES = {
     "satisfaction_all_groups": (jobs.satisfaction_all_groups, cross_feed.SATISFACTION_ALL_GROUPS_SQL),
     "negative_share_by_model": (jobs.negative_share_by_model, cross_feed.NEGATIVE_SHARE_BY_MODEL_SQL),
     "user_day_profile": (jobs.user_day_profile, cross_feed.USER_DAY_PROFILE_SQL),
+    "experience_scorecard": (jobs.experience_scorecard, experience.EXPERIENCE_SCORECARD_SQL),
+    "negative_comment_terms": (jobs.negative_comment_terms, experience.NEGATIVE_COMMENT_TERMS_SQL),
+    "negative_feedback_drivers": (jobs.negative_feedback_drivers, experience.NEGATIVE_FEEDBACK_DRIVERS_SQL),
+    "risk_score_backtest": (jobs.risk_score_backtest, experience.RISK_SCORE_BACKTEST_SQL),
+    "usage_anomalies": (jobs.usage_anomalies, experience.USAGE_ANOMALIES_SQL),
     "at_risk_users": (functools.partial(jobs.at_risk_users, as_of=AS_OF), risk.at_risk_users_sql(AS_OF)),
     "at_risk_users_feb": (functools.partial(jobs.at_risk_users, as_of="2025-03-01"),
                           risk.at_risk_users_sql("2025-03-01")),
