@@ -130,14 +130,14 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
     """The drawn documents with their log weights.
 
     The target are documents labelled as good and not toxic. ``share`` of all rows is drawn, by default
-    the share of good ones among labelled documents. Without labels, all rows are drawn.
+    the target's share of the labelled documents. Without labels, all rows are drawn.
     """
     folder = session.new_run_dir(docs.sparkSession, "resampling")
     good = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), (F.coalesce(F.max("toxic"), F.lit(0)) == 0).alias("calm")).withColumn(
         "target", (F.col("quality") == 1) & F.col("calm"))
     if share is None:
-        share = good.agg(F.avg("quality")).first()[0]
+        share = good.agg(F.avg(F.col("target").cast("int"))).first()[0]
     sampled = TARGET_DOCUMENTS / max(1, good.where("target").count())
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < min(1.0, sampled) * 1_000_000
     target = F.broadcast(good.where("target").where(drawn).select("doc_id", "target"))

@@ -96,6 +96,13 @@ def test_resampling_draws_what_looks_like_the_target(spark):
     assert every.count() == 3002
 
 
+def test_toxic_documents_do_not_raise_the_share_drawn(spark):
+    rows, labels = _labelled(400)
+    labels = [(i, 1, int(i % 5 == 0)) for i, _, _ in labels]
+    drawn = resampling.resample(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert drawn.count() == round(400 * sum(not t for _, _, t in labels) / len(labels))
+
+
 def test_gumbel_draw_follows_the_weights(spark):
     rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, np.log(3.0)).otherwise(0.0).alias("log_weight"))
     drawn = resampling.gumbel_top(rows, 2000, new_run_dir(spark, "tests"))
