@@ -1,8 +1,8 @@
 """Allows or blocks pages by their URL: by listed rules first, else by rules learned from labels.
 
 Learned rules are combinations of URL tokens that mostly occur in URLs of bad pages. Spark's FP-growth
-finds the frequent combinations; those with enough support and confidence are kept. An inverted index
-over the rules' rarest tokens finds the rules that fit a URL.
+finds the combinations that enough bad pages share; those that few good pages have are kept. An inverted
+index over the rules' rarest tokens finds the rules that fit a URL.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dexlens import session
+
 LISTED = [
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -18,10 +20,8 @@ LISTED = [
     ("block", "net/es/"),
     ("block", "net/fr/"),
 ]
-MIN_SUPPORT = 0.002
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.6
-BAD = "=bad"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,27 +50,43 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(every, lambda x: ~x.rlike(r"^\w+:[0-9]*$"))
 
 
-def learn_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` with every rule whose tokens it has, as ``rule``; both have ``tokens``."""
+    index = rules.withColumnRenamed("tokens", "rule").withColumn("token", F.explode("rule"))
+    # A rule is found by its token that the fewest rules use, and then compared as a whole.
+    uses = index.groupBy("token").agg(F.count("*").alias("uses"))
+    index = index.join(uses, "token").groupBy(*(c for c in index.columns if c != "token")).agg(
+        F.min_by("token", F.struct("uses", "token")).alias("token"))
+    found = urls.withColumn("token", F.explode("tokens")).join(index, "token").drop("token")
+    return found.where(F.size(F.array_except("rule", "tokens")) == 0)
+
+
+def learn_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations (tokens, confidence) that tell bad URLs, from rows of (tokens, bad).
 
-    A combination must occur in ``MIN_PAGES`` bad pages at least, so few labels give no rules.
+    A combination must occur in ``min_pages`` bad pages, however many pages are labelled. Its confidence
+    is the share of bad ones among all labelled pages that have it.
     """
-    items = labelled.where("bad is not null and size(tokens) > 0").select(
-        F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    support = min(1.0, max(min_support, MIN_PAGES / max(1, items.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    return model.associationRules.where(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("tokens"), "confidence")
+    spark = labelled.sparkSession
+    folder = session.new_run_dir(spark, "url-rules")
+    # URLs differ mostly in their numbers, so many pages have the same tokens.
+    labelled = labelled.where("bad is not null and size(tokens) > 0")
+    labelled.groupBy("tokens").agg(
+        F.count("*").alias("pages"), F.count_if("bad").alias("bad")).write.parquet(f"{folder}/labelled")
+    known = spark.read.schema("tokens array<string>, pages long, bad long").parquet(f"{folder}/labelled")
+    bad = labelled.where("bad").select("tokens")
+    # Half a page less, so that rounding can't ask for one more.
+    model = FPGrowth(itemsCol="tokens", minSupport=min(1.0, (min_pages - 0.5) / max(1, bad.count()))).fit(bad)
+    model.freqItemsets.where(F.col("freq") >= min_pages).select(F.col("items").alias("tokens")).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.schema("tokens array<string>").parquet(f"{folder}/frequent")
+    with_fitting(known, frequent).groupBy(F.col("rule").alias("tokens")).agg(
+        (F.sum("bad") / F.sum("pages")).alias("confidence")).where(F.col("confidence") >= min_confidence).write.parquet(f"{folder}/rules")
+    return spark.read.schema("tokens array<string>, confidence double").parquet(f"{folder}/rules")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The URLs that a rule fits, each once with the highest confidence; ``urls`` has (url, tokens)."""
-    index = rules.select(F.col("tokens").alias("rule"), "confidence", F.explode("tokens").alias("token"))
-    # A rule is found by its token that the fewest rules use, and then compared as a whole.
-    uses = index.groupBy("token").agg(F.count("*").alias("uses"))
-    index = index.join(uses, "token").groupBy("rule").agg(
-        F.min_by("token", F.struct("uses", "token")).alias("token"), F.max("confidence").alias("confidence"))
-    found = urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    return found.where(F.size(F.array_except("rule", "tokens")) == 0).groupBy("url").agg(F.max("confidence").alias("confidence"))
+    return with_fitting(urls, rules).groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]] = LISTED) -> DataFrame:

@@ -132,6 +132,17 @@ def test_listed_rules_come_first_and_learned_ones_fill_in(spark):
     assert url_rules.judge_urls(pages, labelled.limit(0)).where("verdict = 'block'").count() == 4
 
 
+def test_rules_need_no_more_bad_pages_in_a_larger_table(spark):
+    good = spark.range(40_000).select(F.array(F.lit("host:org"), F.concat(F.lit("path:p"), F.col("id") % 50)).alias("tokens"), F.lit(False).alias("bad"))
+
+    def learned(bad_pages):
+        bad = spark.range(bad_pages).select(F.array(F.lit("host:org"), F.lit("path:casino")).alias("tokens"), F.lit(True).alias("bad"))
+        return {frozenset(r.tokens): r.confidence for r in url_rules.learn_rules(good.union(bad)).collect()}
+
+    assert learned(20) == {frozenset(["path:casino"]): 1, frozenset(["host:org", "path:casino"]): 1}
+    assert learned(19) == {}
+
+
 def test_shards_are_even_and_keep_copies_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "NUMBERED_ROWS", 70)
     rnd = random.Random(9)
