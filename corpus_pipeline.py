@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from dexlens import session
 from dexlens.llm import decontamination, packing, quality_rules, repeated_text, similar_texts, token_ids
 
-#: Passages of fifty words are mostly longer than this.
+#: Repeated text is cut from so many bytes on, and from so many words on where they are short.
 REPEATED_BYTES = 240
+REPEATED_WORDS = 51
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    left = repeated_text.without_repeated_text(docs, REPEATED_BYTES)
+    """Documents without the long passages that occur more than once."""
+    left = repeated_text.without_repeated_text(docs, REPEATED_BYTES, REPEATED_WORDS)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 

@@ -8,6 +8,8 @@ Two parts work together:
   a long string.
 - ``repeated_ranges`` finds the exact places in those texts, from coarse to fine.
 
+Where passages of a number of words count as long too, ``short_passages`` finds those with fewer bytes.
+
 Only some suffixes are kept: of all strings of ``length`` bytes, each contributes the place in it whose
 next ``gram`` bytes have the smallest hash. Equal strings choose the same place, so none is missed, and
 fewer than one suffix in a hundred bytes is stored. Arrays are sorted by the hash of those bytes, since
@@ -27,12 +29,13 @@ from pyspark.sql import functions as F
 
 from dexlens import session
 from dexlens.llm.hashing import SliceHasher
-from dexlens.llm.words import batches, covered
+from dexlens.llm.words import Words, batches, covered
 
 LENGTH = 400
 BATCHES = 4
 BATCH_CHARS = 1_000_000
 BROADCAST_ROWS = 2_000_000
+PASSAGES_SCHEMA = "passage long, key long, check int, start int, end int"
 SEGMENTS_SCHEMA = "id long, copies long, start int, strings int, gram long, span long"
 
 
@@ -203,15 +206,43 @@ def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH) -> Data
     return found[0].union(found[1]).union(found[2])
 
 
-def _cut(texts: DataFrame, length: int) -> DataFrame:
-    """Texts with ``ranges`` of repeated strings: bytes and runs removed, and what is left."""
+def short_passages(docs: DataFrame, words: int, length: int, folder: str) -> DataFrame:
+    """Places (key, check, start, end) of all runs of ``words`` words under ``length`` bytes that occur again.
+
+    A longer run of words that occurs again is covered by such places and by strings of ``length`` bytes.
+    """
+    def find(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_in:
+            texts, keys, checks = batch.column("text").to_pylist(), batch.column("key").to_numpy(), batch.column("check").to_numpy()
+            for part in batches(texts, BATCH_CHARS):
+                found = Words(texts[part])
+                at = np.arange(max(0, len(found.starts) - words + 1))
+                last = at + words - 1
+                short = (found.documents[at] == found.documents[last]) & (found.ends[last] - found.starts[at] < length)
+                first, end, text = found.starts[at[short]], found.ends[last[short]], found.documents[at[short]]
+                before = np.append(0, found.ends_at + 1)[text]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.bytes.of(first, end).astype(np.int64)), pa.array(keys[part][text]), pa.array(checks[part][text]),
+                     pa.array((first - before).astype(np.int32)), pa.array((end - before).astype(np.int32))],
+                    ["passage", "key", "check", "start", "end"])
+
+    long = docs.where(F.octet_length("text") >= 2 * words - 1)
+    long.select("text", _key().alias("key"), F.hash("text").alias("check")).mapInArrow(find, PASSAGES_SCHEMA).write.parquet(
+        f"{folder}/passages")
+    passages = docs.sparkSession.read.schema(PASSAGES_SCHEMA).parquet(f"{folder}/passages")
+    again = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
+    passages.join(again, "passage", "left_semi").drop("passage").distinct().write.parquet(f"{folder}/short")
+    return docs.sparkSession.read.schema("key long, check int, start int, end int").parquet(f"{folder}/short")
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """Texts with ``places`` of repeated strings: bytes and runs removed, and what is left."""
     def cut(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             removed, runs, kept = [], [], []
-            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges")):
+            for text, places in zip(batch.column("text").to_pylist(), batch.column("places")):
                 data = np.frombuffer(text.encode(), np.uint8)
-                start = ranges.values.field("start").to_numpy().astype(np.int64)
-                gone = covered(start, start + ranges.values.field("strings").to_numpy() + length - 1, len(data))
+                gone = covered(places.values.field("start").to_numpy(), places.values.field("end").to_numpy(), len(data))
                 removed.append(int(gone.sum()))
                 runs.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) > 0)))
                 kept.append(data[~gone].tobytes())
@@ -221,15 +252,16 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                  pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
                 ["key", "check", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return texts.select("key", "check", "text", "ranges").mapInArrow(
+    return texts.select("key", "check", "text", "places").mapInArrow(
         cut, "key long, check int, n_removed long, n_spans long, kept string, kept_sha256 string")
 
 
-def cut_texts(docs: DataFrame, length: int = LENGTH, n_batches: int = BATCHES) -> DataFrame:
+def cut_texts(docs: DataFrame, length: int = LENGTH, n_batches: int = BATCHES, words: int | None = None) -> DataFrame:
     """The distinct texts that lose bytes: hashes of the text (key, check), counts, and the bytes left.
 
     Every byte goes that a repeated string of ``length`` bytes covers, in all places where it occurs.
-    Equal texts lose everything if they are that long. NULL and shorter texts lose nothing.
+    Equal texts lose everything if they are that long. NULL and shorter texts lose nothing. With ``words``,
+    repeated runs of so many words count as long enough too, whatever their bytes.
     """
     spark = docs.sparkSession
     folder = session.new_run_dir(spark, "repeated-text")
@@ -241,25 +273,32 @@ def cut_texts(docs: DataFrame, length: int = LENGTH, n_batches: int = BATCHES) -
     candidates = shared[0]
     for more in shared[1:]:
         candidates = candidates.union(more)
+    if words is not None:
+        short = short_passages(docs, words, length, folder)
+        candidates = candidates.union(short.select("key"))
     candidates = candidates.distinct().withColumnRenamed("text", "key")
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
-    own = docs.where(F.octet_length("text") >= length).select("text", _key().alias("key"), F.hash("text").alias("check"))
+    least = length if words is None else min(length, 2 * words - 1)
+    own = docs.where(F.octet_length("text") >= least).select("text", _key().alias("key"), F.hash("text").alias("check"))
     (own.join(candidates, "key", "left_semi").groupBy("key", "check").agg(
         F.first("text").alias("text"), F.count("*").alias("copies"))
      .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts"))
     texts = spark.read.schema("key long, check int, text string, copies long, id long").parquet(f"{folder}/texts")
-    ranges = _ranges(repeated_ranges(texts.select("id", "copies", "text"), folder, length))
-    return _cut(texts.join(ranges, "id"), length)
+    places = repeated_ranges(texts.select("id", "copies", "text"), folder, length).select(
+        "id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end"))
+    if words is not None:
+        places = places.union(short.join(texts.select("key", "check", "id"), ["key", "check"]).select("id", "start", "end"))
+    return _cut(texts.join(places.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("places")), "id"))
 
 
-def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeated_text(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """All documents with repeated strings cut out of ``text``; those that lose their whole text go.
 
     Cuts fall between bytes; what is left of a character that is cut in two goes as well. Other columns,
     and texts without repeated strings, stay as they are.
     """
-    cuts = cut_texts(docs, length).select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("kept").alias("_kept"))
+    cuts = cut_texts(docs, length, words=words).select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("kept").alias("_kept"))
     keyed = docs.withColumns({"_key": _key(), "_check": F.hash("text")}).join(cuts, ["_key", "_check"], "left")
     left = keyed.where("_kept is null or _kept != ''").withColumn("text", F.coalesce("_kept", "text"))
     return left.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -51,6 +51,16 @@ def test_suffix_levels_merge_and_find_matches_across_batches(spark, tmp_path):
     assert sizes == [([], [1]), ([10, 20], [2]), ([], [2, 1]), ([10, 30, 40], [4]), ([50], [4, 1])]
 
 
+def test_repeated_passages_of_many_short_words_are_cut(spark):
+    rnd = random.Random(13)
+    passage = " ".join(rnd.choice("abcdéfgh") for _ in range(55))
+    sentence = " ".join(rnd.choice("abcdefgh") * 2 for _ in range(50))
+    rows = [(i, f"é{prose(rnd, 60, 50_000)} {sentence} {prose(rnd, 9, 50_000)} {passage} {prose(rnd, 60, 50_000)}") for i in range(3)]
+    rows += [(3, passage), (4, sentence), (5, None), (6, "")]
+    left = {r.doc_id: r.text for r in repeated_text.without_repeated_text(documents(spark, rows), 240, 51).collect()}
+    assert left == {i: t and t.replace(passage, "") for i, t in rows if i != 3}
+
+
 def test_documents_keep_their_columns_without_repeats(spark):
     docs = documents(spark, _repeats()).withColumnRenamed("source", "key")
     left = repeated_text.without_repeated_text(docs)
