@@ -30,6 +30,8 @@ class WordEncoder:
     strings, or with characters that normalising may change, are encoded by the library whole.
     """
 
+    spaced = False  # whether a word may begin with a space
+
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
@@ -47,13 +49,22 @@ class WordEncoder:
         self._count = np.empty(0, np.int64)
         self._ids = np.empty(0, np.uint32)
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word ends among them."""
         lines = [" ".join(words[i: i + 500]) for i in range(0, len(words), 500)]
         encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             raise ValueError("the tokenizer doesn't end every word with a </w> token")
+        return ids, ends
+
+    def _unsure(self) -> np.ndarray:
+        """Characters whose texts are left to the library."""
+        return pretokens.unsettled_characters()
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids, ends = self._encoded(words)
         counts = np.diff(ends, prepend=0)
         keys = np.append(self._keys, keys)
         order = np.argsort(keys)
@@ -63,7 +74,7 @@ class WordEncoder:
         self._ids = np.append(self._ids, ids)
 
     def _encode_split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        pieces = pretokens.split(texts, spaced=False)
+        pieces = pretokens.split(texts, self.spaced)
         codes, keys = pd.factorize(pieces.hashes)
         if not len(keys):
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
@@ -86,7 +97,7 @@ class WordEncoder:
         """The ids of each text, in order."""
         for part in pretokens.batches(texts):
             own = texts[part]
-            unsettled = pretokens.unsettled_characters()
+            unsettled = self._unsure()
             by_library = {}
             for i, text in enumerate(own):
                 if pretokens.holds(text, unsettled) or any(s in text for s in self._special):
@@ -97,6 +108,25 @@ class WordEncoder:
                 yield by_library[i] if i in by_library else ids[end - count: end]
 
 
+class ByteEncoder(WordEncoder):
+    """Encodes texts for a byte-level tokenizer, whose words keep the space before them."""
+
+    spaced = True
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate([np.array(i, np.uint32) for i in encoded]), np.cumsum([len(i) for i in encoded])
+
+    def _unsure(self) -> np.ndarray:
+        return pretokens.unassigned_characters()
+
+
+@functools.lru_cache(2)
+def byte_encoder(source: str) -> ByteEncoder:
+    """One encoder for each worker process."""
+    return ByteEncoder(source)
+
+
 @functools.lru_cache(2)
 def word_encoder(source: str) -> WordEncoder:
     """One encoder for each worker process, so that its words stay known from task to task."""
