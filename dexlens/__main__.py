@@ -9,11 +9,14 @@
            (--kafka SERVERS | --path DIR [--pattern GLOB]) [--as-of YYYY-MM-DD] [--catch-up]
         Start streaming jobs; with --catch-up process what is available and stop,
         otherwise run every 30 seconds until a query stops.
+
+Without --as-of, risk lists look back from today.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -26,18 +29,19 @@ from dexlens.streaming import jobs as streams
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m dexlens")
+    today = dt.datetime.now(dt.timezone.utc).date().isoformat()
     sub = parser.add_subparsers(dest="command", required=True)
 
     p_refresh = sub.add_parser("refresh")
     p_refresh.add_argument("--base", required=True)
     p_refresh.add_argument("--out", required=True)
-    p_refresh.add_argument("--as-of")
+    p_refresh.add_argument("--as-of", default=today)
 
     p_job = sub.add_parser("job")
     p_job.add_argument("name")
     p_job.add_argument("--base", required=True)
     p_job.add_argument("--out", required=True)
-    p_job.add_argument("--as-of")
+    p_job.add_argument("--as-of", default=today)
 
     p_stream = sub.add_parser("stream")
     p_stream.add_argument("which", choices=["users", "devices", "applications", "cross_feed", "all"])
@@ -45,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     p_stream.add_argument("--kafka")
     p_stream.add_argument("--path")
     p_stream.add_argument("--pattern")
-    p_stream.add_argument("--as-of")
+    p_stream.add_argument("--as-of", default=today)
     p_stream.add_argument("--catch-up", action="store_true")
 
     args = parser.parse_args(argv)
@@ -56,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         refresh.monthly_refresh(spark, args.base, as_of=args.as_of, out_dir=args.out).show(truncate=False)
     elif args.command == "job":
         fn = getattr(jobs, args.name)
-        kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+        kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(fn).parameters else {}
         fn(spark, args.base, **kwargs).write.mode("overwrite").parquet(args.out)
     else:
         source = streams.StreamSource(path=args.path, file_pattern=args.pattern, kafka_servers=args.kafka,

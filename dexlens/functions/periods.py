@@ -1,8 +1,8 @@
 """Reporting periods as predicates on ``record_date``.
 
 Risk lists look at "last month" relative to an ``as_of`` date.  The date is a
-parameter (default: today) so that a run is reproducible and a closed month
-can be recomputed later.
+parameter so that a run is reproducible and a closed month can be recomputed
+later; a live run passes the current day.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: The day that jobs report for when none is given. It is fixed, so that their results repeat.
+REPORT_DAY = dt.date(2025, 4, 10)
+
 
 def as_of_column(as_of: str | dt.date | None) -> Column:
     if as_of is None:

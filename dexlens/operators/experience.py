@@ -86,20 +86,20 @@ def negative_comment_terms(answers: DataFrame) -> DataFrame:
     terms = F.array_distinct(F.transform(words, F.lower))
     rows = (answers.where("score_sentiment is not null and comment is not null").dropDuplicates()
             .select((F.col("score_sentiment") <= NEGATIVE_SCORE).alias("negative"), terms.alias("terms")).where("size(terms) > 0"))
-    share = F.broadcast(rows.agg(F.avg(F.col("negative").cast("double")).alias("overall")))
+    share = rows.agg(F.avg(F.col("negative").cast("double"))).scalar()
     counts = rows.select("negative", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count_if("negative").alias("negative_comments"), F.count_if(~F.col("negative")).alias("other_comments"))
     own = F.col("negative_comments") / (F.col("negative_comments") + F.col("other_comments"))
-    return counts.where("negative_comments > 0").join(share).select(
-        "term", "negative_comments", "other_comments", (own / F.col("overall")).alias("lift"))
+    return counts.where("negative_comments > 0").select(
+        "term", "negative_comments", "other_comments", (own / share).alias("lift"))
 
 
 def _drivers(daily: DataFrame, rows: DataFrame, kind: str, label: str) -> DataFrame:
     met = rows.where(F.col(label).isNotNull()).select(*KEYS, F.col(label).alias("label")).distinct().join(daily, KEYS)
     by_label = met.groupBy("label").agg(F.sum("n").alias("answers"), F.sum("negative").alias("negative_answers"))
     total = met.groupBy(*KEYS).agg(F.first("n").alias("n"), F.first("negative").alias("negative")).agg(
-        F.sum("n").alias("all_answers"), F.sum("negative").alias("all_negative"))
-    both = by_label.join(F.broadcast(total)).withColumns({
+        F.struct(F.sum("n").alias("all_answers"), F.sum("negative").alias("all_negative")))
+    both = by_label.withColumn("total", total.scalar()).select("*", "total.*").withColumns({
         "kind": F.lit(kind), "other_answers": F.expr("all_answers - answers"),
         "other_negative_answers": F.expr("all_negative - negative_answers"), "p": F.expr("all_negative / all_answers"),
         "negative_share": F.expr("negative_answers / answers")})

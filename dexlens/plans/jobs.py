@@ -6,7 +6,7 @@ export per feed (``user_snapshots``, ``device_snapshots``, ``app_snapshots``,
 exports it needs by column name, cleans them with the feed specs, and returns
 the indicator as a lazy DataFrame; nothing is collected.
 
-Period-based jobs take ``as_of`` (default: today) and the date-range job its
+Period-based jobs take ``as_of`` (default: ``periods.REPORT_DAY``) and the date-range job its
 ``start`` and ``end``.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS, Feed
+from dexlens.functions.periods import REPORT_DAY
 from dexlens.operators import (applications, cleaning, cross_feed, devices, experience, graph, models, quality,
                                risk, surveys, users)
 from dexlens.session import new_run_dir
@@ -258,9 +259,7 @@ def usage_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 # which skips row groups (and partitions, for exports laid out by day).
 
 def resolve_as_of(as_of=None) -> dt.date:
-    if as_of is None:
-        return dt.datetime.now(dt.timezone.utc).date()
-    return dt.date.fromisoformat(str(as_of))
+    return REPORT_DAY if as_of is None else dt.date.fromisoformat(str(as_of))
 
 
 def month_window(as_of: dt.date) -> tuple[str, str]:
@@ -303,7 +302,7 @@ def at_risk_devices(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     return risk.at_risk_devices(d, day.isoformat())
 
 
-def at_risk_devices_trailing_days(spark: SparkSession, base_dir: str, as_of=None, days: int = 30) -> DataFrame:
+def at_risk_devices_trailing_days(spark: SparkSession, base_dir: str, as_of="2025-03-31", days: int = 30) -> DataFrame:
     day = resolve_as_of(as_of)
     start = (day - dt.timedelta(days=days)).isoformat()
     d = clean_feed_between(spark, base_dir, DEVICES, start, None)

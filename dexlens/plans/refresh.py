@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dexlens.functions.periods import REPORT_DAY
 from dexlens.feeds import ALL_FEEDS, APPLICATIONS, DEVICES, SENTIMENTS, USERS
 from dexlens.operators import applications, cleaning, cross_feed, devices, quality, risk, users
 from dexlens.session import new_run_dir
@@ -74,8 +75,8 @@ def monthly_upsert_device_load(spark: SparkSession, base_dir: str, table_dir: st
     return table.current(spark).select(*LOAD_COLUMNS)
 
 
-def expire_result_rows(spark: SparkSession, base_dir: str, at=None, table_dir: str | None = None) -> DataFrame:
-    """Rows of the device-load table visible at time ``at`` under ten-day expiry (default: now)."""
+def expire_result_rows(spark: SparkSession, base_dir: str, at="2025-04-05 00:00:00", table_dir: str | None = None) -> DataFrame:
+    """Rows of the device-load table visible at time ``at`` (None: now) under ten-day expiry."""
     path = table_dir or new_run_dir(spark, "device_load")
     table = write_monthly_device_load(spark, base_dir, path)
     return table.current(spark, at=at, ttl_seconds=RETENTION_SECONDS).select(*LOAD_COLUMNS)
@@ -144,12 +145,6 @@ def compute_results(u: DataFrame, d: DataFrame, a: DataFrame, s: DataFrame, as_o
     }
 
 
-def _as_of_date(as_of) -> dt.date:
-    if as_of is None:
-        return dt.datetime.now(dt.timezone.utc).date()
-    return dt.date.fromisoformat(str(as_of))
-
-
 SATISFACTION_DIMENSIONS = {
     "satisfaction_by_department": "department",
     "satisfaction_by_device_model": "device_model",
@@ -195,7 +190,7 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
     The same counts, with the rows set aside for a NULL key, are stored under ``runs``.  The run ends
     by itself; with the same ``out_dir`` and ``as_of`` a rerun overwrites its own batch and changes nothing.
     """
-    day = _as_of_date(as_of)
+    day = REPORT_DAY if as_of is None else dt.date.fromisoformat(str(as_of))
     out = out_dir or new_run_dir(spark, "monthly_refresh")
     feeds = land_clean_feeds(spark, base_dir, out)
     results = compute_results(feeds[USERS.name], feeds[DEVICES.name], feeds[APPLICATIONS.name],

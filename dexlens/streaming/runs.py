@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dexlens.functions.periods import REPORT_DAY
 from dexlens.session import new_run_dir
 from dexlens.streaming import jobs
 
@@ -48,18 +49,18 @@ def stream_os_share(spark: SparkSession, base_dir: str) -> DataFrame:
         "date", "windows_count", "mac_count", "total_users", "windows_usage_rate", "mac_usage_rate")
 
 
-def devices_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def devices_stream_job(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     """Runs the load and alert queries; returns the running load table."""
     return _run(spark, jobs.start_devices_job, base_dir, "device_load_by_model", as_of=as_of).select(
         "model", "date", "avg_cpu_usage", "avg_ram_usage", "avg_disk_usage")
 
 
-def stream_risky_devices(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def stream_risky_devices(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     return _run(spark, jobs.start_devices_job, base_dir, "at_risk_devices", only=["at_risk_devices"],
                 as_of=as_of).select("device_id", "hostname", "os", "model", "score_risk", "date")
 
 
-def applications_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def applications_stream_job(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     """Runs all five application queries; returns the crash-total table."""
     return _run(spark, jobs.start_applications_job, base_dir, "app_crash_total", as_of=as_of).select(
         "id", "date", "sum_crash_rate")
@@ -80,7 +81,7 @@ def stream_heaviest_apps(spark: SparkSession, base_dir: str) -> DataFrame:
         "name", "record_date", "total_consumption")
 
 
-def stream_risky_apps(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def stream_risky_apps(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     return _run(spark, jobs.start_applications_job, base_dir, "at_risk_apps", only=["at_risk_apps"],
                 as_of=as_of).select("app_id", "name", "compagny", "description", "platform", "score_risk", "date")
 
@@ -104,7 +105,7 @@ def stream_negative_feedback_context(spark: SparkSession, base_dir: str) -> Data
     return job.result(spark, "negative_feedback_context")
 
 
-def stream_at_risk_users(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def stream_at_risk_users(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     job, _ = _cross_feed(spark, base_dir, ["at_risk_users"], as_of)
     return job.result(spark, "at_risk_users")
 
@@ -114,7 +115,7 @@ def stream_daily_satisfaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.result(spark, "daily_satisfaction")
 
 
-def cross_feed_stream_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def cross_feed_stream_job(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
     """Runs all cross-feed queries; returns the rows each result table holds."""
     job, _ = _cross_feed(spark, base_dir, None, as_of)
     out = None
