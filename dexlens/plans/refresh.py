@@ -14,11 +14,11 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.functions.periods import REPORT_DAY
 from dexlens.feeds import ALL_FEEDS, APPLICATIONS, DEVICES, SENTIMENTS, USERS
+from dexlens.functions.periods import REPORT_DAY
 from dexlens.operators import applications, cleaning, cross_feed, devices, quality, risk, users
 from dexlens.session import new_run_dir
 from dexlens.sources.keyed_tables import KeyedTable
@@ -87,33 +87,38 @@ def expire_result_rows(spark: SparkSession, base_dir: str, at="2025-04-05 00:00:
 
 @dataclass(frozen=True)
 class ResultSpec:
-    """A stored indicator: its key, and the columns whose larger value wins within a batch."""
+    """A stored indicator: its key, the value to sum up, and the columns whose larger value wins within a batch."""
     name: str
     key: tuple[str, ...]
+    value: str | None = None
     prefer: tuple[str, ...] = ()
     repeats_keys: bool = False  # a listing with many rows per key, of which one is stored
 
+    @property
+    def day(self) -> str:
+        return "record_date" if "record_date" in self.key else "date"
+
     def table(self, out_dir: str) -> KeyedTable:
         return KeyedTable(f"{out_dir}/results/{self.name}", list(self.key), "upsert", list(self.prefer),
                           reject_null_keys=True)
 
 
 RESULTS = (
-    ResultSpec("active_users_by_department", ("department", "date")),
-    ResultSpec("os_share_by_day", ("date",)),
-    ResultSpec("device_load_by_model", ("model", "date")),
-    ResultSpec("app_crash_total", ("id", "date")),
-    ResultSpec("app_usage_days", ("name", "record_date")),
-    ResultSpec("app_crash_mean", ("name", "record_date")),
-    ResultSpec("heaviest_apps", ("record_date", "total_consumption", "name")),
+    ResultSpec("active_users_by_department", ("department", "date"), "total_active_users"),
+    ResultSpec("os_share_by_day", ("date",), "windows_count"),
+    ResultSpec("device_load_by_model", ("model", "date"), "avg_cpu_usage"),
+    ResultSpec("app_crash_total", ("id", "date"), "sum_crash_rate"),
+    ResultSpec("app_usage_days", ("name", "record_date"), "total_days_used"),
+    ResultSpec("app_crash_mean", ("name", "record_date"), "avg_crash_rate"),
+    ResultSpec("heaviest_apps", ("record_date", "total_consumption", "name"), "total_consumption"),
     ResultSpec("negative_feedback_context", ("user_id", "date"), repeats_keys=True),
-    ResultSpec("satisfaction_by_department", ("group", "date")),
-    ResultSpec("satisfaction_by_day", ("date",)),
-    ResultSpec("satisfaction_by_device_model", ("group", "date")),
-    ResultSpec("satisfaction_by_job_title", ("group", "date")),
-    ResultSpec("at_risk_users", ("user_id", "date"), ("score_risk",), repeats_keys=True),
-    ResultSpec("at_risk_apps", ("app_id", "date"), ("score_risk",)),
-    ResultSpec("at_risk_devices", ("device_id", "date"), ("score_risk",)),
+    ResultSpec("satisfaction_by_department", ("group", "date"), "avg_sentiment_score"),
+    ResultSpec("satisfaction_by_day", ("date",), "avg_sentiment_score"),
+    ResultSpec("satisfaction_by_device_model", ("group", "date"), "avg_sentiment_score"),
+    ResultSpec("satisfaction_by_job_title", ("group", "date"), "avg_sentiment_score"),
+    ResultSpec("at_risk_users", ("user_id", "date"), prefer=("score_risk",), repeats_keys=True),
+    ResultSpec("at_risk_apps", ("app_id", "date"), prefer=("score_risk",)),
+    ResultSpec("at_risk_devices", ("device_id", "date"), prefer=("score_risk",)),
 )
 
 
@@ -182,6 +187,37 @@ def land_clean_feeds(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def store_results(spark: SparkSession, feeds: dict[str, DataFrame], day: dt.date, out_dir: str, batch_id: int,
+                  written_at: Column | None = None, parallel_writes: int = 8) -> None:
+    """Compute all fifteen indicators from clean feeds and store each by key, as one batch."""
+    results = compute_results(feeds[USERS.name], feeds[DEVICES.name], feeds[APPLICATIONS.name],
+                              feeds[SENTIMENTS.name], day.isoformat())
+    results.update(shared_satisfaction(spark, feeds, f"{out_dir}/shared/{batch_id}/satisfaction_all_groups"))
+
+    def write(spec: ResultSpec) -> None:
+        df = results[spec.name]
+        spec.table(out_dir).write(one_row_per_key(df, spec) if spec.repeats_keys else df, batch_id, written_at)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(write, RESULTS))
+
+
+def stored_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per result table and day, the stored rows and the sum of the table's first number.
+
+    ``tables`` holds the current rows of each table by name. NULL and NaN values aren't summed, and
+    listings have no sum.
+    """
+    totals = None
+    for spec in RESULTS:
+        value = F.col(spec.value).cast("double") if spec.value else F.lit(None).cast("double")
+        counted = tables[spec.name].groupBy(F.col(spec.day).alias("date")).agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.sum(F.when(~F.isnan(value), value)).alias("value_sum"))
+        counted = counted.select(F.lit(spec.name).alias("result_table"), "date", "stored_rows", "value_sum")
+        totals = counted if totals is None else totals.unionByName(counted)
+    return totals
+
+
 def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
                     parallel_writes: int = 8) -> DataFrame:
     """The monthly batch run: clean, compute all fifteen indicators, store each by key.
@@ -193,26 +229,17 @@ def monthly_refresh(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
     day = REPORT_DAY if as_of is None else dt.date.fromisoformat(str(as_of))
     out = out_dir or new_run_dir(spark, "monthly_refresh")
     feeds = land_clean_feeds(spark, base_dir, out)
-    results = compute_results(feeds[USERS.name], feeds[DEVICES.name], feeds[APPLICATIONS.name],
-                              feeds[SENTIMENTS.name], day.isoformat())
-    results.update(shared_satisfaction(spark, feeds, f"{out}/shared/satisfaction_all_groups"))
     batch_id = day.year * 100 + day.month
-
-    def write(spec: ResultSpec) -> None:
-        df = results[spec.name]
-        spec.table(out).write(one_row_per_key(df, spec) if spec.repeats_keys else df, batch_id)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(write, RESULTS))
+    store_results(spark, feeds, day, out, batch_id, parallel_writes=parallel_writes)
 
     counts = None
     for spec in RESULTS:
         table = spec.table(out)
         keys = table.batches(spark).where(F.col("_batch") == batch_id).select(*spec.key).distinct()
         aside = table.set_aside(spark).where(F.col("_batch") == batch_id)
-        counted = keys.agg(F.count(F.lit(1)).alias("row_count")).join(
-            F.broadcast(aside.agg(F.count(F.lit(1)).alias("set_aside_rows")))).select(
-            F.lit(spec.name).alias("result_table"), "row_count", "set_aside_rows")
+        counted = keys.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(spec.name).alias("result_table"), "row_count",
+            aside.agg(F.count(F.lit(1))).scalar().alias("set_aside_rows"))
         counts = counted if counts is None else counts.unionByName(counted)
     path = f"{out}/runs/{batch_id}"
     counts.coalesce(1).write.mode("overwrite").parquet(path)

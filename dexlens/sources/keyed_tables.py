@@ -7,14 +7,16 @@ are gone.  Reading resolves the table:
 
 * ``upsert``  - per key, the row of the latest batch wins (a later write replaces
   the stored row with the same key);
-* ``replace`` - the last write is the table (a top-k list recomputed whole);
+* ``replace`` - the last write is the table (a top-k list recomputed whole). It goes to a second folder,
+  and readers move there once it is complete;
 * ``append``  - all batches together (an alert log).
 
 Rows can carry the time they were written; with a time-to-live a stored row
 is visible only from its last write until the time-to-live has passed.
 Upserted rows are resolved with a grouped ``max`` over a struct, a partial
 aggregate, so a key written in every batch costs one row per partition.
-``compacted`` copies what is still visible into a new table with few files.
+``compacted`` copies what is still visible into a new table with few files, ``purge`` removes replaced and
+expired rows from the table itself.
 """
 
 from __future__ import annotations
@@ -81,8 +83,22 @@ class KeyedTable:
     reject_null_keys: bool = False
 
     @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
+    def _current_path(self) -> str:
+        return f"{self.path}/_current"
+
+    def _folder(self, spark: SparkSession) -> str:
+        """Name of the folder that readers use; a table that is rewritten whole has two, in turn."""
+        return _read_text(spark, self._current_path) if path_exists(spark, self._current_path) else "data"
+
+    def data_path(self, spark: SparkSession) -> str:
+        return f"{self.path}/{self._folder(spark)}"
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored ones, which stay readable until the new ones are complete."""
+        spark = rows.sparkSession
+        folder = "data_2" if self._folder(spark) == "data" else "data"
+        rows.write.mode("overwrite").partitionBy(BATCH, PART).parquet(f"{self.path}/{folder}")
+        _write_text(spark, self._current_path, folder)
 
     @property
     def schema_path(self) -> str:
@@ -109,19 +125,22 @@ class KeyedTable:
         Stored rows and set-aside rows (NULL key columns) land side by side in
         partitions ``_part=rows`` and ``_part=set_aside`` of the batch.
         """
-        number = 0 if self.mode == "replace" else int(batch)
-        out = self._prepared(df, F.lit(number), written_at).drop(BATCH)
-        out.write.mode("overwrite").partitionBy(PART).parquet(f"{self.data_path}/{BATCH}={number}")
+        out = self._prepared(df, F.lit(int(batch)), written_at)
+        if self.mode == "replace":
+            self._rewrite(out)
+        else:
+            out.drop(BATCH).write.mode("overwrite").partitionBy(PART).parquet(
+                f"{self.data_path(df.sparkSession)}/{BATCH}={int(batch)}")
 
     def write_all(self, df: DataFrame, batch: Column, written_at: Column | None = None) -> None:
         """Write all batches of the table in one job; ``batch`` gives the batch of each row."""
         out = self._prepared(df, batch, written_at)
-        out.write.mode("overwrite").partitionBy(BATCH, PART).parquet(self.data_path)
+        out.write.mode("overwrite").partitionBy(BATCH, PART).parquet(self.data_path(df.sparkSession))
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(_read_text(spark, self.schema_path)))
-        if path_exists(spark, self.data_path):
-            df = spark.read.schema(schema).parquet(self.data_path)
+        if path_exists(spark, path := self.data_path(spark)):
+            df = spark.read.schema(schema).parquet(path)
         else:
             df = spark.createDataFrame([], schema)
         return df.where(F.col(PART) == part).drop(PART)
@@ -170,5 +189,32 @@ class KeyedTable:
         _write_text(spark, table.schema_path, _read_text(spark, self.schema_path))
         merged = F.when(F.col(BATCH) < newest, F.lit(newest - 1)).otherwise(F.col(BATCH))
         kept.withColumn(BATCH, merged).repartition(BATCH, PART, F.pmod(F.hash(*self.key, WRITTEN_AT), F.lit(16))).write.partitionBy(
-            BATCH, PART).parquet(table.data_path)
+            BATCH, PART).parquet(table.data_path(spark))
         return table
+
+    def version_counts(self, spark: SparkSession, at, ttl_seconds: int) -> DataFrame:
+        """One row: versions written until ``at``, those a later batch replaced, those expired, those visible.
+
+        A version is a key in a batch.
+        """
+        at = utc_timestamp(at)
+        written = self.batches(spark).where(F.col(WRITTEN_AT) <= at).groupBy(*self.key, BATCH).agg(
+            F.max(WRITTEN_AT).alias(WRITTEN_AT))
+        last = written.groupBy(*self.key).agg(F.count(F.lit(1)).alias("n"), F.max_by(WRITTEN_AT, BATCH).alias("last"))
+        visible = at < F.col("last") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+        return last.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("versions"),
+                        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("replaced"),
+                        F.count_if(~visible).alias("expired"), F.count_if(visible).alias("kept"))
+
+    def purge(self, spark: SparkSession, at=None, ttl_seconds: int | None = None) -> None:
+        """Remove replaced and expired rows from storage; readers see the same rows before and after.
+
+        Batches keep their numbers, and set-aside rows and those written after ``at`` stay. Nothing may
+        write meanwhile. A run that fails leaves the table as it was.
+        """
+        at = dt.datetime.now(dt.timezone.utc) if at is None else at
+        old = self.data_path(spark)
+        kept = self._resolved(spark, at, ttl_seconds).unionByName(
+            self.batches(spark).where(F.col(WRITTEN_AT) > utc_timestamp(at))).withColumn(PART, F.lit("rows"))
+        self._rewrite(kept.unionByName(self.set_aside(spark).withColumn(PART, F.lit("set_aside"))))
+        self.batches(spark).limit(0).write.mode("overwrite").parquet(old)
