@@ -67,7 +67,8 @@ def negative_feedback_context_inner(answers: DataFrame, users: DataFrame, device
 
 def _answer_totals(answers: DataFrame) -> DataFrame:
     return (answers.groupBy(*KEYS)
-            .agg(F.sum("score_sentiment").alias("score_sum"),
+            .agg(F.count(F.lit(1)).alias("answers"),
+                 F.sum("score_sentiment").alias("score_sum"),
                  F.count("score_sentiment").alias("scored"),
                  F.count_if(F.col("score_sentiment") <= NEGATIVE_SCORE).alias("negative")))
 
@@ -95,10 +96,11 @@ def satisfaction_base(answers: DataFrame, users: DataFrame, devices: DataFrame,
     return joined.select(*KEYS, *user_labels, *device_labels,
                          (F.col("score_sum") * weight).alias("w_score_sum"),
                          (F.col("scored") * weight).alias("w_scored"),
-                         (F.col("negative") * weight).alias("w_negative"))
+                         (F.col("negative") * weight).alias("w_negative"),
+                         (F.col("answers") * weight).alias("joined_rows"))
 
 
-def _mean_score() -> Column:
+def mean_score() -> Column:
     return F.when(F.sum("w_scored") > 0, F.sum("w_score_sum") / F.sum("w_scored")).alias("avg_sentiment_score")
 
 
@@ -107,7 +109,7 @@ def _satisfaction_by(answers, users, devices, label, from_users: bool) -> DataFr
                              user_labels=(label,) if from_users else (),
                              device_labels=() if from_users else (label,))
     return (base.groupBy(F.col(label).alias("group"), F.col("record_date").alias("date"))
-            .agg(_mean_score()))
+            .agg(mean_score()))
 
 
 def satisfaction_by_department(answers, users, devices) -> DataFrame:
@@ -128,29 +130,32 @@ def satisfaction_by_device_model(answers, users, devices) -> DataFrame:
 def satisfaction_by_day(answers, users, devices) -> DataFrame:
     """Mean score per day over the matched set."""
     base = satisfaction_base(answers, users, devices, user_labels=(), device_labels=())
-    return base.groupBy(F.col("record_date").alias("date")).agg(_mean_score())
+    return base.groupBy(F.col("record_date").alias("date")).agg(mean_score())
 
 
-def satisfaction_all_groups(answers, users, devices) -> DataFrame:
-    """All four satisfaction averages from one shared join, as one long table.
+def by_all_groups(base: DataFrame, *values: Column) -> DataFrame:
+    """Aggregates of the shared join by department, device model, job title and day, as one long table.
 
-    One reduced join feeds a single grouping-sets aggregate; ``grouping_id``
-    tells which dimension a row belongs to, so a real NULL label stays apart
-    from the rolled-up ones.
+    ``grouping_id`` tells which dimension a row belongs to, so a real NULL label stays apart from the
+    rolled-up ones.
     """
-    base = satisfaction_base(answers, users, devices)
     sets = [[F.col("department"), F.col("record_date")], [F.col("model"), F.col("record_date")],
             [F.col("job_title"), F.col("record_date")], [F.col("record_date")]]
     agg = (base.groupingSets(sets, "department", "model", "job_title", "record_date")
-           .agg(_mean_score(),
+           .agg(*values,
                 F.grouping_id("department", "model", "job_title", "record_date").alias("gid")))
     # grouping_id bits (department, model, job_title, record_date): 1 where rolled up.
     dimension = (F.when(F.col("gid") == 6, "department").when(F.col("gid") == 10, "device_model")
                  .when(F.col("gid") == 12, "job_title").otherwise("date"))
     group = (F.when(F.col("gid") == 6, F.col("department")).when(F.col("gid") == 10, F.col("model"))
              .when(F.col("gid") == 12, F.col("job_title")))
-    return agg.select(dimension.alias("dimension"), group.alias("group"),
-                      F.col("record_date").alias("date"), "avg_sentiment_score")
+    return agg.select(dimension.alias("dimension"), group.alias("group"), F.col("record_date").alias("date"),
+                      *[c for c in agg.columns if c not in ("department", "model", "job_title", "record_date", "gid")])
+
+
+def satisfaction_all_groups(answers, users, devices) -> DataFrame:
+    """All four satisfaction averages from one shared join and one grouping-sets aggregate."""
+    return by_all_groups(satisfaction_base(answers, users, devices), mean_score())
 
 
 def negative_share_by_model(answers, users, devices) -> DataFrame:

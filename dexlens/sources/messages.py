@@ -43,15 +43,15 @@ def is_json_object(value: Column) -> Column:
     return _parsed(value).isNotNull()
 
 
-def decode_values(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Decode the ``value`` column of messages into the feed's text columns."""
+def decode_values(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode the ``value`` column of messages into the feed's text columns; ``keep`` names columns to carry along."""
     data = _parsed(F.col("value").cast("string"), feed.columns)
-    return messages.select(data.alias("data")).select(*[F.col(f"data.{c}").alias(c) for c in feed.columns])
+    return messages.select(data.alias("data"), *keep).select(*[F.col(f"data.{c}").alias(c) for c in feed.columns], *keep)
 
 
-def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
+def decode_messages(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages of the feed's topic, decoded.  One output row per message, bad ones included."""
-    return decode_values(messages.where(F.col("topic") == feed.topic), feed)
+    return decode_values(messages.where(F.col("topic") == feed.topic), feed, keep)
 
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame:
@@ -113,15 +113,16 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
             .select("topic", "value"))
 
 
-def _decode_sql(feed: Feed) -> str:
+def decode_sql(feed: Feed, keep: tuple[str, ...] = ()) -> str:
     cols = ",\n       ".join(f"json_extract_string(v, '$.\"{c}\"') AS {c}" for c in feed.columns)
+    kept = "".join(f", {c}" for c in keep)
     valid = ("CASE WHEN json_valid(value) THEN "
              "CASE WHEN json_type(value) = 'OBJECT' THEN value END END")
-    return (f"SELECT {cols}\nFROM (SELECT {valid} AS v "
+    return (f"SELECT {cols}{kept}\nFROM (SELECT {valid} AS v{kept} "
             f"FROM feed_messages WHERE topic = '{feed.topic}')")
 
 
-DECODE_SQL = {f.name: _decode_sql(f) for f in ALL_FEEDS}
+DECODE_SQL = {f.name: decode_sql(f) for f in ALL_FEEDS}
 DECODE_USER_MESSAGES_SQL = DECODE_SQL["users"]
 DECODE_DEVICE_MESSAGES_SQL = DECODE_SQL["devices"]
 DECODE_APP_MESSAGES_SQL = DECODE_SQL["applications"]

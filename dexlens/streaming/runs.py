@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.functions.periods import REPORT_DAY
+from dexlens.plans import refresh
 from dexlens.session import new_run_dir
-from dexlens.streaming import jobs
+from dexlens.streaming import jobs, live
 
 MESSAGE_FILES = "feed_messages.parquet"
 
@@ -126,6 +127,23 @@ def cross_feed_stream_job(spark: SparkSession, base_dir: str, as_of=REPORT_DAY)
     return out
 
 
+def run_all_streams(spark: SparkSession, base_dir: str, as_of=REPORT_DAY) -> DataFrame:
+    """Runs the whole live side over every message; returns what each result table holds by day."""
+    job = live.start(spark, offline_source(base_dir, spark), new_run_dir(spark, "live"), as_of)
+    job.await_all()
+    return refresh.stored_totals({name: table.current(spark) for name, table in job.tables.items()})
+
+
+def revise_daily_satisfaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily satisfaction as published on time and as revised by all messages since."""
+    source, out = offline_source(base_dir, spark), new_run_dir(spark, "live")
+    live.start_landing(spark, source, out).await_all()
+    job = live.start_revised_satisfaction(spark, source, out)
+    job.await_all()
+    return job.result(spark, live.REVISED).select("dimension", "group", "date", "published_score", "published_rows",
+                                                  "avg_sentiment_score", "joined_rows")
+
+
 # ---------------------------------------------------------------------------
 # Checks in DuckDB SQL: the batch indicators over the decoded messages, which is
 # what each streaming job must hold once every message has been processed.
