@@ -8,7 +8,8 @@
     stream {users,devices,applications,cross_feed,all} --out DIR
            (--kafka SERVERS | --path DIR [--pattern GLOB]) [--as-of YYYY-MM-DD] [--catch-up]
         Start streaming jobs; with --catch-up process what is available and stop,
-        otherwise run every 30 seconds until a query stops.
+        otherwise run every 30 seconds until a query stops. ``all`` keeps the fifteen
+        result tables of the monthly refresh up to date.
 
 Without --as-of, risk lists look back from today.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import SparkSession
 from dexlens.plans import jobs, refresh
 from dexlens.session import build_session
 from dexlens.streaming import jobs as streams
+from dexlens.streaming import live
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -66,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         source = streams.StreamSource(path=args.path, file_pattern=args.pattern, kafka_servers=args.kafka,
                                       available_now=args.catch_up)
         if args.which == "all":
-            job = streams.start_all_jobs(spark, source, args.out, as_of=args.as_of)
+            job = live.start(spark, source, args.out, args.as_of)
         else:
             starter = getattr(streams, f"start_{args.which}_job")
             kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(starter).parameters else {}
