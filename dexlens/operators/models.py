@@ -6,12 +6,15 @@ weighted sums that run as partial aggregates, so every application is fitted
 in the same pass with no per-group Python.  The feedback model
 assembles same-day telemetry per answer with the pre-aggregated joins of the
 satisfaction indicators, and trains a logistic regression with Spark ML, whose
-optimiser aggregates gradients across the cluster.
+optimiser aggregates gradients across the cluster.  Dissatisfied users are
+predicted from their own history, by a model of how the month before turned out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions import rules
@@ -145,3 +148,69 @@ def _vector_to_array(c: str):
     from pyspark.ml.functions import vector_to_array
     return vector_to_array(F.col(c))
 
+
+
+FOLLOWED_DAYS = 30  # how far ahead dissatisfied users are predicted
+HISTORY = ["score_balance", "negative_share", "answer_count", "busy_device_share", "unencrypted_share", "crashing_app_share"]
+
+
+def _before(rows: DataFrame, day: dt.date) -> DataFrame:
+    return rows.where(F.col("record_date") < F.lit(day))
+
+
+def _following(answers: DataFrame, day: dt.date) -> DataFrame:
+    """Per user: scored answers in the days from ``day`` on, and the negative ones; copies count once."""
+    later = F.col("record_date").between(F.lit(day), F.lit(day + dt.timedelta(days=FOLLOWED_DAYS - 1)))
+    return (answers.where(later & F.col("score_sentiment").isNotNull()).distinct().groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("later_answers"),
+                 F.count_if(F.col("score_sentiment") <= NEGATIVE_SCORE).alias("later_negative_answers")))
+
+
+def user_history(users: DataFrame, devices: DataFrame, apps: DataFrame, answers: DataFrame, day: dt.date) -> DataFrame:
+    """What is known before ``day`` of every user with a row before it.
+
+    Means are drawn towards a neutral value by two more rows, so a user with little or no history is
+    near it and no value is missing.
+    """
+    def share(flag: Column) -> Column:
+        return F.count_if(flag) / (F.count(F.lit(1)) + 2)
+
+    score = F.col("score_sentiment")
+    told = _before(answers, day).where(score.isNotNull()).distinct().groupBy("user_id").agg(
+        (F.sum(score - 3) / (F.count(F.lit(1)) + 2)).alias("score_balance"),
+        share(score <= NEGATIVE_SCORE).alias("negative_share"),
+        F.log1p(F.count(F.lit(1))).alias("answer_count"))
+    owned = _before(devices, day).groupBy("user_id").agg(
+        share((F.col("cpu_usage") > 85) | (F.col("ram_usage") > 85)).alias("busy_device_share"),
+        share(~F.col("is_encrypted")).alias("unencrypted_share"))
+    used = _before(apps, day).groupBy("user_id").agg(share(F.col("crash_rate") > 0.3).alias("crashing_app_share"))
+    known = _before(users, day).select(F.col("id").alias("user_id")).distinct()
+    return (known.join(told, "user_id", "left").join(owned, "user_id", "left").join(used, "user_id", "left")
+            .fillna(0.0, HISTORY))
+
+
+def predict_dissatisfied_users(users: DataFrame, devices: DataFrame, apps: DataFrame, answers: DataFrame,
+                               as_of: dt.date) -> DataFrame:
+    """Per user seen before ``as_of``: the chance of a negative answer in the 30 days from then on.
+
+    The model learns which histories before the last 30 days were followed by a negative answer in them,
+    and is applied to the histories up to ``as_of``. What the users answered since is returned beside it.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    start = as_of - dt.timedelta(days=FOLLOWED_DAYS)
+    feeds = users, devices, apps, answers
+    learned = user_history(*feeds, start).join(_following(_before(answers, as_of), start), "user_id").select(
+        *HISTORY, (F.col("later_negative_answers") > 0).cast("double").alias("label"))
+    # A neutral user of each kind keeps the model defined when nobody answered.
+    neutral = users.sparkSession.range(2).select(*[F.lit(0.0).alias(c) for c in HISTORY], F.col("id").cast("double").alias("label"))
+    checkpoint_root(users.sparkSession)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=HISTORY, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ]).fit(learned.unionByName(neutral).checkpoint())
+    scored = model.transform(user_history(*feeds, as_of)).select("user_id", _vector_to_array("probability")[1].alias("probability"))
+    return scored.join(_following(answers, as_of), "user_id", "left").fillna(0, ["later_answers", "later_negative_answers"])

@@ -392,3 +392,9 @@ def forecast_app_crash_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_negative_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.predict_negative_feedback(_s(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir))
+
+
+def predict_dissatisfied_users(spark: SparkSession, base_dir: str, as_of="2025-03-01") -> DataFrame:
+    """Per user, the chance of a negative answer in the 30 days from ``as_of``, and the answers that followed."""
+    return models.predict_dissatisfied_users(_u(spark, base_dir), _d(spark, base_dir), _a(spark, base_dir),
+                                             _s(spark, base_dir), resolve_as_of(as_of))

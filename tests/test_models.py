@@ -7,8 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dexlens.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USERS
 from dexlens.operators import models
+from dexlens.operators.cleaning import CLEAN_FEEDS_CTE
 from dexlens.plans import jobs
+from tests.conftest import sf_dir
+from tests.helpers import duck
 
 DAY = dt.date(2025, 1, 1)
 
@@ -72,3 +76,32 @@ def test_feedback_model_scores_every_answer(spark, sf001):
     assert out.count() == answers.count()
     assert out.select("sentiment_id").distinct().count() == answers.select("sentiment_id").distinct().count()
     assert out.where((F.col("negative_probability") < 0) | (F.col("negative_probability") > 1)).count() == 0
+
+
+def ranked_right(rows):
+    """Of all pairs of a user with and one without a later negative answer, the share ranked in that order."""
+    answered = [(r.probability, r.later_negative_answers > 0) for r in rows if r.later_answers]
+    yes, no = ([p for p, negative in answered if negative is kind] for kind in (True, False))
+    return np.mean([(p > q) + (p == q) / 2 for p in yes for q in no])
+
+
+def test_dissatisfied_users_are_predicted_from_their_history(spark):
+    base = sf_dir("sf0.1")
+    rows = jobs.predict_dissatisfied_users(spark, base).collect()
+    expected = CLEAN_FEEDS_CTE + """
+        SELECT u.id, count(s.user_id), count(s.user_id) FILTER (WHERE s.score_sentiment <= 2)
+        FROM (SELECT DISTINCT id FROM users WHERE record_date < '2025-03-01') u
+        LEFT JOIN (SELECT DISTINCT * FROM answers WHERE score_sentiment IS NOT NULL
+                   AND record_date BETWEEN '2025-03-01' AND '2025-03-30') s ON s.user_id = u.id
+        GROUP BY u.id"""
+    assert sorted((r.user_id, r.later_answers, r.later_negative_answers) for r in rows) == sorted(
+        duck(base).execute(expected).fetchall())
+    assert all(0 <= r.probability <= 1 for r in rows)
+    assert ranked_right(rows) > 0.68
+
+
+def test_dissatisfied_users_without_any_answer(spark):
+    feeds = [jobs.clean_feed(spark, sf_dir("odd"), feed) for feed in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)]
+    rows = models.predict_dissatisfied_users(*feeds[:3], feeds[3].limit(0), dt.date(2025, 2, 1)).collect()
+    assert rows and all(abs(r.probability - 0.5) < 0.01 and r.later_answers == 0 for r in rows)
+    assert models.predict_dissatisfied_users(*feeds, dt.date(2020, 1, 1)).count() == 0

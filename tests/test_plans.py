@@ -17,7 +17,8 @@ def _is_job(fn) -> bool:
 # Jobs that run work while building their result (writes, model fitting, graph rounds) are left out.
 BATCH_JOBS = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and _is_job(fn)
-              and name not in ("publish_feed_messages", "predict_negative_feedback", "shared_device_user_groups")]
+              and name not in ("publish_feed_messages", "predict_negative_feedback", "predict_dissatisfied_users",
+                               "shared_device_user_groups")]
 
 
 def plan_of(df) -> str:
