@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dexlens.functions.repeats import repeated_rows
+from dexlens.functions.repeats import spread_pairs
 from dexlens.operators.cleaning import CLEAN_FEEDS_CTE
 
 KEYS = ["user_id", "record_date"]
@@ -30,14 +30,16 @@ def _known_user_ids(users: DataFrame) -> DataFrame:
 
 
 def _context_rows(answers: DataFrame, devices: DataFrame, apps: DataFrame) -> DataFrame:
-    d = devices.select("user_id", "record_date", "model", "os", "cpu_usage", "ram_usage")
-    a = apps.select("user_id", "record_date", "total_active_days")
-    return answers.join(d, KEYS).join(a, KEYS)
+    """Per answer (a row with a count ``n`` stands for several), every same-day (device row, application row) pair.
 
-
-def _context_columns() -> list:
-    return ["user_id", F.col("record_date").alias("date"), "model", "os",
-            "total_active_days", "cpu_usage", "ram_usage"]
+    Equal rows are counted before they are paired, and a user-day with very many rows is paired by many tasks.
+    """
+    daily = answers.groupBy(*KEYS).agg(F.sum("n").alias("n"))
+    d = devices.groupBy(*KEYS, "model", "os", "cpu_usage", "ram_usage").agg(F.count(F.lit(1)).alias("many_n"))
+    a = apps.groupBy(*KEYS, "total_active_days").agg(F.count(F.lit(1)).alias("apps"))
+    few = a.join(daily, KEYS).select(*KEYS, "total_active_days", (F.col("apps") * F.col("n")).alias("few_n"))
+    return spread_pairs(d, few, KEYS).select(
+        "user_id", F.col("record_date").alias("date"), "model", "os", "total_active_days", "cpu_usage", "ram_usage")
 
 
 def negative_feedback_context(answers: DataFrame, users: DataFrame, devices: DataFrame,
@@ -47,9 +49,9 @@ def negative_feedback_context(answers: DataFrame, users: DataFrame, devices: Dat
     The user check is a semi-join on the user id (any day), so several
     snapshots of a user do not repeat the listing.
     """
-    neg = (negative_answers(answers).select("user_id", "record_date")
+    neg = (negative_answers(answers).select(*KEYS, F.lit(1).alias("n"))
            .join(_known_user_ids(users), "user_id", "left_semi"))
-    return _context_rows(neg, devices, apps).select(*_context_columns())
+    return _context_rows(neg, devices, apps)
 
 
 def negative_feedback_context_inner(answers: DataFrame, users: DataFrame, devices: DataFrame,
@@ -59,10 +61,8 @@ def negative_feedback_context_inner(answers: DataFrame, users: DataFrame, device
     Users are reduced to a count per id before the join, and rows are repeated
     by that count, instead of joining every snapshot row.
     """
-    snapshots = users.groupBy(F.col("id").alias("user_id")).agg(F.count(F.lit(1)).alias("snapshots"))
-    neg = negative_answers(answers).select("user_id", "record_date").join(snapshots, "user_id")
-    rows = _context_rows(neg, devices, apps)
-    return repeated_rows(rows, "snapshots").select(*_context_columns())
+    snapshots = users.groupBy(F.col("id").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
+    return _context_rows(negative_answers(answers).select(*KEYS).join(snapshots, "user_id"), devices, apps)
 
 
 def _answer_totals(answers: DataFrame) -> DataFrame:

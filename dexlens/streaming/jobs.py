@@ -269,9 +269,8 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
 
     if not only or "known_users" in only or "negative_feedback_context" in only:
         # A user counts as known whatever its day, so this stream has no event time.
-        known_ids = clean_stream(spark, source, USERS).groupBy(F.col("id").alias("user_id")).agg(
-            F.min("record_date").alias("first_date"))
-        start_query(job, "known_users", known_ids, "update", users_landed, out_dir, source)
+        known_ids = clean_stream(spark, source, USERS).select(F.col("id").alias("user_id")).dropDuplicates(["user_id"])
+        start_query(job, "known_users", known_ids, "append", users_landed, out_dir, source)
         if source.available_now:
             # A catch-up run lands the users it can see before matching answers to them.
             job.queries["known_users"].awaitTermination()
@@ -288,7 +287,7 @@ def start_cross_feed_job(spark: SparkSession, source: StreamSource, out_dir: str
         def sink(batch: DataFrame, epoch_id: int) -> None:
             session = batch.sparkSession
             if path_exists(session, users_landed.schema_path):
-                known = users_landed.batches(session).select("user_id").distinct()
+                known = users_landed.batches(session).select("user_id")  # each user once
             else:
                 known = session.createDataFrame([], "user_id string")
             table.write(batch.join(known, "user_id", "left_semi"), epoch_id)

@@ -314,3 +314,25 @@ def test_rows_are_repeated_by_large_counts(spark):
     from dexlens.functions.repeats import repeated_rows
     df = spark.createDataFrame([("a", 25_001), ("b", 0), ("c", 1), ("d", 10_000)], "k string, n long")
     assert dict(repeated_rows(df, "n").groupBy("k").count().collect()) == {"a": 25_001, "c": 1, "d": 10_000}
+
+
+def test_pairs_of_a_hot_key_come_from_many_tasks(spark):
+    """Nearly all rows share one key, and a third of them are equal."""
+    from dexlens.functions.repeats import spread_pairs
+    rows = [("hot", i % 400, 3) for i in range(400)] + [("hot", -1, 25_000), ("cold", 1, 2), ("alone", 1, 1)]
+    many = spark.createDataFrame(rows, "k string, v int, many_n long")
+    few = spark.createDataFrame([("hot", "a", 1), ("hot", "b", 2), ("cold", "a", 3), ("other", "a", 9)],
+                                "k string, w string, few_n long")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = spread_pairs(many, few, ["k"], part_rows=500)
+        tasks = pairs.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        found = {tuple(r)[:3]: r[3] for r in pairs.groupBy("k", "v", "w").count().collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    expected = many.join(few, "k").selectExpr("k", "v", "w", "many_n * few_n").collect()
+    assert found == {tuple(r)[:3]: r[3] for r in expected}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
