@@ -14,29 +14,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dexlens import session
 from dexlens.llm.hashing import ragged
+from dexlens.llm.texts import with_names_free
 from dexlens.llm.words import ALPHANUMERIC, Words, batches, covered
 
 WINDOW = 10
 BLOCK_CHARS = 32_000_000
+PART_WORDS = 1_000_000
 FOUND = "_found"
 FOUND_TYPE = "struct<n_words: bigint, n_hit: bigint, longest: bigint, items: array<string>, hits: binary>"
 
 
 class BenchmarkSuffixes:
-    """The first ``window`` words of every suffix of some items; of a shorter item only the whole."""
+    """The first ``window`` words of every suffix of some items; of a shorter item only the whole.
+
+    Each word is stored once, as a hash: about 1.5 bytes for each character. A suffix is the place of its
+    first word among them.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
         self.names = [name for name, _ in items]
+        self.window = window
         words = Words([text for _, text in items], ALPHANUMERIC, lower=True)
-        counts = np.diff(words.first)
-        suffixes = np.where(counts >= window, counts - window + 1, np.minimum(counts, 1))
-        self.item = np.repeat(np.arange(len(items)), suffixes)
-        first = ragged(words.first[:-1], suffixes)
-        self.offset = first - words.first[self.item]
-        self.size = np.minimum(counts[self.item], window)
-        padded = np.append(words.hashes, np.zeros(window, np.uint64))
-        self.words = padded[first[:, None] + np.arange(window)] if len(first) else np.empty((0, window), np.uint64)
+        self.hashes = words.hashes
+        self.first = words.first  # the first word of each item
+
+    def describe(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, first word in the item, and number of words of the suffixes at some places."""
+        item = np.searchsorted(self.first, places, "right") - 1
+        return item, places - self.first[item], np.minimum(np.diff(self.first)[item], self.window)
+
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All suffixes and their numbers of words, some at a time."""
+        for low in range(0, len(self.hashes), PART_WORDS):
+            places = np.arange(low, min(low + PART_WORDS, len(self.hashes)))
+            item, _, size = self.describe(places)
+            whole = places + size <= self.first[item + 1]
+            yield places[whole], size[whole]
 
 
 class SuffixArray:
@@ -77,28 +92,28 @@ class SuffixArray:
 
     def find(self, suffixes: BenchmarkSuffixes) -> tuple[np.ndarray, np.ndarray]:
         """All occurrences: the word where each begins, and the suffix found there."""
-        alive = np.arange(len(suffixes.item)) if len(self.places) else np.empty(0, np.int64)
-        low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(self.places))
-        done = []
-        for j in range(suffixes.words.shape[1]):
-            wanted = suffixes.words[alive, j]
-            at = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
-            known = self._hashes[at] == wanted if len(at) else np.empty(0, bool)
-            alive, low, high, word = alive[known], low[known], high[known], at[known] + 1
-            low, high = self._bound(low, high, j, word), self._bound(low, high, j, word + 1)
-            left = low < high
-            ended = left & (suffixes.size[alive] == j + 1)
-            done.append((alive[ended], low[ended], high[ended]))
-            left &= ~ended
-            alive, low, high = alive[left], low[left], high[left]
+        done = [(np.empty(0, np.int64),) * 3]
+        for alive, size in suffixes.parts() if len(self.places) else ():
+            low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(self.places))
+            for j in range(suffixes.window):
+                wanted = suffixes.hashes[alive + j]
+                at = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
+                known = self._hashes[at] == wanted
+                alive, size, low, high, word = alive[known], size[known], low[known], high[known], at[known] + 1
+                low, high = self._bound(low, high, j, word), self._bound(low, high, j, word + 1)
+                left = low < high
+                ended = left & (size == j + 1)
+                done.append((alive[ended], low[ended], high[ended]))
+                left &= ~ended
+                alive, size, low, high = alive[left], size[left], low[left], high[left]
         found, low, high = (np.concatenate(x) for x in zip(*done))
         return self.places[ragged(low, high - low)], np.repeat(found, high - low)
 
 
 def longest_matches(words: Words, suffixes: BenchmarkSuffixes) -> tuple[np.ndarray, ...]:
     """Verbatim matches that can't be made longer: item, its first word, first document word, words."""
-    places, found = SuffixArray(words, suffixes.words.shape[1]).find(suffixes)
-    item, offset, size = suffixes.item[found], suffixes.offset[found], suffixes.size[found]
+    places, found = SuffixArray(words, suffixes.window).find(suffixes)
+    item, offset, size = suffixes.describe(found)
     order = np.lexsort((places, places - offset, item))
     item, offset, size, places = item[order], offset[order], size[order], places[order]
     new = np.ones(len(order), bool)
@@ -151,11 +166,16 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     Words are runs of letters and digits, in any case for A to Z. A run of ``window`` words of an item
     counts, or the whole of a shorter item. Items without words match nothing, and rows without
     ``item_id`` mark words but aren't named. A NULL text has no words. Each block of the benchmark
-    adds one pass over the rows.
+    adds one pass over the rows, which are written to the shared work folder in between, so that no
+    worker holds more than one block.
     """
     docs = docs.drop(FOUND).withColumn(FOUND, F.lit(None).cast(FOUND_TYPE))
     schema = docs.schema
-    for block in _blocks(benchmark):
+    for number, block in enumerate(_blocks(benchmark)):
+        if number:
+            folder = session.new_run_dir(docs.sparkSession, "benchmark-text")
+            docs.write.parquet(folder)
+            docs = docs.sparkSession.read.schema(schema).parquet(folder)
         sent = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(block, window))
 
         def search(batches_in: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -175,7 +195,8 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark passage, with their columns unchanged."""
-    return with_matches(docs, benchmark, window).where(f"{FOUND}.n_hit = 0").drop(FOUND)
+    return with_names_free(docs, [FOUND], lambda own: with_matches(own, benchmark, window).where(
+        f"{FOUND}.n_hit = 0").drop(FOUND))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens import session
+from dexlens.llm.texts import with_names_free
 from dexlens.llm.words import ALPHANUMERIC, Words, batches, covered
 
 WINDOW = 5
@@ -231,7 +232,7 @@ def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     toxic_words = learn_toxic_words(docs, labels)
     cutoffs = learn_cutoffs(with_facts(docs.select("doc_id", "lang", "text"), toxic_words).drop("text"), labels)
-    return with_facts(docs, toxic_words).where(passes(cutoffs)).drop(FACTS)
+    return with_names_free(docs, [FACTS], lambda own: with_facts(own, toxic_words).where(passes(cutoffs)).drop(FACTS))
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from dexlens import session
 from dexlens.llm.hashing import SliceHasher
+from dexlens.llm.texts import with_names_free
 from dexlens.llm.words import Words, batches, covered
 
 LENGTH = 400
@@ -299,9 +300,13 @@ def without_repeated_text(docs: DataFrame, length: int = LENGTH, words: int | No
     and texts without repeated strings, stay as they are.
     """
     cuts = cut_texts(docs, length, words=words).select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("kept").alias("_kept"))
-    keyed = docs.withColumns({"_key": _key(), "_check": F.hash("text")}).join(cuts, ["_key", "_check"], "left")
-    left = keyed.where("_kept is null or _kept != ''").withColumn("text", F.coalesce("_kept", "text"))
-    return left.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+    def cut(docs: DataFrame) -> DataFrame:
+        keyed = docs.withColumns({"_key": _key(), "_check": F.hash("text")}).join(cuts, ["_key", "_check"], "left")
+        left = keyed.where("_kept is null or _kept != ''").withColumn("text", F.coalesce("_kept", "text"))
+        return left.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+    return with_names_free(docs, ["_key", "_check", "_kept"], cut)
 
 
 def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dexlens import session
 from dexlens.llm.hashing import SliceHasher, mix
-from dexlens.llm.texts import groups, text_keys, texts_of
+from dexlens.llm.texts import groups, text_keys, texts_of, with_names_free
 from dexlens.llm.words import Words, batches
 from dexlens.operators.graph import components
 
@@ -145,18 +145,22 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
                                           F.max("parent_n").alias("parent_n")).where("n > 1")
-        # Runs often gather the same texts again; one such bucket is enough.
-        sizes = sizes.groupBy("n", "members").agg(F.min(F.struct("path", "parent_n")).alias("of")).select("n", "of.*")
-        nodes.drop("parent_n").join(sizes, "path").write.parquet(f"{folder}/depth-{depth}")
-        kept = spark.read.schema("path long, id long, n long, parent_n long").parquet(f"{folder}/depth-{depth}")
         # Texts that stay together when split are alike; splitting them again would not help.
         last = F.lit(depth == DEPTH) | (F.col("n") <= BUCKET) | (F.col("n") * 2 > F.coalesce("parent_n", F.lit(2**40)))
-        ready = _in_blocks(kept.where(last), "path", BUCKET).join(sketches.select("id", "sketch"), "id")
+        # Runs often gather the same texts again; one such bucket is enough where it is compared whole. Each
+        # is split its own way.
+        sizes = sizes.withColumn("last", last).groupBy("n", "members", "last", F.when(~last, F.col("path"))).agg(
+            F.min("path").alias("path")).select("path", "n", "last")
+        nodes.drop("parent_n").join(sizes, "path").write.parquet(f"{folder}/depth-{depth}")
+        kept = spark.read.schema("path long, id long, n long, last boolean").parquet(f"{folder}/depth-{depth}")
+        ready = _in_blocks(kept.where("last"), "path", BUCKET).join(sketches.select("id", "sketch"), "id")
         links.append(_by_block(ready.select("path", "block", "id", "sketch"), "path", _likely, "a long, b long"))
-        split = kept.where(~last)
+        split = kept.where("not last")
         if depth == DEPTH or split.isEmpty():
             break
-        place = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH)).cast("int")
+        # The step is odd and SKETCH a power of two, so a bucket's branches look at different places.
+        step = 2 * F.pmod(F.xxhash64("path", F.lit(1)), F.lit(SKETCH // 2)) + 1
+        place = F.pmod(F.pmod(F.xxhash64("path", F.lit(0)), F.lit(SKETCH)) + F.col("branch") * step, F.lit(SKETCH)).cast("int")
         nodes = (split.join(sketches.select("id", "sketch"), "id")
                  .select("path", "id", "n", "sketch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
                  .select("id", F.xxhash64("path", place, F.get("sketch", place)).alias("path"), F.col("n").alias("parent_n")))
@@ -230,9 +234,12 @@ def with_classes(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class: the one with the smallest ``doc_id``. Columns stay as they are."""
-    rows = with_classes(docs).select("class_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id")
-    return rows.groupBy("class_id").agg(F.min_by("row", order).alias("row")).select("row.*")
+    def keep(docs: DataFrame) -> DataFrame:
+        rows = with_classes(docs).select("class_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+        order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id")
+        return rows.groupBy("class_id").agg(F.min_by("row", order).alias("row")).select("row.*")
+
+    return with_names_free(docs, ["class_id", "n_links", "_key", "_check", "_class", "_links"], keep)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,16 @@ def text_keys() -> list[Column]:
     return [F.xxhash64(text).alias("key"), F.hash(text).alias("check")]
 
 
+def with_names_free(docs: DataFrame, names: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``work``, which needs columns of these names for itself.
+
+    Columns of ``docs`` that are called so have other names meanwhile, and come back unchanged.
+    """
+    longer = "_" * (1 + max(map(len, docs.columns)))  # no column can end like this
+    own = {c: c + longer for c in docs.columns if c.lower() in names}
+    return work(docs.withColumnsRenamed(own)).withColumnsRenamed({other: c for c, other in own.items()})
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text`` once for each (key, check) in ``wanted``, with the other columns of ``wanted``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens import session
+from dexlens.functions.repeats import repeated_rows
 
 LISTED = [
     ("allow", "com/"),
@@ -61,27 +62,49 @@ def with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.size(F.array_except("rule", "tokens")) == 0)
 
 
-def learn_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations (tokens, confidence) that tell bad URLs, from rows of (tokens, bad).
+def with_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rows with the names that ``aliases`` (token, name) gives their ``tokens``; those without any go."""
+    others = [c for c in rows.columns if c != "tokens"]
+    named = rows.withColumn("own", F.col("tokens")).withColumn("token", F.explode("tokens")).join(aliases, "token")
+    return named.groupBy("own", *others).agg(F.collect_set("name").alias("tokens")).drop("own")
+
+
+def learn_rules(labelled: DataFrame, min_pages: int = MIN_PAGES,
+                min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """Token combinations (tokens, confidence) that tell bad URLs, from rows of (tokens, bad), and aliases.
 
     A combination must occur in ``min_pages`` bad pages, however many pages are labelled. Its confidence
     is the share of bad ones among all labelled pages that have it.
+
+    Tokens that occur in the same labelled pages count as one, under the name that ``aliases`` (token, name)
+    gives them. A token that is a rule by itself joins no combination, as that would block no other page.
     """
     spark = labelled.sparkSession
     folder = session.new_run_dir(spark, "url-rules")
     # URLs differ mostly in their numbers, so many pages have the same tokens.
-    labelled = labelled.where("bad is not null and size(tokens) > 0")
-    labelled.groupBy("tokens").agg(
+    labelled.where("bad is not null and size(tokens) > 0").groupBy("tokens").agg(
         F.count("*").alias("pages"), F.count_if("bad").alias("bad")).write.parquet(f"{folder}/labelled")
     known = spark.read.schema("tokens array<string>, pages long, bad long").parquet(f"{folder}/labelled")
-    bad = labelled.where("bad").select("tokens")
+    same_pages = [F.bit_xor(F.xxhash64("tokens", F.lit(i))).alias(f"pages_{i}") for i in (1, 2)]
+    each = known.select("*", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.sum("pages").alias("pages"), F.sum("bad").alias("bad"), *same_pages).where(F.col("bad") >= min_pages)
+    each.groupBy("pages", "bad", "pages_1", "pages_2").agg(
+        F.min("token").alias("name"), F.collect_list("token").alias("tokens")).select(
+        F.explode("tokens").alias("token"), "name", (F.col("bad") / F.col("pages")).alias("confidence")).write.parquet(f"{folder}/aliases")
+    aliases = spark.read.schema("token string, name string, confidence double").parquet(f"{folder}/aliases")
+    alone = aliases.where(F.col("confidence") >= min_confidence).select(F.array("name").alias("tokens"), "confidence").distinct()
+    with_names(known, aliases.where(F.col("confidence") < min_confidence).drop("confidence")).write.parquet(f"{folder}/open")
+    known = spark.read.schema("pages long, bad long, tokens array<string>").parquet(f"{folder}/open")
+    bad = repeated_rows(known, "bad").select("tokens")
     # Half a page less, so that rounding can't ask for one more.
     model = FPGrowth(itemsCol="tokens", minSupport=min(1.0, (min_pages - 0.5) / max(1, bad.count()))).fit(bad)
-    model.freqItemsets.where(F.col("freq") >= min_pages).select(F.col("items").alias("tokens")).write.parquet(f"{folder}/frequent")
+    model.freqItemsets.where((F.col("freq") >= min_pages) & (F.size("items") > 1)).select(
+        F.col("items").alias("tokens")).write.parquet(f"{folder}/frequent")
     frequent = spark.read.schema("tokens array<string>").parquet(f"{folder}/frequent")
     with_fitting(known, frequent).groupBy(F.col("rule").alias("tokens")).agg(
-        (F.sum("bad") / F.sum("pages")).alias("confidence")).where(F.col("confidence") >= min_confidence).write.parquet(f"{folder}/rules")
-    return spark.read.schema("tokens array<string>, confidence double").parquet(f"{folder}/rules")
+        (F.sum("bad") / F.sum("pages")).alias("confidence")).where(F.col("confidence") >= min_confidence).unionByName(
+        alone).write.parquet(f"{folder}/rules")
+    return spark.read.schema("tokens array<string>, confidence double").parquet(f"{folder}/rules"), aliases.select("token", "name")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -98,9 +121,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str
     host, path = host_and_path(F.col("url"))
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     judged = pages.withColumns({"host": host, "path": path}).withColumns({"rule": rule, "verdict": verdict})
-    learned = learn_rules(labelled.select(url_tokens(*host_and_path(F.col("url"))).alias("tokens"), "bad"))
+    learned, aliases = learn_rules(labelled.select(url_tokens(*host_and_path(F.col("url"))).alias("tokens"), "bad"))
     open_urls = judged.where("verdict is null and host != ''").select("url", "host", "path").distinct()
-    blocked = fitting_rules(open_urls.select("url", url_tokens(F.col("host"), F.col("path")).alias("tokens")), learned)
+    tokens = open_urls.select("url", url_tokens(F.col("host"), F.col("path")).alias("tokens"))
+    blocked = fitting_rules(with_names(tokens, aliases), learned)
     return judged.drop("confidence").join(blocked, "url", "left").withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("confidence").isNotNull(), "block"), F.lit("allow")))
 

@@ -1,6 +1,7 @@
 """Quality rules, resampling, URL rules and sharding, on made-up rows."""
 
 import collections
+import itertools
 import random
 import re
 import zlib
@@ -137,12 +138,36 @@ def test_rules_need_no_more_bad_pages_in_a_larger_table(spark):
 
     def learned(bad_pages):
         bad = spark.range(bad_pages).select(F.array(F.lit("host:org"), F.lit("path:casino")).alias("tokens"), F.lit(True).alias("bad"))
-        return {frozenset(r.tokens): r.confidence for r in url_rules.learn_rules(good.union(bad)).collect()}
+        return {frozenset(r.tokens): r.confidence for r in url_rules.learn_rules(good.union(bad))[0].collect()}
 
-    assert learned(20) == {frozenset(["path:casino"]): 1, frozenset(["host:org", "path:casino"]): 1}
+    assert learned(20) == {frozenset(["path:casino"]): 1}
     assert learned(19) == {}
 
 
+def test_rules_give_the_verdicts_of_all_combinations(spark):
+    """Made-up URLs: some words are bad only together, and one long path is shared by bad pages alone."""
+    rnd = random.Random(12)
+    rows = [(rnd.sample("abcdef", rnd.randrange(1, 5)), None) for _ in range(900)]
+    rows = [(tokens, {"a", "b"} <= set(tokens) or {"c", "d", "e"} <= set(tokens)) for tokens, _ in rows]
+    rows += [([f"long{i}" for i in range(14)] + ["a"], True)] * 25
+    rules, aliases = url_rules.learn_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"))
+    assert rules.count() < 100
+    urls = [list(c) for n in range(1, 7) for c in itertools.combinations("abcdef", n)] + [["long3", "f"], ["long1", "long2"], ["x"]]
+    table = spark.createDataFrame([(str(i), u) for i, u in enumerate(urls)], "url string, tokens array<string>")
+    blocked = {int(r.url) for r in url_rules.fitting_rules(url_rules.with_names(table, aliases), rules).collect()}
+
+    def blocks(tokens):
+        for size in range(1, len(tokens) + 1):
+            for combination in itertools.combinations(tokens, size):
+                having = [bad for own, bad in rows if set(combination) <= set(own)]
+                if sum(having) >= url_rules.MIN_PAGES and sum(having) >= url_rules.MIN_CONFIDENCE * len(having):
+                    return True
+        return False
+
+    assert blocked == {i for i, u in enumerate(urls) if blocks(u)}
+    assert 10 < len(blocked) < len(urls) - 10
+
+
 def test_shards_are_even_and_keep_copies_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "NUMBERED_ROWS", 70)
     rnd = random.Random(9)

@@ -6,8 +6,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from dexlens.llm import decontamination, repeated_text, similar_texts
+from dexlens.llm import decontamination, quality_rules, repeated_text, similar_texts
 from tests.llm.helpers import by_id, documents, prose, save
 
 
@@ -123,6 +124,44 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch):
     assert by_id((r.doc_id, r.n_links) for r in got) == want and _same_classes(got, rows, classes)
 
 
+def test_no_link_is_lost_when_many_buckets_are_split(spark, monkeypatch):
+    """Groups of equal size, each above the limit for a bucket: a split bucket must not stand for another one."""
+    monkeypatch.setattr(similar_texts, "BUCKET", 4)
+    rnd = random.Random(14)
+    rows = []
+    for group in range(150):
+        words = prose(rnd, 120, 100_000).split()
+        for i in range(9):
+            own = list(words)
+            own[rnd.randrange(120)] = f"new{i}"
+            rows.append((group * 10 + i, " ".join(own)))
+    links, classes = _links_by_force(rows)
+    got = similar_texts.with_classes(documents(spark, rows)).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: len(links[t]) for i, t in rows}
+    assert _same_classes(got, rows, classes)
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    rnd = random.Random(15)
+    passage = prose(rnd, 90)
+    rows = [(i, f"{prose(rnd, 150)} {passage}.") for i in range(6)] + [(7, None)]
+    names = ["class_id", "n_links", "_key", "_check", "_kept", "_class", "_links", "_found", "_FACTS", "row", "key", "found"]
+    docs = documents(spark, rows).withColumns({c: F.concat(F.lit(f"{c} of "), "doc_id") for c in names})
+    benchmark = spark.createDataFrame([("a", prose(rnd, 30, 10**6))], "item_id string, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    stages = {
+        "near copies": similar_texts.keep_one_of_each(docs),
+        "repeated text": repeated_text.without_repeated_text(docs),
+        "benchmark text": decontamination.remove_contaminated(docs, benchmark),
+        "quality rules": quality_rules.filter_documents(docs, labels),
+    }
+    for stage, left in stages.items():
+        assert left.columns == docs.columns, stage
+        kept = left.collect()
+        assert len(kept) >= 6, stage
+        assert all(r[c] == f"{c} of {r.doc_id}" for r in kept for c in names), stage
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = _near_copies()
     docs = documents(spark, rows)
