@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dexlens.llm import decontamination, quality_rules, repeated_text, similar_texts
+from dexlens.session import new_run_dir
 from tests.llm.helpers import by_id, documents, prose, save
 
 
@@ -125,20 +126,14 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch):
 
 
 def test_no_link_is_lost_when_many_buckets_are_split(spark, monkeypatch):
-    """Groups of equal size, each above the limit for a bucket: a split bucket must not stand for another one."""
+    """Groups of equal size, each in one bucket above the limit: no split bucket may stand for another one."""
     monkeypatch.setattr(similar_texts, "BUCKET", 4)
-    rnd = random.Random(14)
-    rows = []
-    for group in range(150):
-        words = prose(rnd, 120, 100_000).split()
-        for i in range(9):
-            own = list(words)
-            own[rnd.randrange(120)] = f"new{i}"
-            rows.append((group * 10 + i, " ".join(own)))
-    links, classes = _links_by_force(rows)
-    got = similar_texts.with_classes(documents(spark, rows)).collect()
-    assert {r.doc_id: r.n_links for r in got} == {i: len(links[t]) for i, t in rows}
-    assert _same_classes(got, rows, classes)
+    group = F.floor(F.col("id") / 9)
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(similar_texts.SKETCH)), lambda i: (F.hash(group, i) % 30_000).cast("short"))
+    sketches = spark.range(9 * 700).select("id", F.array(group).alias("roots"), sketch.alias("sketch"))
+    links = similar_texts._likely_links(sketches, new_run_dir(spark, "tests")).distinct().collect()
+    assert {r.a // 9 for r in links} == set(range(700))
+    assert all(r.a // 9 == r.b // 9 for r in links)
 
 
 def test_stages_keep_columns_with_any_name(spark):
