@@ -169,7 +169,7 @@ def message_arrival_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFram
     The lag is the arrival day (UTC) minus the message's ``record_date``; messages
     without a valid day are counted but have no lag.  The 95th and 99th
     percentiles tell how long a streaming watermark must wait to keep nearly
-    every row, which the default ten-minute delay does not.
+    every row.
     """
     day = strict_date(F.get_json_object(F.when(F.json_object_keys("value").isNotNull(), F.col("value")),
                                         "$.record_date"))
