@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
 Each rule rejects a document whose share of something (symbols, capitals, repeated lines, words that
-mark toxic texts, ...) is too high. How high is decided from labels, for each language: an exact
-binomial test shows for which cutoffs the rule rejects at most a small share of good documents, and
-among those the cutoff that separates best is taken. Where labels can't prove any cutoff, the rule
-rejects nothing.
+mark toxic texts, ...) is too high. One half of the labelled documents shows how telling each share is:
+how much more often bad documents reach it than good ones. That puts all rules on one scale, so a single
+cutoff on it sets them all. The other half decides the cutoff for each language: an exact binomial test
+shows which cutoffs reject at most a small share of good documents, and among those the one that
+separates best is taken. Where labels can't prove any cutoff, only the base rule rejects.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ RULES = {
     "toxic words": ("n_toxic_words", "n_words"),
 }
 STEPS = 200
+#: Scores are so many steps for each doubling of the odds.
+STEPS_A_DOUBLING = 8
+#: Documents of ordinary odds that each share's evidence is weighed against; rare shares then say little.
+PRIOR = 10.0
 FALSE_REJECTIONS = 0.05
 ERROR = 0.05
 #: Toxic words are learned from a sample of about so many labelled documents where more are labelled.
@@ -52,7 +57,7 @@ def _per_text(marks: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
 
 
 def _half(doc_id: Column) -> Column:
-    """Deals labelled documents into those that teach toxic words (0) and those that test them (1)."""
+    """Deals labelled documents into those that teach words and scores (0) and those that test cutoffs (1)."""
     return F.pmod(F.xxhash64(doc_id, F.lit("half")), F.lit(2))
 
 
@@ -172,7 +177,7 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
 
 
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> int | None:
-    """The cutoff step above which a rule rejects, from labelled documents counted by step.
+    """The score above which documents are rejected, from labelled documents counted by score.
 
     Cutoffs are tested from the mildest on, and testing stops at the first that isn't proven to
     reject at most ``share`` of good documents; so ``error`` holds for all of them together. Of the
@@ -188,32 +193,56 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float)
     return found
 
 
+def score_steps(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """How telling each step of a rule's share is, from labelled documents counted by step.
+
+    The score is the logarithm of the odds that bad documents rather than good ones reach the step,
+    against the odds of all labelled documents. It never falls as the share rises.
+    """
+    usual = (bad.sum() + 1) / (good.sum() + bad.sum() + 2)
+    reach_good, reach_bad = (np.cumsum(x[::-1])[::-1] for x in (good, bad))
+    odds = (reach_bad + PRIOR * usual) / (reach_good + PRIOR * (1 - usual)) * (1 - usual) / usual
+    return np.maximum.accumulate(np.clip(np.floor(STEPS_A_DOUBLING * np.log2(odds)), 0, STEPS).astype(int))
+
+
+def _by_step(counted: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of good and of bad documents for each value of a column of steps."""
+    return tuple(np.bincount(x[column].astype(int), x["count"], STEPS + 1) for x in (
+        counted[counted["quality"] == 1], counted[counted["quality"] == 0]))
+
+
 def learn_cutoffs(facts: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                   error: float = ERROR) -> dict[tuple[str, str | None], int]:
     """Cutoffs by (rule, language), from all labelled documents.
 
     With probability 1 - ``error``, the rules together reject at most ``false_rejections`` of the good
     documents of every language; good ones are neither of low quality nor toxic. Documents that the base
-    rule rejects don't take part, nor those that taught toxic words where these are tested. Several
-    labels of one document count as the worst of them; NULL ids and labels are left out.
+    rule rejects don't take part. Several labels of one document count as the worst of them; NULL ids and
+    labels are left out.
     """
+    folder = session.new_run_dir(facts.sparkSession, "quality-cutoffs")
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.when(F.coalesce(F.max("toxic"), F.lit(0)) == 0, F.min("quality")).otherwise(0).alias("quality"))
-    rows = facts.where(~base_failed()).select("doc_id", "lang", *(_step(r).alias(r) for r in RULES)).join(marks, "doc_id")
-    steps = rows.select(_half(F.col("doc_id")).alias("half"), "lang", "quality", F.explode(F.array(*(
-        F.struct(F.lit(r).alias("rule"), F.col(f"`{r}`").alias("step")) for r in RULES))).alias("of"))
-    # At most languages x rules x steps x 2 rows come back.
-    counted = steps.where("half = 1 or of.rule != 'toxic words'").groupBy("lang", "quality", "of.rule", "of.step").count().toPandas()
-    languages = {None if pd.isna(x) else x for x in counted["lang"]}
+    rows = facts.where(~base_failed()).select("doc_id", "lang", F.array(*map(_step, RULES)).alias("steps")).join(
+        marks, "doc_id").select(_half(F.col("doc_id")).alias("half"), "lang", "quality", "steps")
+    rows.write.parquet(folder)
+    rows = facts.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    # At most rules x steps x 2 rows come back, and then languages x steps x 2.
+    taught = rows.where("half = 0").select("quality", F.posexplode("steps").alias("rule", "step")).groupBy(
+        "quality", "rule", "step").count().toPandas()
+    scores = [score_steps(*_by_step(taught[taught["rule"] == i], "step")) for i in range(len(RULES))]
+    score = F.greatest(*(F.get(F.lit(own.tolist()), F.col("steps")[i]) for i, own in enumerate(scores)))
+    tested = rows.where("half = 1").groupBy("lang", "quality", score.alias("score")).count().toPandas()
+    languages = {None if pd.isna(x) else x for x in tested["lang"]}
     cutoffs = {}
     for language in languages:
-        own = counted[counted["lang"].isna() if language is None else counted["lang"] == language]
-        for rule in RULES:
-            good, bad = (np.bincount(x["step"].astype(int), x["count"], STEPS + 1) for x in (
-                own[(own["rule"] == rule) & (own["quality"] == 1)], own[(own["rule"] == rule) & (own["quality"] == 0)]))
-            cutoff = choose_cutoff(good, bad, false_rejections / len(RULES), error / len(RULES) / len(languages))
-            if cutoff is not None:
-                cutoffs[rule, language] = cutoff
+        own = tested[tested["lang"].isna() if language is None else tested["lang"] == language]
+        cutoff = choose_cutoff(*_by_step(own, "score"), false_rejections, error / len(languages))
+        if cutoff is not None:
+            # Scores rise with the share, so one on the score is one on each rule's share.
+            highest = {rule: int(np.searchsorted(s, cutoff, "right")) - 1 for rule, s in zip(RULES, scores, strict=True)}
+            cutoffs |= {(rule, language): step for rule, step in highest.items() if step < STEPS}
     return cutoffs
 
 

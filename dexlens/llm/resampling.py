@@ -23,6 +23,9 @@ from dexlens.llm.words import WORDS_AND_MARKS, Words, batches
 BUCKETS = 1 << 18
 #: Expected occurrences that a bucket's evidence is weighed against; rare words then say little.
 PRIOR = 5.0
+#: A bucket takes part if its count in the target is so many standard deviations from what the corpus lets
+#: expect. Otherwise the chance differences of all words of a long text would hide its few telling ones.
+DEVIATIONS = 4.0
 SEED = 1
 #: The target model is fitted on a sample of about so many good documents where more are labelled. Their
 #: ids go to all executors, so texts needn't be shuffled. The corpus model counts all documents.
@@ -69,14 +72,11 @@ def _count(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(counts: np.ndarray, prior: float = PRIOR) -> np.ndarray:
-    """Log ratio of target to corpus frequency for each bucket, drawn towards 0 where little is known.
-
-    Its mean over the target is taken off, so a text gains nothing from its length alone.
-    """
+    """Log ratio of target to corpus frequency for each bucket, and 0 where they may differ by chance."""
     raw, target = counts
     expected = raw * (target.sum() / max(1.0, raw.sum()))
     ratios = np.log((target + prior) / (expected + prior))
-    return ratios - (ratios * target).sum() / max(1.0, target.sum())
+    return np.where(np.abs(target - expected) > DEVIATIONS * np.sqrt(expected + 1), ratios, 0.0)
 
 
 def with_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:

@@ -67,6 +67,32 @@ def test_cutoffs_need_proof_and_spare_good_documents():
     assert quality_rules.choose_cutoff(good, bad, 0.01, 0.01) is None
 
 
+def test_scores_rise_with_the_share_of_bad_documents():
+    good, bad = np.zeros(201), np.zeros(201)
+    good[:20], good[60], bad[5], bad[40] = 50, 1, 30, 70
+    scores = quality_rules.score_steps(good, bad)
+    assert len(scores) == 201 and (np.diff(scores) >= 0).all() and scores[0] == 0
+    assert scores[20] > scores[19] and scores[200] == scores[40]  # nothing is known beyond the last document
+    assert not quality_rules.score_steps(np.zeros(201), np.zeros(201)).any()
+
+
+def test_one_cutoff_sets_all_rules_where_labels_are_few(spark):
+    """Made-up documents in two languages: one has enough good labelled ones to prove a cutoff, one has not."""
+    rnd, rows, labels = random.Random(10), [], []
+    for i in range(1000):
+        text = prose(rnd, 60, 5000)
+        if i % 5 == 0:
+            text = text.replace(" ", " ### ") if i % 2 else text.upper()
+        rows.append((i, text, "de" if i % 20 < 12 else "fr" if i % 20 < 14 else None))
+        labels.append((i, int(i % 5 != 0), 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    cutoffs = quality_rules.learn_cutoffs(quality_rules.with_facts(docs), marks)
+    assert {language for _, language in cutoffs} == {"de", None}
+    kept = {r.doc_id for r in quality_rules.filter_documents(docs, marks).collect()}
+    assert kept == {i for i, _, language in rows if i % 5 or language == "fr"}
+
+
 def test_false_rejections_stay_under_the_limit_on_unseen_documents():
     """Good documents drawn anew keep the promised bound in nearly all repetitions."""
     rnd, broken = np.random.default_rng(8), 0
@@ -97,6 +123,17 @@ def test_resampling_draws_what_looks_like_the_target(spark):
     assert every.count() == 3002
 
 
+def test_a_few_telling_words_outweigh_a_long_text(spark):
+    """Made-up documents of 300 random words; a fifth of them hold two words that good ones never have."""
+    rnd = random.Random(11)
+    rows = [(i, prose(rnd, 300, 3000) + (" vile nasty" if i % 5 == 0 else "")) for i in range(2500)]
+    labels = [(i, 1, int(i % 5 == 0)) for i, _ in rows if i % 2]
+    drawn = {r.doc_id for r in resampling.resample(
+        documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()}
+    unseen = [i for i, _ in rows if i % 2 == 0]
+    assert np.mean([i in drawn for i in unseen if i % 5 == 0]) < 0.15 and np.mean([i in drawn for i in unseen if i % 5]) > 0.93
+
+
 def test_toxic_documents_do_not_raise_the_share_drawn(spark):
     rows, labels = _labelled(400)
     labels = [(i, 1, int(i % 5 == 0)) for i, _, _ in labels]
