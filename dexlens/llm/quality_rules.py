@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
 Each rule rejects a document whose share of something (symbols, capitals, repeated lines, words that
-mark toxic texts, ...) is too high. One half of the labelled documents shows how telling each share is:
-how much more often bad documents reach it than good ones. That puts all rules on one scale, so a single
-cutoff on it sets them all. The other half decides the cutoff for each language: an exact binomial test
-shows which cutoffs reject at most a small share of good documents, and among those the one that
-separates best is taken. Where labels can't prove any cutoff, only the base rule rejects.
+mark toxic texts, ...) is too high. Some labelled documents show how telling each share is: how much more
+often bad documents reach it than good ones. That puts all rules on one scale, so a single cutoff on it sets
+them all. Others decide the cutoff for each language: an exact binomial test shows which cutoffs reject at
+most a small share of good documents, and among those the one that separates best is taken. Where labels
+can't prove any cutoff, only the base rule rejects.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ STEPS = 200
 #: Scores are so many steps for each doubling of the odds.
 STEPS_A_DOUBLING = 8
 #: Documents of ordinary odds that each share's evidence is weighed against; rare shares then say little.
-PRIOR = 10.0
+PRIOR = 3.0
 FALSE_REJECTIONS = 0.05
 ERROR = 0.05
 #: Toxic words are learned from a sample of about so many labelled documents where more are labelled.
@@ -56,9 +56,9 @@ def _per_text(marks: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(marks, dtype=np.int64))[ends_at + 1], prepend=0)
 
 
-def _half(doc_id: Column) -> Column:
-    """Deals labelled documents into those that teach words and scores (0) and those that test cutoffs (1)."""
-    return F.pmod(F.xxhash64(doc_id, F.lit("half")), F.lit(2))
+def _part(doc_id: Column) -> Column:
+    """Deals labelled documents into eight parts: 0 to 3 teach toxic words, 4 how telling they are, the rest test."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("part")), F.lit(8))
 
 
 def _count_words(texts: list[str | None], toxic: np.ndarray) -> pd.DataFrame:
@@ -81,7 +81,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sampled = min(1.0, WORD_DOCUMENTS / max(1, marks.count())) * 1_000_000
-    chosen = marks.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < sampled) & (_half(F.col("doc_id")) == 0))
+    chosen = marks.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < sampled) & (_part(F.col("doc_id")) < 4))
 
     def count(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
@@ -193,6 +193,19 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float)
     return found
 
 
+def count_tests(totals: list[int], share: float, error: float) -> int:
+    """How many tests share the allowed error, given the good documents that each has.
+
+    A test with so few documents that even no rejection at all proves nothing can't err, so it takes no
+    part of the error (Tarone, "A modified Bonferroni method for discrete data", 1990).
+    """
+    least = [(1 - share) ** total for total in totals]
+    tests = 1
+    while sum(p <= error / tests for p in least) > tests:
+        tests += 1
+    return tests
+
+
 def score_steps(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     """How telling each step of a rule's share is, from labelled documents counted by step.
 
@@ -224,21 +237,23 @@ def learn_cutoffs(facts: DataFrame, labels: DataFrame, false_rejections: float =
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.when(F.coalesce(F.max("toxic"), F.lit(0)) == 0, F.min("quality")).otherwise(0).alias("quality"))
     rows = facts.where(~base_failed()).select("doc_id", "lang", F.array(*map(_step, RULES)).alias("steps")).join(
-        marks, "doc_id").select(_half(F.col("doc_id")).alias("half"), "lang", "quality", "steps")
+        marks, "doc_id").select(_part(F.col("doc_id")).alias("part"), "lang", "quality", "steps")
     rows.write.parquet(folder)
     rows = facts.sparkSession.read.schema(rows.schema).parquet(folder)
 
     # At most rules x steps x 2 rows come back, and then languages x steps x 2.
-    taught = rows.where("half = 0").select("quality", F.posexplode("steps").alias("rule", "step")).groupBy(
-        "quality", "rule", "step").count().toPandas()
+    words = list(RULES).index("toxic words")  # those who taught the words can't tell how innocent they may be
+    taught = rows.where("part <= 4").select("part", "quality", F.posexplode("steps").alias("rule", "step")).where(
+        (F.col("part") == 4) | (F.col("rule") != words)).groupBy("quality", "rule", "step").count().toPandas()
     scores = [score_steps(*_by_step(taught[taught["rule"] == i], "step")) for i in range(len(RULES))]
     score = F.greatest(*(F.get(F.lit(own.tolist()), F.col("steps")[i]) for i, own in enumerate(scores)))
-    tested = rows.where("half = 1").groupBy("lang", "quality", score.alias("score")).count().toPandas()
-    languages = {None if pd.isna(x) else x for x in tested["lang"]}
+    tested = rows.where("part > 4").groupBy("lang", "quality", score.alias("score")).count().toPandas()
+    counts = {None if pd.isna(language) else language: _by_step(own, "score")
+              for language, own in tested.groupby("lang", dropna=False)}
+    tests = count_tests([int(good.sum()) for good, _ in counts.values()], false_rejections, error)
     cutoffs = {}
-    for language in languages:
-        own = tested[tested["lang"].isna() if language is None else tested["lang"] == language]
-        cutoff = choose_cutoff(*_by_step(own, "score"), false_rejections, error / len(languages))
+    for language, (good, bad) in counts.items():
+        cutoff = choose_cutoff(good, bad, false_rejections, error / tests)
         if cutoff is not None:
             # Scores rise with the share, so one on the score is one on each rule's share.
             highest = {rule: int(np.searchsorted(s, cutoff, "right")) - 1 for rule, s in zip(RULES, scores, strict=True)}

@@ -67,6 +67,12 @@ def test_cutoffs_need_proof_and_spare_good_documents():
     assert quality_rules.choose_cutoff(good, bad, 0.01, 0.01) is None
 
 
+def test_languages_without_enough_labels_cost_the_others_nothing():
+    assert quality_rules.count_tests([72] + [10] * 300, 0.05, 0.05) == 1
+    assert quality_rules.count_tests([1000] * 4 + [50], 0.05, 0.05) == 4
+    assert quality_rules.count_tests([], 0.05, 0.05) == 1
+
+
 def test_scores_rise_with_the_share_of_bad_documents():
     good, bad = np.zeros(201), np.zeros(201)
     good[:20], good[60], bad[5], bad[40] = 50, 1, 30, 70
@@ -79,7 +85,7 @@ def test_scores_rise_with_the_share_of_bad_documents():
 def test_one_cutoff_sets_all_rules_where_labels_are_few(spark):
     """Made-up documents in two languages: one has enough good labelled ones to prove a cutoff, one has not."""
     rnd, rows, labels = random.Random(10), [], []
-    for i in range(1000):
+    for i in range(1200):
         text = prose(rnd, 60, 5000)
         if i % 5 == 0:
             text = text.replace(" ", " ### ") if i % 2 else text.upper()
