@@ -18,18 +18,19 @@ from dexlens.plans import refresh
 from dexlens.session import new_run_dir
 from dexlens.streaming import jobs, live
 
-MESSAGE_FILES = "feed_messages.parquet"
+MESSAGE_TABLE = "feed_messages.parquet"
 
 
 def offline_source(base_dir: str, spark: SparkSession | None = None, **options) -> jobs.StreamSource:
-    """The message table of ``base_dir`` as a catch-up stream.
+    """The message table of ``base_dir``, one file or a folder of files, as a catch-up stream.
 
     A catch-up run over a bounded table needs no more state partitions than
     the cluster has cores; a long-running job keeps the session's setting.
     """
     if spark is not None and "state_partitions" not in options:
         options["state_partitions"] = spark.sparkContext.defaultParallelism
-    return jobs.StreamSource(path=base_dir, file_pattern=MESSAGE_FILES, **options)
+    # In braces the name is a pattern, which a file stream follows to a single file as well as to a folder.
+    return jobs.StreamSource(path=f"{base_dir.rstrip('/')}/{{{MESSAGE_TABLE}}}", **options)
 
 
 def _run(spark: SparkSession, starter, base_dir: str, name: str, only=None, **kwargs) -> DataFrame:
