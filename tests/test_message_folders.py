@@ -10,6 +10,7 @@ from tests.test_live import made_up
 #: Rows that each run finds in the messages below.
 FOUND = {
     "applications_stream_job": 2,
+    "devices_stream_job": 2,
 }
 
 
