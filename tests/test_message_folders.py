@@ -11,6 +11,7 @@ from tests.test_live import made_up
 FOUND = {
     "applications_stream_job": 2,
     "devices_stream_job": 2,
+    "revise_daily_satisfaction": 8,
 }
 
 
