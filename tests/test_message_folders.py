@@ -12,6 +12,7 @@ FOUND = {
     "applications_stream_job": 2,
     "devices_stream_job": 2,
     "revise_daily_satisfaction": 8,
+    "cross_feed_stream_job": 3,
 }
 
 
