@@ -13,6 +13,7 @@ FOUND = {
     "devices_stream_job": 2,
     "revise_daily_satisfaction": 8,
     "cross_feed_stream_job": 3,
+    "stream_app_crash_mean": 2,
 }
 
 
