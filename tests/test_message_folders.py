@@ -14,6 +14,7 @@ FOUND = {
     "revise_daily_satisfaction": 8,
     "cross_feed_stream_job": 3,
     "stream_app_crash_mean": 2,
+    "run_all_streams": 27,
 }
 
 
