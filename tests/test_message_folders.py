@@ -15,6 +15,7 @@ FOUND = {
     "cross_feed_stream_job": 3,
     "stream_app_crash_mean": 2,
     "run_all_streams": 27,
+    "stream_app_usage_days": 2,
 }
 
 
