@@ -16,6 +16,7 @@ FOUND = {
     "stream_app_crash_mean": 2,
     "run_all_streams": 27,
     "stream_app_usage_days": 2,
+    "stream_at_risk_users": 1,
 }
 
 
