@@ -17,6 +17,7 @@ FOUND = {
     "run_all_streams": 27,
     "stream_app_usage_days": 2,
     "stream_at_risk_users": 1,
+    "stream_decode_errors": 4,
 }
 
 
