@@ -18,6 +18,7 @@ FOUND = {
     "stream_app_usage_days": 2,
     "stream_at_risk_users": 1,
     "stream_decode_errors": 4,
+    "stream_daily_satisfaction": 4,
 }
 
 
