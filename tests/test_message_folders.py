@@ -19,6 +19,7 @@ FOUND = {
     "stream_at_risk_users": 1,
     "stream_decode_errors": 4,
     "stream_daily_satisfaction": 4,
+    "stream_heaviest_apps": 2,
 }
 
 
