@@ -20,6 +20,7 @@ FOUND = {
     "stream_decode_errors": 4,
     "stream_daily_satisfaction": 4,
     "stream_heaviest_apps": 2,
+    "stream_negative_feedback_context": 2,
 }
 
 
