@@ -21,6 +21,7 @@ FOUND = {
     "stream_daily_satisfaction": 4,
     "stream_heaviest_apps": 2,
     "stream_negative_feedback_context": 2,
+    "stream_os_share": 2,
 }
 
 
