@@ -22,6 +22,7 @@ FOUND = {
     "stream_heaviest_apps": 2,
     "stream_negative_feedback_context": 2,
     "stream_os_share": 2,
+    "stream_risky_apps": 1,
 }
 
 
