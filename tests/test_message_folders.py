@@ -23,6 +23,7 @@ FOUND = {
     "stream_negative_feedback_context": 2,
     "stream_os_share": 2,
     "stream_risky_apps": 1,
+    "stream_risky_devices": 1,
 }
 
 
