@@ -24,6 +24,7 @@ FOUND = {
     "stream_os_share": 2,
     "stream_risky_apps": 1,
     "stream_risky_devices": 1,
+    "users_stream_job": 2,
 }
 
 
