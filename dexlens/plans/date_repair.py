@@ -30,15 +30,17 @@ def uniform_time(column: str, with_time: bool = True) -> Column:
     """The value in the uniform format, NULL if it isn't a real day in one of the known formats."""
     text = F.trim(F.col(column))
 
-    def part(*groups: int) -> Column:
-        return F.concat(*[F.regexp_extract(text, READABLE, g) for g in groups])
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length)
 
-    day = F.concat_ws("-", part(1, 7), part(3, 6), part(4, 5))
+    # One pattern proves the format; from then on each part has its fixed place.
+    year_first = part(5, 1).isin("-", "/")
+    day = F.when(year_first, F.concat_ws("-", part(1, 4), part(6, 2), part(9, 2))).otherwise(
+        F.concat_ws("-", part(7, 4), part(4, 2), part(1, 2)))
     readable = text.rlike(READABLE) & ~text.contains("\n") & day.try_cast("date").isNotNull()
     if not with_time:
         return F.when(readable, day)
-    clock = F.concat(F.when(part(8) == "", "00:00").otherwise(part(8)), F.when(part(9) == "", ":00").otherwise(part(9)))
-    return F.when(readable, F.concat_ws(" ", day, clock))
+    return F.when(readable, F.concat(day, F.lit(" "), F.rpad(part(12, 5), 5, "00:00"), F.rpad(part(17, 3), 3, ":00")))
 
 
 def with_uniform_dates(export: DataFrame, feed: Feed) -> DataFrame:

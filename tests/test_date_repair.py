@@ -40,3 +40,9 @@ def test_changes_and_repaired_exports(spark, tmp_path, folder):
     boots = [cleaning.clean(read_table(spark, b, DEVICES.table), DEVICES).agg(F.count("record_date")).first()[0]
              for b in (base, out)]
     assert boots[1] > boots[0]
+
+
+def test_each_value_is_matched_once(spark):
+    """Patterns cost most of the time on large exports, so a value meets one only."""
+    plan = spark.range(1).select(date_repair.uniform_time("id").alias("at"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan
