@@ -380,7 +380,7 @@ def publish_feed_messages(spark: SparkSession, base_dir: str, kafka_servers: str
         message_sources.publish_messages(msgs, kafka_servers=kafka_servers)
         return msgs
     path = landing_dir or new_run_dir(spark, "published_messages")
-    message_sources.publish_messages(msgs, path=path)
+    message_sources.publish_messages(msgs, path=path, topics=[f.topic for f in (USERS, DEVICES, APPLICATIONS, SENTIMENTS)])
     return message_sources.read_published(spark, path)
 
 

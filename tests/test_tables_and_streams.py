@@ -554,6 +554,14 @@ def test_published_messages_are_read_back(spark, sf0001, scratch):
     assert rows_key(messages.read_published(spark, f"{scratch}/bus").collect()) == rows_key(sent.collect())
 
 
+def test_landed_messages_take_less_room_than_their_text(spark, scratch):
+    sent = spark.range(2000).select(F.lit(USERS.topic).alias("topic"), F.format_string('{"id":"made-up-%05d"}', "id").alias("value"))
+    messages.publish_messages(sent, path=f"{scratch}/bus", topics=[USERS.topic, SENTIMENTS.topic])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/bus")
+    assert files.agg(F.sum("length")).first()[0] < sent.agg(F.sum(F.length("value"))).first()[0] / 2
+    assert rows_key(messages.read_published(spark, f"{scratch}/bus").collect()) == rows_key(sent.collect())
+
+
 def _by_arrival(spark, base, path, files):
     days = spark.read.parquet(f"{base}/feed_messages.parquet").withColumn("_day", F.to_date("msg_ts"))
     order = [r[0] for r in days.select("_day").distinct().orderBy("_day").collect()]
