@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dexlens.llm import decontamination, quality_rules, repeated_text, similar_texts
+from dexlens.llm.texts import texts_of
 from dexlens.session import new_run_dir
 from tests.llm.helpers import by_id, documents, prose, save
 
@@ -227,3 +228,12 @@ def test_empty_tables(spark, tmp_path):
     save(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")
     for query in (repeated_text.repeated_text, similar_texts.similar_documents, decontamination.benchmark_leaks):
         assert query(spark, base).count() == 0
+
+
+def test_many_keys_are_not_held_by_the_driver(spark):
+    """Keys of up to a few hundred thousand texts are sent to all executors; more are joined by a shuffle."""
+    docs = spark.createDataFrame([("a",), ("b",)], "text string")
+    for rows, sent in ((1000, True), (1_000_000, False)):
+        wanted = spark.range(rows).select(F.xxhash64("id").alias("key"), F.hash("id").alias("check"))
+        plan = texts_of(docs, wanted)._jdf.queryExecution().analyzed().toString()
+        assert ("strategy=broadcast" in plan) == sent
