@@ -9,6 +9,9 @@ allowed probability.
 Buckets compare short sketches and only say which texts belong together. Those groups are then checked
 exactly, on all shingles of the whole texts. Large groups are compared in blocks of bounded size, and
 each task returns counts and one link per text, never the pairs.
+
+To tell which texts belong together, not all pairs of a large group are needed: texts that are linked to the
+same one already are left out of further comparisons. Only the number of similar texts takes them all.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ BUCKET = 1000
 BLOCK = 500
 DEPTH = 3
 BRANCHES = 2
+#: About so many rows of a large group are in all its parts.
+SHARED = 8
 _SEEDS = mix(np.arange(1, SKETCH + 1)) | np.uint64(1)
 
 
@@ -107,8 +112,7 @@ def _by_block(rows: DataFrame, group: str, compare: Callable, schema: str) -> Da
 
     def run(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches_in, keys):
-            if table.num_rows > 1:
-                yield compare(table.combine_chunks())
+            yield compare(table.combine_chunks())
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
@@ -125,15 +129,54 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def _likely(table: pa.Table) -> pa.RecordBatch:
-    ids = table.column("id").to_numpy()
+def _joined(rows: DataFrame, group: str, size: int, alike: Callable[[pa.Table], np.ndarray], folder: str,
+            filled: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Links (a, b) that join the rows of each group as links between all its alike rows would.
+
+    A group of ``n`` rows is compared in parts of about ``size`` rows, and a few rows are in every part. Rows that
+    a part joins to the first of these are settled. Only the others are then compared with the whole group.
+    ``filled`` adds what is compared, to those rows only that are.
+    """
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids = table.column("id").to_numpy()
+        root = _roots(alike(table))
+        shared = np.flatnonzero(table.column("shared").to_numpy())
+        if table.column("n")[0].as_py() <= size:
+            left = np.zeros(len(ids), bool)
+        elif len(shared):
+            left = root != root[shared[ids[shared].argmin()]]
+        else:
+            left = np.ones(len(ids), bool)
+        return pa.RecordBatch.from_arrays([table.column(group).combine_chunks(), pa.array(ids), pa.array(ids[root]),
+                                           pa.array(left)], [group, "a", "b", "left"])
+
+    spark, schema = rows.sparkSession, f"{group} long, a long, b long, left boolean"
+    place, parts = F.xxhash64("id", group), F.ceil(F.col("n") / size).cast("int")
+    part, all_parts = F.pmod(place, parts).cast("int"), F.sequence(F.lit(0), parts - 1)
+    dealt = rows.withColumn("shared", (parts > 1) & (F.pmod(F.xxhash64(place), "n") < SHARED)).withColumn(
+        "block", F.explode(F.when(F.col("shared"), all_parts).otherwise(F.array(part))))
+    _by_block(filled(dealt), group, compare, schema).write.parquet(folder)
+    found = spark.read.schema(schema).parquet(folder)
+    links = found.where("a != b").select("a", "b")
+    left = found.where("left").select(group, F.col("a").alias("id")).distinct()
+    if left.isEmpty():
+        return links
+    left_parts = F.ceil(F.col("n_left") / size).cast("int")
+    whole = rows.join(left.groupBy(group).agg(F.count("*").alias("n_left")), group).withColumn("shared", F.lit(False))
+    left_part = F.pmod(F.xxhash64(place), left_parts).cast("int")
+    pairs = whole.withColumns({"part": part, "other": F.explode(F.sequence(F.lit(0), left_parts - 1))}).unionByName(
+        whole.join(left, [group, "id"], "left_semi").withColumns({"part": F.explode(all_parts), "other": left_part}))
+    blocks = pairs.withColumn("block", F.col("part") * left_parts.cast("long") + F.col("other"))
+    return links.union(_by_block(filled(blocks), group, compare, schema).where("a != b").select("a", "b"))
+
+
+def _like_sketches(table: pa.Table) -> np.ndarray:
+    """Which rows have sketches that agree in enough places."""
     sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
-    same = np.zeros((len(ids), len(ids)), np.uint8)
+    same = np.zeros((len(sketch), len(sketch)), np.uint8)
     for column in sketch.T:
         same += column[:, None] == column
-    root = _roots(same >= SKETCH_SIMILARITY * SKETCH)
-    moved = root != np.arange(len(root))
-    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+    return same >= SKETCH_SIMILARITY * SKETCH
 
 
 def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
@@ -153,8 +196,8 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
             F.min("path").alias("path")).select("path", "n", "last")
         nodes.drop("parent_n").join(sizes, "path").write.parquet(f"{folder}/depth-{depth}")
         kept = spark.read.schema("path long, id long, n long, last boolean").parquet(f"{folder}/depth-{depth}")
-        ready = _in_blocks(kept.where("last"), "path", BUCKET).join(sketches.select("id", "sketch"), "id")
-        links.append(_by_block(ready.select("path", "block", "id", "sketch"), "path", _likely, "a long, b long"))
+        links.append(_joined(kept.where("last").select("path", "n", "id"), "path", BUCKET, _like_sketches,
+                             f"{folder}/links-{depth}", lambda rows: rows.join(sketches.select("id", "sketch"), "id")))
         split = kept.where("not last")
         if depth == DEPTH or split.isEmpty():
             break
@@ -170,23 +213,29 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
     return every
 
 
-def _exact(table: pa.Table) -> pa.RecordBatch:
-    """Similar texts of a block: for each text the number found here, and a link to one of its group."""
-    ids, parts = table.column("id").to_numpy(), table.column("part").to_numpy()
+def _similar(table: pa.Table) -> np.ndarray:
+    """Which texts have so many shingles in common that they count as similar."""
+    n = table.num_rows
     hashes, documents = shingles(table.column("text").to_pylist())
     codes = np.unique(hashes, return_inverse=True)[1]
-    pairs = np.unique(codes * np.int64(len(ids)) + documents)
-    codes, documents = pairs // len(ids), pairs % len(ids)
-    sizes = np.bincount(documents, minlength=len(ids))
+    pairs = np.unique(codes * np.int64(n) + documents)
+    codes, documents = pairs // n, pairs % n
+    sizes = np.bincount(documents, minlength=n)
     shared = np.bincount(codes)[codes] > 1
     codes, documents = np.unique(codes[shared], return_inverse=True)[1], documents[shared]
-    common = np.zeros((len(ids), len(ids)), np.float32)
+    common = np.zeros((n, n), np.float32)
     for low in range(0, int(codes.max(initial=-1)) + 1, 4096):
         own = slice(*np.searchsorted(codes, [low, low + 4096]))
-        has = np.zeros((len(ids), 4096), np.float32)
+        has = np.zeros((n, 4096), np.float32)
         has[documents[own], codes[own] - low] = 1
         common += has @ has.T
-    similar = common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-3
+    return common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-3
+
+
+def _counted(table: pa.Table) -> pa.RecordBatch:
+    """Similar texts of a block: for each text the number found here, and a link to one of its group."""
+    ids, parts = table.column("id").to_numpy(), table.column("part").to_numpy()
+    similar = _similar(table)
     np.fill_diagonal(similar, False)
     if parts.min() != parts.max():  # pairs inside a part are counted in that part's own block
         similar &= parts[:, None] != parts
@@ -194,38 +243,47 @@ def _exact(table: pa.Table) -> pa.RecordBatch:
                                        pa.array(ids[_roots(similar)])], ["id", "links", "other"])
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """The texts (key, check) with similar ones: their ``class_id`` and number of similar other texts."""
+def similar_texts(docs: DataFrame, count_links: bool = True) -> DataFrame:
+    """The texts (key, check) with similar ones: their ``class_id`` and number of similar other texts.
+
+    Without ``count_links`` the number is NULL, and a large class takes far fewer comparisons.
+    """
     spark = docs.sparkSession
     folder = session.new_run_dir(spark, "similar-texts")
     (_sketches(docs, runs_needed()).groupBy("key", "check").agg(F.first("roots").alias("roots"), F.first("sketch").alias("sketch"))
      .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/sketches"))
     sketches = spark.read.schema("key long, check int, roots array<long>, sketch array<short>, id long").parquet(
         f"{folder}/sketches")
+    keys = sketches.select("id", "key", "check")
     likely = components(_likely_links(sketches, folder))
     sizes = likely.groupBy("root").agg((F.count("*") + 1).alias("n"))
     members = likely.toDF("id", "cell").union(sizes.select("root", "root")).join(sizes.withColumnRenamed("root", "cell"), "cell")
-    texts = texts_of(docs, members.join(sketches.select("id", "key", "check"), "id"))
-    blocks = _in_blocks(texts, "cell", BLOCK).select("cell", "block", "part", "id", "text")
-    _by_block(blocks, "cell", _exact, "id long, links long, other long").write.parquet(f"{folder}/links")
-    links = spark.read.schema("id long, links long, other long").parquet(f"{folder}/links").where("links > 0")
-    classes = components(links.select("id", "other"))
-    counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
-    keys = sketches.select("id", "key", "check")
+    texts = texts_of(docs, members.join(keys, "id"))
+    if count_links:
+        blocks = _in_blocks(texts, "cell", BLOCK).select("cell", "block", "part", "id", "text")
+        _by_block(blocks, "cell", _counted, "id long, links long, other long").write.parquet(f"{folder}/links")
+        links = spark.read.schema("id long, links long, other long").parquet(f"{folder}/links").where("links > 0")
+        classes = components(links.select("id", "other")).withColumnRenamed("node", "id")
+        counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
+        found = counts.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    else:
+        texts.select("cell", "n", "id", "text").write.parquet(f"{folder}/texts")
+        texts = spark.read.schema("cell long, n long, id long, text string").parquet(f"{folder}/texts")
+        classes = components(_joined(texts, "cell", BLOCK, _similar, f"{folder}/links")).withColumnRenamed("node", "id")
+        found = classes.union(classes.select("root", "root").distinct()).withColumn("n_links", F.lit(None).cast("long"))
     root_keys = keys.select(F.col("id").alias("root"), F.col("key").alias("class_id"))
-    return (counts.join(classes.withColumnRenamed("node", "id"), "id", "left").join(keys, "id")
-            .withColumn("root", F.coalesce("root", "id")).join(root_keys, "root")
-            .select("key", "check", "class_id", "n_links"))
+    return found.join(keys, "id").join(root_keys, "root").select("key", "check", "class_id", "n_links")
 
 
-def with_classes(docs: DataFrame) -> DataFrame:
+def with_classes(docs: DataFrame, count_links: bool = True) -> DataFrame:
     """All rows and columns, with ``class_id`` and ``n_links`` (columns of these names are replaced).
 
     Rows with equal texts are in one class. ``n_links`` counts the other texts that are similar, not
-    their copies. NULL counts as the empty text, which is similar to nothing else.
+    their copies; without ``count_links`` it means nothing. NULL counts as the empty text, which is similar to
+    nothing else.
     """
     key, check = text_keys()
-    found = similar_texts(docs).toDF("_key", "_check", "_class", "_links")
+    found = similar_texts(docs, count_links).toDF("_key", "_check", "_class", "_links")
     keyed = docs.drop("class_id", "n_links").withColumns({"_key": key, "_check": check})
     return keyed.join(found, ["_key", "_check"], "left").select(
         *(F.col(f"`{c}`") for c in keyed.columns if c not in ("_key", "_check")),
@@ -235,7 +293,7 @@ def with_classes(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class: the one with the smallest ``doc_id``. Columns stay as they are."""
     def keep(docs: DataFrame) -> DataFrame:
-        rows = with_classes(docs).select("class_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+        rows = with_classes(docs, count_links=False).select("class_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
         order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id")
         return rows.groupBy("class_id").agg(F.min_by("row", order).alias("row")).select("row.*")
 

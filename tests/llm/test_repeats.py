@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dexlens.llm import decontamination, quality_rules, repeated_text, similar_texts
 from dexlens.llm.texts import texts_of
+from dexlens.operators.graph import components
 from dexlens.session import new_run_dir
 from tests.llm.helpers import by_id, documents, prose, save
 
@@ -137,6 +138,27 @@ def test_no_link_is_lost_when_many_buckets_are_split(spark, monkeypatch):
     assert all(r.a // 9 == r.b // 9 for r in links)
 
 
+def test_a_large_group_takes_no_more_comparisons_than_its_size(spark, monkeypatch):
+    """402 equal sketches and 3 others in one bucket: the others are found, without comparing all pairs."""
+    monkeypatch.setattr(similar_texts, "BUCKET", 10)
+    other = F.col("id") >= 402
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(similar_texts.SKETCH)), lambda i: (F.hash(other, i) % 30_000).cast("short"))
+    sketches = spark.range(405).select("id", F.array(F.lit(1).cast("long")).alias("roots"), sketch.alias("sketch"))
+    links = similar_texts._likely_links(sketches, new_run_dir(spark, "tests"))
+    assert links.count() < 4 * 405
+    roots = {r.node: r.root for r in components(links).collect()}
+    assert [roots.get(i, i) for i in range(405)] == [0] * 402 + [402] * 3
+
+
+def test_classes_without_counts_are_the_same(spark, monkeypatch):
+    rows = _near_copies()
+    classes = _links_by_force(rows)[1]
+    for block in (7, 500):
+        monkeypatch.setattr(similar_texts, "BLOCK", block)
+        monkeypatch.setattr(similar_texts, "BUCKET", block)
+        assert _same_classes(similar_texts.with_classes(documents(spark, rows), count_links=False).collect(), rows, classes)
+
+
 def test_stages_keep_columns_with_any_name(spark):
     rnd = random.Random(15)
     passage = prose(rnd, 90)
