@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dexlens import session
 from dexlens.llm.hashing import SliceHasher, mix
-from dexlens.llm.texts import groups, text_keys, texts_of, with_names_free
+from dexlens.llm.texts import groups, sent_if_few, text_keys, texts_of, with_names_free
 from dexlens.llm.words import Words, batches
 from dexlens.operators.graph import components
 
@@ -179,15 +179,49 @@ def _like_sketches(table: pa.Table) -> np.ndarray:
     return same >= SKETCH_SIMILARITY * SKETCH
 
 
+def _large_groups(sketches: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Groups of alike texts that fill large buckets: links in them, their rows (path, id, n), and those buckets.
+
+    Such a group meets again in each run. Its texts are found by comparison with one chosen text of each bucket, and
+    all buckets that it fills become one, with the other texts in them.
+    """
+    spark, run_root = sketches.sparkSession, F.posexplode("roots").alias("run", "root")
+    path = F.xxhash64("run", "root").alias("path")
+    (sketches.select("id", run_root).select("id", path).groupBy("path")
+     .agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("leader"))
+     .where(F.col("n") > BUCKET).select("path", "leader").write.parquet(f"{folder}/leaders"))
+    leaders = spark.read.schema("path long, leader long").parquet(f"{folder}/leaders").join(
+        sketches.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch")), "leader")
+    same = F.filter(F.zip_with("sketch", "leader_sketch", lambda a, b: a == b), lambda equal: equal)
+    (sketches.select("id", "sketch", run_root).select("id", "sketch", path).join(sent_if_few(leaders), "path")
+     .select("path", "id", "leader", (F.size(same) >= SKETCH_SIMILARITY * SKETCH).alias("alike")).write.parquet(f"{folder}/met"))
+    met = spark.read.schema("path long, id long, leader long, alike boolean").parquet(f"{folder}/met")
+    (met.where("alike").groupBy("id").agg(F.min("leader").alias("first"), F.collect_set("leader").alias("leaders"))
+     .write.parquet(f"{folder}/led"))
+    led = spark.read.schema("id long, first long, leaders array<long>").parquet(f"{folder}/led")
+    between = led.select(F.explode("leaders").alias("leader"), "first").distinct()
+    filled = met.groupBy("path", "leader").agg(F.avg(F.col("alike").cast("int")).alias("share")).where("share > 0.5").join(
+        between.groupBy("leader").agg(F.min("first").alias("group")), "leader").select("path", "group")
+    filled.write.parquet(f"{folder}/filled")
+    filled = spark.read.schema("path long, group long").parquet(f"{folder}/filled")
+    met.join(filled, "path").select(F.col("group").alias("path"), "id").distinct().write.parquet(f"{folder}/groups")
+    rows = spark.read.schema("path long, id long").parquet(f"{folder}/groups")
+    rows = rows.join(rows.groupBy("path").agg(F.count("*").alias("n")), "path").select("path", "id", "n")
+    return led.select("id", "first").union(between).toDF("a", "b"), rows, filled.select("path")
+
+
 def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
-    """Links between texts that share a bucket and have similar sketches."""
+    """Links that join the texts which share a bucket and have similar sketches."""
     spark = sketches.sparkSession
+    group_links, group_rows, filled = _large_groups(sketches, folder)
     nodes = sketches.select("id", F.posexplode("roots").alias("run", "root")).select(
         "id", F.xxhash64("run", "root").alias("path"), F.lit(None).cast("long").alias("parent_n"))
-    links = []
+    links = [group_links]
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
                                           F.max("parent_n").alias("parent_n")).where("n > 1")
+        if depth == 0:
+            sizes = sizes.join(filled, "path", "left_anti")
         # Texts that stay together when split are alike; splitting them again would not help.
         last = F.lit(depth == DEPTH) | (F.col("n") <= BUCKET) | (F.col("n") * 2 > F.coalesce("parent_n", F.lit(2**40)))
         # Runs often gather the same texts again; one such bucket is enough where it is compared whole. Each
@@ -196,7 +230,8 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
             F.min("path").alias("path")).select("path", "n", "last")
         nodes.drop("parent_n").join(sizes, "path").write.parquet(f"{folder}/depth-{depth}")
         kept = spark.read.schema("path long, id long, n long, last boolean").parquet(f"{folder}/depth-{depth}")
-        links.append(_joined(kept.where("last").select("path", "n", "id"), "path", BUCKET, _like_sketches,
+        whole = kept.where("last").select("path", "n", "id")
+        links.append(_joined(whole.unionByName(group_rows) if depth == 0 else whole, "path", BUCKET, _like_sketches,
                              f"{folder}/links-{depth}", lambda rows: rows.join(sketches.select("id", "sketch"), "id")))
         split = kept.where("not last")
         if depth == DEPTH or split.isEmpty():
@@ -204,9 +239,11 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
         # The step is odd and SKETCH a power of two, so a bucket's branches look at different places.
         step = 2 * F.pmod(F.xxhash64("path", F.lit(1)), F.lit(SKETCH // 2)) + 1
         place = F.pmod(F.pmod(F.xxhash64("path", F.lit(0)), F.lit(SKETCH)) + F.col("branch") * step, F.lit(SKETCH)).cast("int")
-        nodes = (split.join(sketches.select("id", "sketch"), "id")
-                 .select("path", "id", "n", "sketch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
-                 .select("id", F.xxhash64("path", place, F.get("sketch", place)).alias("path"), F.col("n").alias("parent_n")))
+        (split.join(sketches.select("id", "sketch"), "id")
+         .select("path", "id", "n", "sketch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
+         .select("id", F.xxhash64("path", place, F.get("sketch", place)).alias("path"), F.col("n").alias("parent_n"))
+         .write.parquet(f"{folder}/split-{depth}"))
+        nodes = spark.read.schema("id long, path long, parent_n long").parquet(f"{folder}/split-{depth}")
     every = links[0]
     for more in links[1:]:
         every = every.union(more)

@@ -150,6 +150,20 @@ def test_a_large_group_takes_no_more_comparisons_than_its_size(spark, monkeypatc
     assert [roots.get(i, i) for i in range(405)] == [0] * 402 + [402] * 3
 
 
+def test_a_large_group_that_meets_in_each_run_is_compared_once(spark, monkeypatch):
+    """300 alike sketches and 5 others share a bucket in each of 12 runs; two of the others are alike."""
+    monkeypatch.setattr(similar_texts, "BUCKET", 50)
+    kind = F.when(F.col("id") < 300, -1).otherwise(F.least("id", F.lit(303)))
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(similar_texts.SKETCH)), lambda i: F.when(
+        F.hash("id", i) % 10 == 0, F.hash("id", i) % 30_000).otherwise(F.hash(kind, i) % 30_000).cast("short"))
+    roots = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda run: run.cast("long"))
+    sketches = spark.range(305).select("id", roots.alias("roots"), sketch.alias("sketch"))
+    folder = new_run_dir(spark, "tests")
+    roots = {r.node: r.root for r in components(similar_texts._likely_links(sketches, folder)).collect()}
+    assert [roots.get(i, i) for i in range(305)] == [0] * 300 + [300, 301, 302, 303, 303]
+    assert spark.read.parquet(f"{folder}/links-*").count() < 3 * 305
+
+
 def test_classes_without_counts_are_the_same(spark, monkeypatch):
     rows = _near_copies()
     classes = _links_by_force(rows)[1]
