@@ -49,7 +49,7 @@ WORD_DOCUMENTS = 200_000
 #: Of 64 groups that unlike toxic documents are dealt into, a toxic word must occur in so many.
 SPREAD = 8
 #: Texts are counted in runs of about so many characters, which bounds a worker's memory.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 
 
 def _per_text(marks: np.ndarray, ends_at: np.ndarray) -> np.ndarray:

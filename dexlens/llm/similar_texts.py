@@ -38,6 +38,8 @@ SKETCH = 64
 SKETCH_SIMILARITY = 0.55
 BUCKET = 1000
 BLOCK = 500
+#: Characters that a worker takes at once; their arrays take some 80 bytes each.
+BATCH_CHARS = 250_000
 DEPTH = 3
 BRANCHES = 2
 #: About so many rows of a large group are in all its parts.
@@ -72,7 +74,7 @@ def _sketches(docs: DataFrame, n_runs: int) -> DataFrame:
     def sketch(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             texts = batch.column("text").to_pylist()
-            for part in batches(texts, 1_000_000):
+            for part in batches(texts, BATCH_CHARS):
                 hashes, documents = shingles(texts[part])
                 present, first = np.unique(documents, return_index=True)
                 if not len(present):
@@ -120,7 +122,7 @@ def _by_block(rows: DataFrame, group: str, compare: Callable, schema: str) -> Da
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the smallest row of its component."""
     linked = linked | np.eye(len(linked), dtype=bool)
-    label = np.arange(len(linked))
+    label = np.arange(len(linked), dtype=np.int32)
     while True:
         lower = np.where(linked, label, len(label)).min(1)
         lower = lower[lower]
@@ -252,18 +254,19 @@ def _likely_links(sketches: DataFrame, folder: str) -> DataFrame:
 
 def _similar(table: pa.Table) -> np.ndarray:
     """Which texts have so many shingles in common that they count as similar."""
-    n = table.num_rows
-    hashes, documents = shingles(table.column("text").to_pylist())
-    codes = np.unique(hashes, return_inverse=True)[1]
+    n, texts = table.num_rows, table.column("text").to_pylist()
+    parts = [(*shingles(texts[part]), part.start) for part in batches(texts, BATCH_CHARS)]
+    documents = np.concatenate([own + start for _, own, start in parts])
+    codes = np.unique(np.concatenate([hashes for hashes, _, _ in parts]), return_inverse=True)[1]
     pairs = np.unique(codes * np.int64(n) + documents)
     codes, documents = pairs // n, pairs % n
     sizes = np.bincount(documents, minlength=n)
     shared = np.bincount(codes)[codes] > 1
     codes, documents = np.unique(codes[shared], return_inverse=True)[1], documents[shared]
     common = np.zeros((n, n), np.float32)
-    for low in range(0, int(codes.max(initial=-1)) + 1, 4096):
-        own = slice(*np.searchsorted(codes, [low, low + 4096]))
-        has = np.zeros((n, 4096), np.float32)
+    for low in range(0, int(codes.max(initial=-1)) + 1, 1024):
+        own = slice(*np.searchsorted(codes, [low, low + 1024]))
+        has = np.zeros((n, 1024), np.float32)
         has[documents[own], codes[own] - low] = 1
         common += has @ has.T
     return common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-3

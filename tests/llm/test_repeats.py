@@ -4,8 +4,10 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dexlens.llm import decontamination, quality_rules, repeated_text, similar_texts
@@ -173,6 +175,26 @@ def test_classes_without_counts_are_the_same(spark, monkeypatch):
         assert _same_classes(similar_texts.with_classes(documents(spark, rows), count_links=False).collect(), rows, classes)
 
 
+def _peak_mb(work):
+    """The most memory that arrays and Python objects take while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_are_compared_in_little_memory():
+    """1,000 made-up texts of 1,000 words, half of them near copies."""
+    rng = random.Random(5)
+    shared = prose(rng, 1000)
+    table = pa.table({"text": [f"{i} {shared}" if i % 2 else prose(rng, 1000) for i in range(1000)]})
+    similar = []
+    assert _peak_mb(lambda: similar.append(similar_texts._similar(table))) < 120
+    assert similar[0][1::2, 1::2].all() and not similar[0][::2, 1::2].any()
+
+
 def test_stages_keep_columns_with_any_name(spark):
     rnd = random.Random(15)
     passage = prose(rnd, 90)
